@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from wardlake.functions.sql import literal, matches, one_of
-from wardlake.functions.text import clean_text, strip
+from wardlake.functions.text import clean_text
 from wardlake.schemas import EMERGENCY_FLAGS, RATINGS
 
 INTEGER_PATTERN = "[+-]?[0-9]+"
@@ -70,16 +70,19 @@ def star_rating(number: str) -> str:
     return f"CASE WHEN {one_of(stars, RATINGS)} THEN {stars} END"
 
 
-def parse_date(column: str) -> str:
+def parse_date(stripped: str) -> str:
     """A real calendar date written as month/day/year or year-month-day, with a four-digit year."""
-    iso = rf"regexp_replace({strip(column)}, r'\A([0-9]+)/([0-9]+)/([0-9]+)\z', '$3-$1-$2')"
-    well_formed = matches(iso, "(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}")
-    return f"CASE WHEN {well_formed} THEN try_cast({iso} AS DATE) END"
+    year, short = "(?!0000)[0-9]{4}", "[0-9]{1,2}"
+    year_first = f"concat(substring_index({stripped}, '/', -1), '/', substring_index({stripped}, '/', 2))"
+    return (
+        f"try_cast(CASE WHEN {matches(stripped, f'{short}/{short}/{year}')} THEN replace({year_first}, '/', '-')"
+        f" WHEN {matches(stripped, f'{year}-{short}-{short}')} THEN {stripped} END AS DATE)"
+    )
 
 
-def emergency_flag(column: str) -> str:
-    """'Y' or 'N' by the first letter of the cleaned text."""
-    letter = f"upper({clean_text(column, 1)})"
+def emergency_flag(stripped: str) -> str:
+    """'Y' or 'N' by the first letter of the text, unless that is a placeholder."""
+    letter = f"upper({clean_text(stripped, 1)})"
     return f"CASE WHEN {one_of(letter, EMERGENCY_FLAGS)} THEN {letter} END"
 
 

@@ -16,13 +16,16 @@ _CASED_LETTERS = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 
 def strip(column: str) -> str:
     """The text without outer Unicode white space. Spark's ``trim`` drops plain spaces only."""
-    return f"btrim({column}, {literal(WHITE_SPACE)})"
+    # Most text starts and ends with a visible ASCII character, which is far cheaper to see than to trim.
+    visible_ends = f"{column} >= '!' AND {column} < '~' AND substr(binary({column}), -1) BETWEEN X'21' AND X'7E'"
+    return f"IF({visible_ends}, {column}, btrim({column}, {literal(WHITE_SPACE)}))"
 
 
-def clean_text(column: str, max_length: int | None = None) -> str:
-    """The stripped text, cut to the width of its stored column; null for a placeholder."""
-    stripped = strip(column)
-    kept = stripped if max_length is None else f"left({stripped}, {max_length})"
+def clean_text(stripped: str, max_length: int | None = None) -> str:
+    """Stripped text cut to the width of its stored column; null for a placeholder."""
+    kept = stripped
+    if max_length:
+        kept = f"IF(octet_length({stripped}) > {max_length}, left({stripped}, {max_length}), {stripped})"
     return f"CASE WHEN NOT {one_of(stripped, PLACEHOLDERS)} THEN {kept} END"
 
 

@@ -11,21 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions.sql import listed
 from wardlake.operators.staging import stage
 
 # A block spans 2 ** BLOCK_BITS positions, and each further pass joins that many blocks.
 BLOCK_BITS = 11
 
-_SORTED_LINKS = "sort_array(collect_list(struct(position, target))) AS links"
-
 # Links only lead forward, so one scan of a block's sorted links follows the chain from `entry`.
 _WALK = """
     aggregate(
         links,
-        named_struct('exit', entry, 'visited', CAST(array() AS ARRAY<BIGINT>)),
+        named_struct('exit', entry, 'visited', slice(links, 1, 0)),
         (walk, link) -> IF(
             link.position = walk.exit,
-            named_struct('exit', link.target, 'visited', array_append(walk.visited, link.position)),
+            named_struct('exit', link.target, 'visited', concat(walk.visited, array(link))),
             walk
         )
     ) AS walk
@@ -33,28 +32,32 @@ _WALK = """
 
 
 def follow_chains(links: DataFrame, keys: Sequence[str], block_bits: int = BLOCK_BITS) -> DataFrame:
-    """The `keys` and `position` of the links that are reached from position 0 of their chain.
+    """The links that are reached from position 0 of their chain, with all their columns.
 
-    `links` has non-null `keys` that name the chain, a `position` that is unique in it, and a greater
+    `links` has non-null `keys` that name the chain, a bigint `position` that is unique in it, and a greater
     `target`, or null where the chain ends. A walk also ends at a target that is no link's position.
     """
-    return _follow(links.selectExpr(*keys, "position", "target"), list(keys), block_bits, block_bits)
+    return _follow(links, list(keys), block_bits, block_bits)
 
 
 def _follow(links: DataFrame, keys: list[str], shift: int, block_bits: int) -> DataFrame:
+    fields = [column for column in links.columns if column not in (*keys, "position")]
+    sorted_links = F.expr(f"sort_array(collect_list(struct(position, {listed(fields)}))) AS links")
+
     if links.groupBy(*keys).count().where(f"count > {2**block_bits}").isEmpty():
-        chains = links.groupBy(*keys).agg(F.expr(_SORTED_LINKS), F.expr("0L AS entry"))
-        return chains.selectExpr(*keys, _WALK).selectExpr(*keys, "explode(walk.visited) AS position")
+        chains = links.groupBy(*keys).agg(sorted_links, F.expr("0L AS entry"))
+        return chains.selectExpr(*keys, _WALK).selectExpr(*keys, "inline(walk.visited)")
 
     def block(column: str) -> str:
         return f"shiftright({column}, {min(shift, 63)})"
 
-    blocks = links.groupBy(*keys, F.expr(f"{block('position')} AS block")).agg(F.expr(_SORTED_LINKS))
+    links = stage(links)
+    blocks = links.groupBy(*keys, F.expr(f"{block('position')} AS block")).agg(sorted_links)
     crossings = links.where(f"{block('target')} > {block('position')}").selectExpr(*keys, "target AS entry")
     starts = links.where("position = 0").selectExpr(*keys, "position AS entry")
     entries = starts.union(crossings).distinct().selectExpr("*", f"{block('entry')} AS block")
     walks = stage(entries.join(blocks, [*keys, "block"]).selectExpr(*keys, "entry AS position", _WALK))
 
     shortcuts = walks.selectExpr(*keys, "position", "walk.exit AS target")
-    taken = walks.join(_follow(shortcuts, keys, shift + block_bits, block_bits), [*keys, "position"])
-    return taken.selectExpr(*keys, "explode(walk.visited) AS position")
+    taken = _follow(shortcuts, keys, shift + block_bits, block_bits)
+    return walks.join(taken, [*keys, "position"], "left_semi").selectExpr(*keys, "inline(walk.visited)")

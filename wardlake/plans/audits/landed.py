@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.sql import exprs, listed, literal
-from wardlake.functions.text import clean_text
+from wardlake.functions.text import clean_text, strip
 from wardlake.operators.staging import stage
 from wardlake.plans.loading.cleaning import FACILITY_ID, clean_hospital_records, clean_metric_records
 from wardlake.plans.loading.metrics import MERGE_KEY
@@ -56,7 +56,8 @@ def profile_fields(raw: DataFrame, dataset: str, fields: Sequence[str]) -> DataF
 
     All fields are counted side by side in one pass, and only the totals are turned into rows.
     """
-    lengths = raw.selectExpr("*", *(f"length({clean_text(field)}) AS {field}_length" for field in fields))
+    stripped = raw.selectExpr("pulled_at", *(f"{strip(field)} AS {field}" for field in fields))
+    lengths = stripped.selectExpr("*", *(f"length({clean_text(field)}) AS {field}_length" for field in fields))
     profiles = listed(
         f"""struct({literal(field)} AS field, count(*) AS records, count(*) - count({field}) AS missing,
                    count({field}) - count({field}_length) AS placeholders,

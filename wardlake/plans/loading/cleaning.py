@@ -1,6 +1,6 @@
-"""Typing and validating source records. Cleaning is a projection: it needs no shuffle and no Python."""
+"""Typing and validating source records. Cleaning is a projection made of built-in functions."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,14 +12,16 @@ from wardlake.functions.parsing import (
     parse_number,
     star_rating,
 )
+from wardlake.functions.sql import listed
 from wardlake.functions.text import clean_text, first_sent, format_phone, strip, title_case
+from wardlake.operators.costly import spread
 from wardlake.schemas import HOSPITAL_FIELDS, HOSPITALS, METRIC_FIELDS, RAW_HOSPITALS, RAW_METRICS, VISIT_METRICS
 from wardlake.sources.tables import read_table
 
 # The cleaned id under which a source record is stored and matched.
-FACILITY_ID = clean_text("facility_id", 10)
+FACILITY_ID = clean_text(strip("facility_id"), 10)
 
-_NUMBER_TYPES = {**HOSPITALS.types, **VISIT_METRICS.types}
+_STORED_TYPES = {**HOSPITALS.types, **VISIT_METRICS.types}
 
 
 def clean_hospital_records(raw: DataFrame) -> DataFrame:
@@ -28,20 +30,22 @@ def clean_hospital_records(raw: DataFrame) -> DataFrame:
     The reason is 'no_key', 'no_name' or 'overflow' (a coordinate too large to store), or null if the
     record is accepted.
     """
-    numbers = _with_numbers(raw, overall_rating="hospital_overall_rating", latitude="lat", longitude="lng")
-    typed = numbers.selectExpr(
-        *_other_columns(raw, HOSPITAL_FIELDS),
-        f"{FACILITY_ID} AS facility_id",
+    others = [column for column in raw.columns if column not in HOSPITAL_FIELDS]
+    renamed = {"city": first_sent("citytown", "city"), "phone": first_sent("telephone_number", "phone")}
+    stripped = _stripped(raw, HOSPITAL_FIELDS, renamed)
+    typed = _parsed(stripped, "hospital_overall_rating", "lat", "lng").selectExpr(
+        *others,
+        f"{clean_text('facility_id', 10)} AS facility_id",
         f"{clean_text('facility_name', 200)} AS facility_name",
         f"{clean_text('address', 200)} AS address",
-        f"{clean_text(first_sent('citytown', 'city'), 100)} AS city",
+        f"{clean_text('city', 100)} AS city",
         f"upper({clean_text('state', 2)}) AS state",
         f"{clean_text('zip_code', 10)} AS zip_code",
-        f"{clean_text(first_sent('telephone_number', 'phone'), 20)} AS phone",
+        f"{clean_text('phone', 20)} AS phone",
         f"{clean_text('hospital_type', 100)} AS hospital_type",
         f"{emergency_flag('emergency_services')} AS emergency_services",
-        f"{star_rating('_overall_rating')} AS overall_rating",
-        *_stored_numbers("latitude", "longitude"),
+        f"{star_rating('_hospital_overall_rating')} AS overall_rating",
+        *_stored_numbers(latitude="lat", longitude="lng"),
     )
     reason = """CASE WHEN facility_id IS NULL THEN 'no_key'
                      WHEN facility_name IS NULL THEN 'no_name'
@@ -54,18 +58,15 @@ def clean_metric_records(raw: DataFrame) -> DataFrame:
 
     The reason is 'no_key' or 'overflow' (a number too large to store), or null if the record is accepted.
     """
-    numbers = _with_numbers(
-        raw,
-        score="score",
-        number_of_patients="number_of_patients",
-        number_returned="coalesce(number_returned, number_of_patients_returned)",
-    )
-    typed = numbers.selectExpr(
-        *_other_columns(raw, METRIC_FIELDS),
-        f"{FACILITY_ID} AS facility_id",
+    others = [column for column in raw.columns if column not in METRIC_FIELDS]
+    renamed = {"number_returned": "coalesce(number_returned, number_of_patients_returned)"}
+    stripped = _stripped(raw, METRIC_FIELDS, renamed)
+    typed = _parsed(stripped, "score", "number_of_patients", "number_returned").selectExpr(
+        *others,
+        f"{clean_text('facility_id', 10)} AS facility_id",
         f"upper({clean_text('measure_id', 50)}) AS measure_id",
         f"{clean_text('measure_name', 300)} AS measure_name",
-        *_stored_numbers("score", "number_of_patients", "number_returned"),
+        *_stored_numbers(score="score", number_of_patients="number_of_patients", number_returned="number_returned"),
         f"{comparison_label('compared_to_national')} AS compared_to_national",
         f"{parse_date('start_date')} AS period_start",
         f"{parse_date('end_date')} AS period_end",
@@ -81,11 +82,11 @@ def compare_with_legacy_rules(raw: DataFrame) -> DataFrame:
     The old loader read counts like star ratings, so it kept only 1 to 5, knew one name for the count of
     returns, and took "more than average" to mean Same.
     """
-    counts = _with_numbers(raw, patients="number_of_patients", returned="number_returned")
-    legacy = counts.selectExpr(
+    counts = ["number_of_patients", "number_returned"]
+    legacy = _parsed(_stripped(raw, counts, {}), *counts).selectExpr(
         *raw.columns,
-        f"{star_rating('_patients')} AS old_patients",
-        f"{star_rating('_returned')} AS old_returned",
+        f"{star_rating('_number_of_patients')} AS old_patients",
+        f"{star_rating('_number_returned')} AS old_returned",
         f"{comparison_label('compared_to_national', LEGACY_COMPARISON_RULES)} AS old_label",
     )
     return clean_metric_records(legacy).selectExpr(
@@ -108,21 +109,32 @@ def format_for_display(hospitals: DataFrame) -> DataFrame:
     )
 
 
-def _other_columns(raw: DataFrame, fields: Sequence[str]) -> list[str]:
-    return [column for column in raw.columns if column not in fields]
-
+def _stripped(raw: DataFrame, fields: Sequence[str], read_from: Mapping[str, str]) -> DataFrame:
+    """Strip the fields, some read from another expression. As a step of its own, this happens once per value."""
+    return spread(raw, "record_id").selectExpr(
+        *(f"{strip(read_from.get(name, name))} AS {name}" if name in fields else name for name in raw.columns)
+    )
 
-def _with_numbers(raw: DataFrame, **texts: str) -> DataFrame:
-    """Add ``_<name>``, the number in each text. Two steps let every text be stripped and parsed only once."""
-    stripped = raw.selectExpr("*", *(f"{strip(text)} AS _{name}_text" for name, text in texts.items()))
-    return stripped.selectExpr("*", *(f"{parse_number(f'_{name}_text')} AS _{name}" for name in texts))
 
+def _parsed(stripped: DataFrame, *fields: str) -> DataFrame:
+    """Add ``_<field>``, the number in each field.
 
-def _stored_numbers(*columns: str) -> list[str]:
-    """Parsed numbers in the types of their stored columns, and `_overflow` if any of them did not fit."""
-    stored = {column: f"try_cast(_{column} AS {_NUMBER_TYPES[column]})" for column in columns}
-    overflow = " OR ".join(f"_{column} IS NOT NULL AND {value} IS NULL" for column, value in stored.items())
-    return [*(f"{value} AS {column}" for column, value in stored.items()), f"{overflow} AS _overflow"]
+    One lambda serves all fields. A copy of the parser for each would make Spark generate a method that is
+    too large for the JVM to compile, which more than doubles the cost per record.
+    """
+    numbers = f"transform(array({listed(fields)}), text -> {parse_number('text')}) AS _numbers"
+    unpacked = (f"_numbers[{index}] AS _{field}" for index, field in enumerate(fields))
+    return stripped.selectExpr("*", numbers).selectExpr("*", *unpacked)
+
+
+def _stored_numbers(**fields: str) -> list[str]:
+    """Parsed fields in the types of their stored columns, and `_overflow` if any of them did not fit."""
+    values, overflows = [], []
+    for column, field in fields.items():
+        stored = f"try_cast(_{field} AS {_STORED_TYPES[column]})"
+        values.append(f"{stored} AS {column}")
+        overflows.append(f"_{field} IS NOT NULL AND {stored} IS NULL")
+    return [*values, f"{' OR '.join(overflows)} AS _overflow"]
 
 
 def clean_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.functions.aggregates import ratio
 from wardlake.functions.sql import exprs
 from wardlake.functions.text import canonical
+from wardlake.operators.costly import keep_where
 from wardlake.operators.joins import attach
 from wardlake.operators.latest import latest_per_key
 from wardlake.operators.ranking import number_rows
@@ -95,7 +96,7 @@ def trace_state_ratings(raw_hospitals: DataFrame, hospitals: DataFrame) -> DataF
 def _observations(raw_hospitals: DataFrame, hospitals: DataFrame) -> DataFrame:
     """Every hospital's stored row, and its last accepted record of each pull."""
     values = ["facility_id", "state", "overall_rating"]
-    records = clean_hospital_records(raw_hospitals).where(ACCEPTED).selectExpr(*values, "pulled_at", "record_id")
+    records = keep_where(clean_hospital_records(raw_hospitals), ACCEPTED, *values, "pulled_at", "record_id")
     pulled = latest_per_key(records, ["facility_id", "pulled_at"], ["record_id"])
     stored = hospitals.selectExpr(*values, "CAST(NULL AS TIMESTAMP_NTZ) AS pulled_at", "updated_at AS observed_at")
     return stored.union(pulled.selectExpr(*values, "pulled_at", "pulled_at AS observed_at"))
@@ -104,8 +105,10 @@ def _observations(raw_hospitals: DataFrame, hospitals: DataFrame) -> DataFrame:
 def hospital_rating_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The table of every hospital's dated rating versions, as written."""
     versions = version_ratings(*read_tables(spark, data_dir, RAW_HOSPITALS, HOSPITALS))
-    with Warehouse.over(spark, data_dir, [], output).transaction() as tx:
-        return tx.replace(RATING_HISTORY, versions)
+    warehouse = Warehouse(spark, output)
+    with warehouse.transaction() as tx:
+        tx.replace(RATING_HISTORY, versions)
+    return warehouse.read(RATING_HISTORY)
 
 
 def state_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,8 +72,9 @@ def load_changed_hospitals(tx: Transaction, raw: DataFrame) -> dict[str, int]:
     decided = stage(compared.selectExpr(*records.columns, action))
 
     merge_hospitals(tx, decided.where("action <> 'unchanged'"))
-    actions = tx.replace(MERGE_ACTIONS, decided)
-    counts = dict.fromkeys(["inserted", "updated", "unchanged"], 0) | dict(actions.groupBy("action").count().collect())
+    tx.replace(MERGE_ACTIONS, decided)
+    tallies = (f"count_if(action = '{name}') AS {name}" for name in ("inserted", "updated", "unchanged"))
+    counts = decided.selectExpr(*tallies).first().asDict()
     counts["absent"] = stored.count() - counts["updated"] - counts["unchanged"]
     log.info("hospitals: %s", counts)
     return counts

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.operators.staging import output_folder
 from wardlake.schemas import SOURCE_FIELDS, SOURCE_PAGES, Table
-from wardlake.sources.pages import read_downloads
+from wardlake.sources.pages import audit_downloads, read_downloads
 from wardlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -41,4 +41,4 @@ def source_page_ingest(spark: SparkSession, data_dir: str, output: str | None =
 
 def source_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every download's retries, bad responses and progress, and whether it was complete, drifted or failed."""
-    return read_downloads(read_table(spark, data_dir, SOURCE_PAGES), ["facility_id"]).outcomes()
+    return audit_downloads(read_table(spark, data_dir, SOURCE_PAGES))

@@ -1,9 +1,10 @@
 """Merging measure records into the metric table, and keeping that table tidy."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.sql import exprs, listed
+from wardlake.operators.costly import keep_where
 from wardlake.operators.joins import attach
 from wardlake.operators.latest import latest_per_key
 from wardlake.operators.ranking import number_rows
@@ -43,11 +44,7 @@ RESULT_COLUMNS = [
 
 _WRITTEN = {column: column for column in RESULT_COLUMNS} | {"collected_at": "pulled_at", "source_record_id": "record_id"}
 _WRITTEN_FROM_RECORD = [f"{source} AS {column}" for column, source in _WRITTEN.items()]
-
-
-def last_metric_id(tables: Snapshot) -> int:
-    """The largest stored metric id, or 0."""
-    return tables.read(VISIT_METRICS).selectExpr("coalesce(max(metric_id), 0)").first()[0]
+_FIRST_RECORD = [f"first_record.{column}" for column in RECORD_ORDER]
 
 
 def merge_metrics(tx: Transaction, accepted: DataFrame, keep_newer: bool = False) -> DataFrame:
@@ -60,28 +57,28 @@ def merge_metrics(tx: Transaction, accepted: DataFrame, keep_newer: bool = False
     stays, and an undated record is not inserted again. Returns, for every inserted row, the `log_id` of
     the run that first brought its key.
     """
-    part = tx.part_holding(TRACED_METRICS, accepted.select("facility_id", "period_end").dropna())
     if keep_newer:
         undated = tx.read(TRACED_METRICS).where("period_end IS NULL AND source_record_id IS NOT NULL")
         taken = undated.selectExpr("collected_at AS pulled_at", "source_record_id AS record_id")
         accepted = accepted.join(taken, taken.columns, "left_anti")
+    changes = stage(_last_of_each_key(accepted))
+    dated = changes.where("period_end IS NOT NULL")
+    last_id = _last_id(tx)
 
-    stored_keys = part.rows.where("period_end IS NOT NULL").selectExpr(*STORED_KEY).distinct()
-    matched = _last_of_each_key(accepted).join(stored_keys.withColumn("matched", F.lit(True)), MERGE_KEY, "left")
-    # Unmatched keys have a null `matched` and sort first, so they take the places from 1.
-    changes = number_rows(matched, ["matched", "first_record"], "place")
-    inserts = changes.where("matched IS NULL")
+    part = tx.part_holding(TRACED_METRICS, dated.select("facility_id", "period_end"))
+    tx.replace(TRACED_METRICS, _overwrite(part.rows, dated, keep_newer), part)
 
-    updated = _overwrite(part.rows, changes.where("matched"), keep_newer)
-    tx.replace(TRACED_METRICS, updated.unionByName(_new_rows(inserts, last_metric_id(tx))), part)
+    stored_keys = part.rows.where("period_end IS NOT NULL").selectExpr(*STORED_KEY).distinct()
+    inserts = number_rows(changes.join(stored_keys, MERGE_KEY, "left_anti"), _FIRST_RECORD, "place")
+    tx.append(TRACED_METRICS, _new_rows(inserts, last_id))
     return inserts.selectExpr("first_record.log_id")
 
 
 def append_metrics(tx: Transaction, accepted: DataFrame) -> DataFrame:
     """Add every record as a new row, under consecutive ids in record order. Returns the added rows."""
     records = accepted.selectExpr(*MERGE_KEY, *RESULT_COLUMNS, *RECORD_ORDER)
-    added = _new_rows(number_rows(records, RECORD_ORDER, "place"), last_metric_id(tx))
-    return tx.append(TRACED_METRICS, added).select(*VISIT_METRICS.columns)
+    tx.append(TRACED_METRICS, _new_rows(number_rows(records, RECORD_ORDER, "place"), _last_id(tx)))
+    return tx.last_written(VISIT_METRICS)
 
 
 def load_metrics(tx: Transaction, raw: DataFrame, hospitals: DataFrame, keep_newer: bool = False) -> LoadCounts:
@@ -122,12 +119,9 @@ def compare_with_stored(raw: DataFrame, hospitals: DataFrame, metrics: DataFrame
     The key's last record is compared with its most recently collected stored row.
     """
     result = f"struct({listed(RESULT_COLUMNS)})"
-    records = (
-        clean_metric_records(raw)
-        .where(f"{ACCEPTED} AND period_end IS NOT NULL")
-        .join(hospitals, "facility_id", "left_semi")
-        .selectExpr(*MERGE_KEY, "pulled_at", "record_id", f"{result} AS new")
-    )
+    fields = [*MERGE_KEY, "pulled_at", "record_id", f"{result} AS new"]
+    dated = keep_where(clean_metric_records(raw), f"{ACCEPTED} AND period_end IS NOT NULL", *fields)
+    records = dated.join(hospitals, "facility_id", "left_semi")
     stored = metrics.selectExpr(*STORED_KEY, "collected_at", "metric_id", f"{result} AS old")
     new = latest_per_key(records, MERGE_KEY, ["pulled_at", "record_id"])
     old = latest_per_key(stored, MERGE_KEY, ["collected_at", "metric_id"])
@@ -167,8 +161,14 @@ def _overwrite(stored: DataFrame, records: DataFrame, keep_newer: bool) -> DataF
     return joined.withColumn("applies", F.expr(applies)).selectExpr("metric_id", *MERGE_KEY, *values)
 
 
-def _new_rows(numbered: DataFrame, last_id: int) -> DataFrame:
-    return numbered.selectExpr(f"{last_id} + place AS metric_id", *MERGE_KEY, *_WRITTEN_FROM_RECORD)
+def _last_id(tables: Snapshot) -> Column:
+    return tables.read(VISIT_METRICS).selectExpr("coalesce(max(metric_id), 0)").scalar()
+
+
+def _new_rows(numbered: DataFrame, last_id: Column) -> DataFrame:
+    """Records as rows whose id is their `place` above the largest stored id."""
+    with_last_id = numbered.withColumn("last_id", last_id)
+    return with_last_id.selectExpr("last_id + place AS metric_id", *MERGE_KEY, *_WRITTEN_FROM_RECORD)
 
 
 def metric_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.functions.sql import listed, literal
 from wardlake.functions.times import timestamp
 from wardlake.operators.staging import output_folder
+from wardlake.plans.loading.backlog import Backlog
 from wardlake.plans.loading.hospitals import TRACED_HOSPITALS, load_hospitals
 from wardlake.plans.loading.metrics import TRACED_METRICS, load_metrics
-from wardlake.plans.loading.runs import Backlog, load_backlog
+from wardlake.plans.loading.runs import load_backlog
 from wardlake.schemas import ETL_LOG, HOSPITALS, RAW_HOSPITALS, RAW_METRICS, VISIT_METRICS, Table
 from wardlake.sources.tables import read_tables
 from wardlake.sources.warehouse import Snapshot, Warehouse
@@ -88,7 +89,7 @@ def restore_verification(
 def etl_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The restart drill: stop a load halfway, start it again, then submit it once more. One row per attempt.
 
-    The first attempt is stopped when its metrics are written but not yet published. Every attempt opens
+    The first attempt is stopped as soon as it has published its hospitals. Every attempt opens
     the warehouse anew, so it knows only what was stored. Sizes and control sums show that the restart
     gives the tables of an undisturbed load, and that resubmitting repeats only the undated records.
     """
@@ -96,7 +97,7 @@ def etl_restart(spark: SparkSession, data_dir: str, output: str | None = None) -
     backlog = Backlog.of_one_run(*read_tables(spark, data_dir, RAW_HOSPITALS, RAW_METRICS))
 
     with suppress(LoadStopped):
-        load_backlog(Warehouse(spark, root), backlog, before_publish=_stop_before_metrics)
+        load_backlog(Warehouse(spark, root), backlog, between_phases=_stop)
     attempts = [_state_after(1, Warehouse(spark, root).latest())]
     for attempt in (2, 3):
         warehouse = Warehouse(spark, root)
@@ -105,9 +106,8 @@ def etl_restart(spark: SparkSession, data_dir: str, output: str | None = None) -
     return reduce(DataFrame.union, attempts)
 
 
-def _stop_before_metrics(phase: str, tables: Snapshot) -> None:
-    if phase == "metrics":
-        raise LoadStopped(f"the restart drill withheld version {tables.version}")
+def _stop() -> None:
+    raise LoadStopped("the restart drill stops the load before its metric phase")
 
 
 def _state_after(attempt: int, tables: Snapshot) -> DataFrame:

@@ -8,15 +8,15 @@ known. All runs are then loaded in one merge per table, with the result of loadi
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.sql import exprs, literal
+from wardlake.functions.sql import exprs
 from wardlake.functions.times import timestamp, utc_now
 from wardlake.operators.ranking import number_rows, running_totals
 from wardlake.operators.staging import stage
+from wardlake.plans.loading.backlog import Backlog
 from wardlake.plans.loading.hospitals import merge_hospitals
 from wardlake.plans.loading.metrics import merge_metrics
 from wardlake.plans.loading.run_log import LOGGED_ERROR_LENGTH, apply_run_events
@@ -24,9 +24,7 @@ from wardlake.plans.loading.screening import ACCEPTED, quarantine, screen_hospit
 from wardlake.schemas import (
     DATASETS,
     ETL_LOG,
-    HOSPITAL_FIELDS,
     HOSPITALS,
-    METRIC_FIELDS,
     RAW_HOSPITALS,
     RAW_METRICS,
     RUN_EVENTS,
@@ -35,7 +33,6 @@ from wardlake.schemas import (
     VISIT_METRICS,
     Table,
 )
-from wardlake.sources.pages import read_downloads
 from wardlake.sources.tables import read_table, read_tables
 from wardlake.sources.warehouse import Snapshot, Transaction, Warehouse
 
@@ -61,55 +58,12 @@ RUN_REPORTS = Table(
 _RUNS_PER_BAND = 100_000
 
 
-@dataclass(frozen=True)
-class Backlog:
-    """Runs that wait to be loaded, with their uncleaned records.
-
-    `run_key` is the column that names a run in all three frames and puts the runs in order. `runs` has
-    `pull_id`, `pulled_at`, and a `hospitals_error` or `metrics_error` where a phase is known to fail.
-    """
-
-    run_key: str
-    runs: DataFrame
-    hospitals: DataFrame
-    metrics: DataFrame
-
-    @classmethod
-    def of_pages(cls, source_pages: DataFrame) -> "Backlog":
-        """One run for each pull of saved pages. A phase fails if its download is absent or misses a page."""
-        downloads = read_downloads(source_pages)
-        stamps = downloads.responses.groupBy("pull_id").agg(F.expr("min(fetched_at) AS pulled_at"))
-        errors = downloads.pages.groupBy("pull_id").agg(*exprs(*map(_missing_offset, DATASETS)))
-        runs = stage(stamps.join(errors, "pull_id", "left").selectExpr(*stamps.columns, *map(_download_error, DATASETS)))
-        records = downloads.records().join(runs, "pull_id").withColumnRenamed("record_no", "record_id")
-        place = ["pull_id", "pulled_at", "record_id"]
-        return cls(
-            "pull_id",
-            runs,
-            records.where("dataset = 'hospitals'").selectExpr(*place, *HOSPITAL_FIELDS),
-            records.where("dataset = 'metrics'").selectExpr(*place, *METRIC_FIELDS),
-        )
-
-    @classmethod
-    def of_pulls(cls, raw_hospitals: DataFrame, raw_metrics: DataFrame) -> "Backlog":
-        """One run for each time at which landed records were pulled."""
-        times = raw_hospitals.select("pulled_at").union(raw_metrics.select("pulled_at")).distinct()
-        return cls("pulled_at", _without_download(times), raw_hospitals, raw_metrics)
-
-    @classmethod
-    def of_one_run(cls, raw_hospitals: DataFrame, raw_metrics: DataFrame) -> "Backlog":
-        """A single run for all landed records."""
-        run = raw_hospitals.sparkSession.range(1).selectExpr("CAST(NULL AS TIMESTAMP_NTZ) AS pulled_at")
-        frames = (_without_download(run), raw_hospitals, raw_metrics)
-        return cls("run", *(frame.selectExpr("*", "1 AS run") for frame in frames))
-
-
 def load_backlog(
     warehouse: Warehouse,
     backlog: Backlog,
     strict: bool = False,
     resume_as: str | None = None,
-    before_publish: Callable[[str, Snapshot], None] = lambda phase, tables: None,
+    between_phases: Callable[[], None] = lambda: None,
 ) -> DataFrame:
     """Load the runs of a backlog and return their rows of `RUN_REPORTS`.
 
@@ -119,9 +73,9 @@ def load_backlog(
     A failed phase changes nothing and ends its run, but later runs go on. Rejected records are
     quarantined; with `strict`, one that breaks a constraint also fails its phase.
 
-    `before_publish` is shown each phase's tables before they are committed, and may raise to stop the load.
-    Any exception closes the runs as FAILED and is passed on. If the same backlog is then loaded again
-    under the same `resume_as`, it finishes those runs instead of logging new ones.
+    `between_phases` is called once the hospitals are published, and may raise to stop the load. Any
+    exception closes the runs as FAILED and is passed on. If the same backlog is then loaded again under
+    the same `resume_as`, it finishes those runs instead of logging new ones.
     """
     with warehouse.transaction() as tx:
         start = warehouse.latest()
@@ -130,110 +84,100 @@ def load_backlog(
         runs = _assign_log_ids(backlog, start)
         _log_events(tx, runs.selectExpr("log_id", "'RUNNING' AS status"))
 
+    # What is known about the runs so far: frames with a `log_id` and some of the columns of `_outcomes`.
+    facts = [runs]
     try:
         with warehouse.transaction() as tx:
-            after_hospitals, new_hospitals = _hospital_phase(tx, start, backlog, runs, strict)
-            before_publish("hospitals", tx)
-        runs = after_hospitals
+            hospital_tally, new_hospitals = _hospital_phase(tx, start, backlog, runs, strict)
+        facts += [hospital_tally, new_hospitals.selectExpr("known_from AS log_id", "1 AS hospitals_added")]
+        between_phases()
+
         with warehouse.transaction() as tx:
-            after_metrics = _metric_phase(tx, start, backlog, runs, new_hospitals, strict)
-            reports = tx.append(RUN_REPORTS, _reports(after_metrics, start))
-            _log_events(tx, reports)
+            stored = start.read(HOSPITALS).select("facility_id")
+            known = new_hospitals.unionByName(stored, allowMissingColumns=True)
+            failed = hospital_tally.where("hospitals_error IS NOT NULL")
+            metric_facts = _metric_phase(tx, backlog, runs.join(failed, "log_id", "left_anti"), known, strict)
+            outcomes = stage(_outcomes(*facts, *metric_facts))
+            tx.append(RUN_REPORTS, _with_table_sizes(outcomes, start))
+            _log_events(tx, outcomes)
             tx.notes.pop(resume_as, None)
-            before_publish("metrics", tx)
     except Exception as error:
-        _close_as_failed(warehouse, runs, error)
+        _close_as_failed(warehouse, _outcomes(*facts), error)
         raise
-    return reports
+    return tx.last_written(RUN_REPORTS)
 
 
 def _assign_log_ids(backlog: Backlog, start: Snapshot) -> DataFrame:
     last_log_id = start.read(ETL_LOG).selectExpr("coalesce(max(log_id), 0)").scalar()
     numbered = number_rows(backlog.runs, [backlog.run_key], "log_id")
-    return numbered.withColumn("log_id", F.col("log_id") + last_log_id).withColumn("hospitals_loaded", F.lit(0))
+    return stage(numbered.withColumn("log_id", F.col("log_id") + last_log_id))
 
 
 def _hospital_phase(
     tx: Transaction, start: Snapshot, backlog: Backlog, runs: DataFrame, strict: bool
 ) -> tuple[DataFrame, DataFrame]:
-    """Merge all runs' hospitals. Returns the updated runs and the run from which each new hospital is known."""
-    screened = screen_hospitals(_records_of(runs.where("hospitals_error IS NULL"), backlog.hospitals, backlog))
-    violation = "reject_reason <> 'no_key'" if strict else "false"
-    runs = _judge_phase(runs, screened, "hospitals", violation)
-    accepted = screened.where(ACCEPTED).join(runs.where("hospitals_error IS NULL"), "log_id", "left_semi")
-
+    """Merge all runs' hospitals. Returns each run's tally, and the run from which a new hospital is known."""
+    screened = screen_hospitals(backlog.records_of(runs.where("hospitals_error IS NULL"), backlog.hospitals))
     quarantine(tx, screened)
+    accepted, tally = _judge(screened, "hospitals", "reject_reason <> 'no_key'" if strict else "false")
     merge_hospitals(tx, accepted)
     first_runs = accepted.groupBy("facility_id").agg(F.expr("min(log_id) AS known_from"))
-    return runs, stage(first_runs.join(start.read(HOSPITALS), "facility_id", "left_anti"))
+    return tally, stage(first_runs.join(start.read(HOSPITALS), "facility_id", "left_anti"))
 
 
 def _metric_phase(
-    tx: Transaction, start: Snapshot, backlog: Backlog, runs: DataFrame, new_hospitals: DataFrame, strict: bool
-) -> DataFrame:
-    """Merge all runs' metrics. Returns the updated runs, with the rows that each added to either table."""
-    healthy = "hospitals_error IS NULL AND metrics_error IS NULL"
-    known = new_hospitals.unionByName(start.read(HOSPITALS).select("facility_id"), allowMissingColumns=True)
-    screened = screen_metrics(_records_of(runs.where(healthy), backlog.metrics, backlog), known)
-    violation = "reject_reason <> 'no_key' AND facility_known" if strict else "false"
-    runs = _judge_phase(runs, screened, "metrics", violation)
-
+    tx: Transaction, backlog: Backlog, runs: DataFrame, known: DataFrame, strict: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Merge all runs' metrics. Returns each run's tally, and the run that added each new row."""
+    downloaded = runs.where("hospitals_error IS NULL AND metrics_error IS NULL")
+    screened = screen_metrics(backlog.records_of(downloaded, backlog.metrics), known)
     quarantine(tx, screened)
-    inserted = merge_metrics(tx, screened.where(ACCEPTED).join(runs.where(healthy), "log_id", "left_semi"))
-    hospital_growth = new_hospitals.groupBy(F.expr("known_from AS log_id")).agg(F.expr("count(*) AS new_hospitals"))
-    metric_growth = inserted.groupBy("log_id").agg(F.expr("count(*) AS new_metrics"))
-    grown = runs.join(hospital_growth, "log_id", "left").join(metric_growth, "log_id", "left")
-    return grown.fillna(0, ["new_hospitals", "new_metrics"])
+    accepted, tally = _judge(screened, "metrics", "reject_reason <> 'no_key' AND facility_known" if strict else "false")
+    return tally, merge_metrics(tx, accepted).selectExpr("log_id", "1 AS metrics_added")
 
 
-def _records_of(runs: DataFrame, records: DataFrame, backlog: Backlog) -> DataFrame:
-    return records.join(runs.select(backlog.run_key, "log_id"), backlog.run_key)
-
-
-def _judge_phase(runs: DataFrame, screened: DataFrame, phase: str, violation: str) -> DataFrame:
-    """Set each run's ``<phase>_loaded``, and its ``<phase>_error`` if one of its records is a violation."""
-    error, loaded = f"{phase}_error", f"{phase}_loaded"
+def _judge(screened: DataFrame, phase: str, violation: str) -> tuple[DataFrame, DataFrame]:
+    """The accepted records of the runs without a violation, and each run's count and error for the phase."""
+    failed = screened.where(violation).select("log_id").distinct()
+    first = f"min(record_id) FILTER (WHERE {violation})"
+    error = f"concat('{phase}: ', count_if({violation}), ' record(s) break a constraint, the first is ', {first})"
     tally = screened.groupBy("log_id").agg(
-        *exprs(
-            f"count_if({ACCEPTED}) AS accepted",
-            f"count_if({violation}) AS violations",
-            f"min(record_id) FILTER (WHERE {violation}) AS first_violation",
-        )
+        *exprs(f"{error} AS {phase}_error", f"IF({first} IS NULL, count_if({ACCEPTED}), 0) AS {phase}_loaded")
     )
-    message = f"concat('{phase}: ', violations, ' records break a constraint, first record ', first_violation)"
-    judged = runs.join(tally, "log_id", "left").selectExpr(
-        *(column for column in runs.columns if column not in (error, loaded)),
-        f"coalesce({error}, {message}) AS {error}",
-        f"IF(violations = 0, accepted, 0) AS {loaded}",
+    return screened.where(ACCEPTED).join(failed, "log_id", "left_anti"), tally
+
+
+def _outcomes(runs: DataFrame, *facts: DataFrame) -> DataFrame:
+    """One row per run: its status and first error, and the records it loaded and rows it added per table."""
+    counts = [f"{dataset}_{what}" for dataset in DATASETS for what in ("loaded", "added")]
+    combined = runs.selectExpr("*", *(f"0L AS {count}" for count in counts))
+    for fact in facts:
+        combined = combined.unionByName(fact, allowMissingColumns=True)
+    labels = (f"max({label}) AS {label}" for label in ("pull_id", "pulled_at", "hospitals_error", "metrics_error"))
+    per_run = combined.groupBy("log_id").agg(*exprs(*labels, *(f"sum({count}) AS {count}" for count in counts)))
+    return per_run.selectExpr(
+        "*",
+        "coalesce(hospitals_error, metrics_error) AS error_message",
+        "IF(error_message IS NULL, 'SUCCESS', 'FAILED') AS status",
+        """CASE WHEN hospitals_error IS NOT NULL THEN 'hospitals'
+                WHEN metrics_error IS NOT NULL THEN 'metrics' END AS failed_phase""",
     )
-    return stage(judged)
 
 
-def _reports(runs: DataFrame, start: Snapshot) -> DataFrame:
-    growth = {"hospital_rows": "new_hospitals", "metric_rows": "new_metrics"}
+def _with_table_sizes(outcomes: DataFrame, start: Snapshot) -> DataFrame:
+    growth = {"hospital_rows": "hospitals_added", "metric_rows": "metrics_added"}
     sizes = {
         column: F.col(column) + start.read(table).selectExpr("count(*)").scalar()
         for column, table in (("hospital_rows", HOSPITALS), ("metric_rows", VISIT_METRICS))
     }
-    return (
-        running_totals(runs, "log_id", f"log_id DIV {_RUNS_PER_BAND}", growth)
-        .withColumns(sizes)
-        .selectExpr(
-            "*",
-            "coalesce(hospitals_error, metrics_error) AS error_message",
-            "IF(error_message IS NULL, 'SUCCESS', 'FAILED') AS status",
-            """CASE WHEN hospitals_error IS NOT NULL THEN 'hospitals'
-                    WHEN metrics_error IS NOT NULL THEN 'metrics' END AS failed_phase""",
-        )
-    )
+    return running_totals(outcomes, "log_id", f"log_id DIV {_RUNS_PER_BAND}", growth).withColumns(sizes)
 
 
-def _close_as_failed(warehouse: Warehouse, runs: DataFrame, error: Exception) -> None:
+def _close_as_failed(warehouse: Warehouse, outcomes: DataFrame, error: Exception) -> None:
     message = f"{type(error).__name__}: {error}"[:LOGGED_ERROR_LENGTH]
     log.error("load stopped: %s", message)
-    ends = runs.selectExpr("log_id", "'FAILED' AS status", "hospitals_loaded", "0 AS metrics_loaded")
     with warehouse.transaction() as tx:
-        _log_events(tx, ends.withColumn("error_message", F.lit(message)))
+        _log_events(tx, outcomes.withColumns({"status": F.lit("FAILED"), "error_message": F.lit(message)}))
 
 
 def _log_events(tx: Transaction, runs: DataFrame) -> None:
@@ -242,26 +186,12 @@ def _log_events(tx: Transaction, runs: DataFrame) -> None:
     Starts have no counts. A count beyond the log's 32 bits is logged as null; the run's report has it.
     """
     stamped = runs.selectExpr("*", f"{timestamp(utc_now())} AS event_at", "xxhash64(log_id, event_at) AS event_id")
-    values = (
-        f"try_cast({column if column in stamped.columns else 'NULL'} AS {kind}) AS {column}"
-        for column, kind in RUN_EVENTS.types.items()
+    given = stamped.columns
+    events = stamped.selectExpr(
+        *(f"try_cast({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in RUN_EVENTS.types.items())
     )
-    apply_run_events(tx, tx.append(RUN_EVENTS, stamped.selectExpr(*values)))
-
-
-def _without_download(runs: DataFrame) -> DataFrame:
-    errors = (f"CAST(NULL AS STRING) AS {dataset}_error" for dataset in DATASETS)
-    return runs.selectExpr("*", "CAST(NULL AS BIGINT) AS pull_id", *errors)
-
-
-def _missing_offset(dataset: str) -> str:
-    """An aggregate over a pull's reached pages: where the download broke off, or -1 if it is complete."""
-    return f"max_by(coalesce(target, -1), position) FILTER (WHERE dataset = {literal(dataset)}) AS {dataset}_gap"
-
-
-def _download_error(dataset: str) -> str:
-    gap = f"nullif(coalesce({dataset}_gap, 0), -1)"
-    return f"concat('{dataset}: the download has no good page at offset ', {gap}) AS {dataset}_error"
+    tx.append(RUN_EVENTS, events)
+    apply_run_events(tx, events)
 
 
 def etl_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,15 +8,17 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.sql import listed, literal
+from wardlake.operators.costly import spread
 from wardlake.operators.joins import attach
 from wardlake.operators.staging import stage
 from wardlake.plans.loading.cleaning import FACILITY_ID, clean_hospital_records, clean_metric_records
-from wardlake.schemas import HOSPITAL_FIELDS, METRIC_FIELDS, Table
-from wardlake.sources.warehouse import Transaction
+from wardlake.schemas import HOSPITAL_FIELDS, HOSPITALS, METRIC_FIELDS, RAW_HOSPITALS, RAW_METRICS, Table
+from wardlake.sources.tables import read_tables
+from wardlake.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +62,7 @@ def screen_metrics(raw: DataFrame, hospitals: DataFrame) -> DataFrame:
     first_run = "known_from" if "known_from" in hospitals.columns else "CAST(NULL AS BIGINT) AS known_from"
     known = hospitals.selectExpr("facility_id AS known_id", first_run)
     # Records are joined as they arrived and cleaned afterwards, so the shuffle carries each field once.
-    looked_up = _in_runs(raw).join(known, F.expr(f"{FACILITY_ID} = known_id"), "left")
+    looked_up = spread(_in_runs(raw), "record_id").join(known, F.expr(f"{FACILITY_ID} = known_id"), "left")
     flagged = looked_up.selectExpr(
         "* EXCEPT (known_id, known_from)",
         "known_id IS NOT NULL AND (known_from IS NULL OR known_from <= log_id) AS facility_known",
@@ -95,3 +97,14 @@ def _keeping_original(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
 def _staged(cleaned: DataFrame, dataset: str) -> DataFrame:
     raw_record = f"CASE WHEN NOT {ACCEPTED} THEN to_json(original) END AS raw_record"
     return stage(cleaned.selectExpr(f"{literal(dataset)} AS dataset", "* EXCEPT (original)", raw_record))
+
+
+def quarantined_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The landed records that a load would set aside, each with its reason and its fields as they arrived."""
+    tables = read_tables(spark, data_dir, RAW_HOSPITALS, RAW_METRICS, HOSPITALS)
+    raw_hospitals, raw_metrics, hospitals = tables
+    warehouse = Warehouse(spark, output)
+    with warehouse.transaction() as tx:
+        quarantine(tx, screen_hospitals(raw_hospitals))
+        quarantine(tx, screen_metrics(raw_metrics, hospitals))
+    return warehouse.read(QUARANTINE).drop("log_id")

@@ -109,7 +109,7 @@ def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
 
 def warehouse_setup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Move the three stored tables into a warehouse under their constraints. One row per table."""
-    warehouse = Warehouse.over(spark, data_dir, [], output)
+    warehouse = Warehouse(spark, output)
     with warehouse.transaction() as tx:
         create_tables(tx, *read_tables(spark, data_dir, *STORED_TABLES))
     return describe_tables(warehouse.latest())

@@ -14,7 +14,7 @@ from wardlake.plans.reports.operations import SHOWN_RUN, show_latest_runs
 from wardlake.plans.service.hospitals import LIST_COLUMNS, LIST_ORDER
 from wardlake.plans.service.metrics import EXPORT_COLUMNS, EXPORT_ORDER, export_rows
 from wardlake.plans.views import SORT_NAME, hospital_view, state_view
-from wardlake.schemas import ETL_LOG, HOSPITALS, VISIT_METRICS
+from wardlake.schemas import ETL_LOG, HOSPITALS, VISIT_METRICS, column_titles
 from wardlake.sources.csv_files import read_csv, read_csv_lines, write_single_csv, write_sorted_csv
 from wardlake.sources.tables import read_table, read_tables
 
@@ -23,12 +23,12 @@ STATE_COLUMNS = ["state", "total_hospitals", "avg_rating", "with_emergency", "to
 
 def write_hospitals(hospitals: DataFrame, path: str) -> None:
     """All hospitals by name, as a folder of CSV files."""
-    write_sorted_csv(hospital_view(hospitals).selectExpr("*", SORT_NAME), path, _titles(LIST_COLUMNS), LIST_ORDER)
+    write_sorted_csv(hospital_view(hospitals).selectExpr("*", SORT_NAME), path, column_titles(LIST_COLUMNS), LIST_ORDER)
 
 
 def write_quality_metrics(metrics: DataFrame, hospitals: DataFrame, path: str, state: str | None = None) -> None:
     """All metrics with their hospitals, or those of one state, by name and measure, as a folder of CSV files."""
-    write_sorted_csv(export_rows(metrics, hospitals, state), path, _titles(EXPORT_COLUMNS), EXPORT_ORDER)
+    write_sorted_csv(export_rows(metrics, hospitals, state), path, column_titles(EXPORT_COLUMNS), EXPORT_ORDER)
 
 
 def write_state_summary(hospitals: DataFrame, path: str) -> None:
@@ -42,13 +42,6 @@ def write_run_log(runs: DataFrame, path: str) -> None:
     write_single_csv(show_latest_runs(runs), path, {column: column for column in SHOWN_RUN.columns}, ["row_no"])
 
 
-def _titles(columns: Sequence[str]) -> dict[str, str]:
-    """Column titles in the style ``FacilityID``, ``ZipCode``."""
-    return {
-        column: "".join("ID" if word == "id" else word.capitalize() for word in column.split("_")) for column in columns
-    }
-
-
 def _stored_types(columns: Sequence[str]) -> str:
     types = {**HOSPITALS.types, **VISIT_METRICS.types}
     return listed(f"{column} {types[column]}" for column in columns)

@@ -10,6 +10,9 @@ from wardlake.functions.text import WHITE_SPACE
 
 ROUTES = ("list", "detail", "history", "summary", "top", "export")
 
+# An integer parameter: a number, its text as a request carries it, or None if it was not given.
+Number = int | str | None
+
 
 class InvalidParameter(ValueError):
     """A parameter that the service answers with status 400."""
@@ -27,7 +30,7 @@ class Bounds:
     low: int
     high: int
 
-    def apply(self, value: int | str | None) -> int | None:
+    def apply(self, value: Number) -> int | None:
         text = stripped(value)
         if not re.fullmatch(INTEGER_PATTERN, text):
             return self.default
@@ -65,7 +68,7 @@ def check_measure_id(value: str | None) -> str:
     return _matching(value, MEASURE_ID_PATTERN, "a measure id is 1 to 50 letters, digits or underscores").upper()
 
 
-def check_min_rating(value: int | str) -> int:
+def check_min_rating(value: Number) -> int:
     """The minimum rating, which may be any integer."""
     return MIN_RATING.apply(_matching(value, INTEGER_PATTERN, "a rating is an integer"))
 

@@ -3,7 +3,7 @@
 Every read names its schema, so no job depends on inference. Timestamps are UTC without a zone.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 
@@ -27,6 +27,14 @@ class Table:
         return Table(self.name, {**self.types, **types})
 
 
+def column_titles(columns: Iterable[str]) -> dict[str, str]:
+    """The titles that columns have in exports and responses, such as ``FacilityID`` and ``ZipCode``."""
+    return {
+        column: "".join("ID" if word == "id" else word.capitalize() for word in column.split("_"))
+        for column in columns
+    }
+
+
 # The values that the constraints of the stored tables allow.
 RATINGS = (1, 2, 3, 4, 5)
 EMERGENCY_FLAGS = ("Y", "N")

@@ -102,7 +102,7 @@ def _pages_still_wanted(responses: DataFrame) -> DataFrame:
     """The offsets ahead of every unfinished download, unless its next page has already used up its tries."""
     page_key = ["dataset", "page_offset"]
     tried = responses.select(*page_key)
-    reached = read_downloads(responses, ["facility_id"]).pages
+    reached = read_downloads(responses, fields=()).pages
     last = reached.groupBy("dataset").agg(
         *exprs(
             "max_by(target, position) AS page_offset",
@@ -143,12 +143,16 @@ def _tries(service: PageService, dataset: str, offset: int, policy: FetchPolicy)
         fetched_at = datetime.now(UTC).replace(tzinfo=None)
         status, body = service(dataset, offset, policy.page_size)
         yield {"attempt": attempt, "fetched_at": fetched_at, "http_status": status, "body": body}
-        if status == 200 and _is_json_object(body):
+        if status == 200 and _is_page(body):
             return
 
 
-def _is_json_object(body: str | None) -> bool:
+def _is_page(body: str | None) -> bool:
+    """Whether a body will pass as a page when it is read back."""
     try:
-        return isinstance(json.loads(body or ""), dict)
-    except ValueError:
+        page = json.loads(body or "")
+        records, count = page.get("results"), page.get("count")
+    except (ValueError, AttributeError):
         return False
+    has_records = isinstance(records, list) and all(isinstance(record, dict) for record in records)
+    return (records is None or has_records) and (count is None or type(count) is int)

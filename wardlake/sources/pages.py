@@ -6,6 +6,7 @@ complete after an empty page or once it has passed the total. If a page on the w
 shape, the download has failed and none of its records count. Pages off that path are ignored.
 """
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.sql import exprs, listed
 from wardlake.operators.chains import follow_chains
+from wardlake.operators.costly import spread
 from wardlake.operators.latest import earliest_per_key
 from wardlake.operators.staging import stage
 from wardlake.schemas import SOURCE_FIELDS, SOURCE_PAGES
@@ -80,7 +82,7 @@ def read_downloads(source_pages: DataFrame, fields: Sequence[str] = SOURCE_FIELD
     The bodies are parsed in one pass without a shuffle. Choosing and following pages then moves only a
     few numbers per response.
     """
-    responses = stage(_parse(source_pages, fields))
+    responses = stage(_parse(spread(source_pages, "response_id"), fields))
     candidates = responses.where("good AND page_offset >= 0").selectExpr(
         *DOWNLOAD_KEY,
         "page_offset AS position",
@@ -91,20 +93,27 @@ def read_downloads(source_pages: DataFrame, fields: Sequence[str] = SOURCE_FIELD
         "declared_count",
         "CASE WHEN length > 0 AND try_add(position, length) < declared_count THEN position + length END AS target",
     )
-    page_key = [*DOWNLOAD_KEY, "position"]
-    pages = stage(earliest_per_key(candidates, page_key, ["attempt", "response_id"]))
-    return Downloads(responses, stage(pages.join(follow_chains(pages, DOWNLOAD_KEY), page_key)))
+    pages = earliest_per_key(candidates, [*DOWNLOAD_KEY, "position"], ["attempt", "response_id"])
+    return Downloads(responses, stage(follow_chains(pages.drop("attempt", "response_id"), DOWNLOAD_KEY)))
+
+
+def audit_downloads(source_pages: DataFrame) -> DataFrame:
+    """The outcome of every download, without keeping its records."""
+    return read_downloads(source_pages, fields=()).outcomes()
 
 
 def _parse(source_pages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    record = f"struct<{listed(f'{field}: string' for field in fields)}>"
-    schema = f"values array<struct<results: array<{record}>, count: bigint>>, closed boolean, malformed string"
-    # from_json stops after the first value and would accept anything that follows it. Inside a wrapper,
-    # a body that is not exactly one value breaks the wrapper or changes the number of values.
-    wrapped = F.expr("""concat('{"values":[', body, '],"closed":true}')""")
+    # Parquet cannot hold a struct without fields, so one is always kept.
+    record = f"struct<{listed(f'{field}: string' for field in fields or SOURCE_FIELDS[:1])}>"
+    # from_json stops after the first value and would accept anything that follows it. Inside a wrapper, a
+    # body that is not exactly one value breaks the wrapper or changes the number of values in it. The
+    # wrapper's last field gets a random name, so that no body can close the wrapper itself.
+    closed = f"closed_{uuid.uuid4().hex}"
+    wrapped = F.expr(f"""concat('{{"values":[', body, ',null],"{closed}":true}}')""")
+    schema = f"values array<struct<results: array<{record}>, count: bigint>>, {closed} boolean, malformed string"
     answered = F.when(F.expr(f"attempt <= {MAX_TRIES} AND http_status = 200"), wrapped)
     parsed = source_pages.withColumn("parsed", F.from_json(answered, schema, _STRICT_JSON))
-    well_formed = "parsed.malformed IS NULL AND parsed.closed AND size(parsed.values) = 1"
+    well_formed = f"parsed.malformed IS NULL AND parsed.{closed} AND size(parsed.values) = 2"
     return parsed.selectExpr("*", f"CASE WHEN {well_formed} THEN parsed.values[0] END AS page").selectExpr(
         "monotonically_increasing_id() AS row_id",
         "response_id",

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wardlake.plans.loading.backlog import Backlog
 from wardlake.plans.loading.hospitals import load_hospitals
 from wardlake.plans.loading.metrics import TRACED_METRICS, load_metrics
-from wardlake.plans.loading.runs import RUN_REPORTS, Backlog, load_backlog
+from wardlake.plans.loading.runs import RUN_REPORTS, load_backlog
 from wardlake.plans.views import state_view
 from wardlake.schemas import HOSPITALS, RAW_HOSPITALS, RAW_METRICS, SOURCE_PAGES, STORED_TABLES, VISIT_METRICS, Table
 from wardlake.sources.tables import read_table, stream_table

@@ -55,6 +55,6 @@ def _with_last_place(rows: DataFrame, seen: DataFrame) -> DataFrame:
 
 def stream_rate_limit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decide the newly logged requests. Returns all requests that the rate limit has rejected."""
-    warehouse = Warehouse.over(spark, data_dir, [], output)
+    warehouse = Warehouse(spark, output)
     start_rate_limit(stream_table(spark, data_dir, API_REQUESTS), warehouse).awaitTermination()
     return warehouse.read(REJECTED_REQUESTS)

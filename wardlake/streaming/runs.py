@@ -59,6 +59,6 @@ def _track(tx: Transaction, events: DataFrame) -> None:
 
 def stream_run_tracking(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Take in the newly arrived run events. Returns which loads succeeded, failed or are still open."""
-    warehouse = Warehouse.over(spark, data_dir, [], output)
+    warehouse = Warehouse(spark, output)
     start_run_tracking(stream_table(spark, data_dir, RUN_EVENTS), warehouse).awaitTermination()
     return warehouse.read(RUN_STATUS)

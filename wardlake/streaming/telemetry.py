@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.functions.sql import exprs, one_of
 from wardlake.functions.times import MINUTE, floor_time, from_instant, timestamp, to_instant
+from wardlake.operators.staging import output_folder
 from wardlake.plans.monitoring.alerts import ALERT_RULES, AlertRule, find_breaches, keep_breaches
 from wardlake.plans.monitoring.charts import (
     IS_USABLE,
@@ -107,8 +108,8 @@ def _take_in(tx: Transaction, seen: Table, batch: DataFrame, minutes: int) -> tu
         first, last = batch.selectExpr("min(sampled_at)", "max(sampled_at)").first()
         margin = timedelta(minutes=minutes)
         near_batch = f"sampled_at BETWEEN {timestamp(first - margin)} AND {timestamp(last + margin)}" if first else "false"
-    new = tx.append(seen, usable_samples(batch).join(tx.read(seen).where(near_batch), "sample_id", "left_anti"))
-    return new, tx.read(seen).where(near_batch)
+    tx.append(seen, usable_samples(batch).join(tx.read(seen).where(near_batch), "sample_id", "left_anti"))
+    return tx.last_written(seen), tx.read(seen).where(near_batch)
 
 
 def _replace_windows(tx: Transaction, table: Table, touched: DataFrame, recomputed: DataFrame) -> None:
@@ -122,13 +123,21 @@ def _replace_windows(tx: Transaction, table: Table, touched: DataFrame, recomput
 
 def stream_db_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Take in the newly arrived monitor samples. Returns the five-minute rollup of all samples so far."""
-    warehouse = Warehouse.over(spark, data_dir, [], output)
+    warehouse = Warehouse(spark, output)
     start_rollup(stream_table(spark, data_dir, DB_TELEMETRY), warehouse).awaitTermination()
     return warehouse.read(ROLLUP)
 
 
 def stream_db_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Take in the newly arrived monitor samples. Returns all alerts on CPU, failed connections and deadlocks."""
-    warehouse = Warehouse.over(spark, data_dir, [], output)
+    warehouse = Warehouse(spark, output)
     start_alerts(stream_table(spark, data_dir, DB_TELEMETRY), warehouse).awaitTermination()
     return warehouse.read(ALERTS)
+
+
+def stream_db_live_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Take in the newly arrived monitor samples. Returns the feed of breaches in windows that have closed."""
+    folder = output_folder(spark, output)
+    feed = live_alerts(stream_table(spark, data_dir, DB_TELEMETRY)).writeStream.trigger(availableNow=True)
+    feed.start(f"{folder}/alerts", "parquet", checkpointLocation=f"{folder}/checkpoint").awaitTermination()
+    return spark.read.schema(ALERTS.ddl).parquet(f"{folder}/alerts")
