@@ -33,6 +33,7 @@ def cluster_like(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "5")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     return session
 
 

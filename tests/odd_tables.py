@@ -13,7 +13,7 @@ NOW = datetime(2026, 7, 1)
 # This time does not exist in the zone of the tests' session.
 SKIPPED_BY_DAYLIGHT_SAVING = datetime(2026, 3, 8, 2, 30, 0, 900_000)
 
-STORED_IDS = ["700100", "050001", "50001", "ab1234", " 123456", "", *(f"H{n:05d}" for n in range(40))]
+STORED_IDS = ["700100", "050001", "50001", "ab1234", " 123456", "", *(f"H{n:05d}" for n in range(40)), "#12345"]
 NEW_IDS = [f"N{n:05d}" for n in range(6)]
 MEASURES = ["RETURN_30_CARDIAC", "return_30_cardiac", "RETURN_30_LUNG", "PILOT-2.1", " PADDED ", ""]
 PERIODS = [date(2024, 3, 31), date(2024, 6, 30), date(2025, 3, 31), date(2025, 12, 31), None]

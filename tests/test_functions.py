@@ -1,5 +1,6 @@
 """The scalar expressions, on single values. The damaged text is made up for the tests."""
 
+import itertools
 import random
 import sys
 import unicodedata
@@ -34,8 +35,8 @@ def test_white_space_is_the_unicode_property():
 
 def test_strip_drops_outer_white_space_only(evaluate):
     cores = ["", "a", "a b", "~", "é", "à", "\N{ZERO WIDTH SPACE}", "\0"]
-    padded = [layout.format(space, core) for space in text.WHITE_SPACE for core in cores for layout in ("{0}{1}", "{1}{0}")]
-    values = cores + padded
+    pairs = list(itertools.product(text.WHITE_SPACE, cores))
+    values = [*cores, *(space + core for space, core in pairs), *(core + space for space, core in pairs)]
     assert evaluate(text.strip("v"), [*values, None]) == {value: value.strip() for value in values} | {None: None}
 
 
@@ -58,7 +59,7 @@ def test_strip_drops_outer_white_space_only(evaluate):
         ),
         (
             parsing.comparison_label("v"),
-            {"More Days Than Average": "Worse", "no DIFFERENT, not higher": "Same", "Fewer or more": "Better", "": None},
+            {"More Days Than Average": "Worse", "no DIFFERENT, or higher": "Same", "Fewer, more": "Better", "": None},
         ),
         (
             parsing.comparison_label("v", parsing.LEGACY_COMPARISON_RULES),
@@ -100,7 +101,10 @@ def test_numbers_round_truncate_and_overflow_like_exact_decimals(evaluate):
     def exponent() -> str:
         return pick.choice(["", "", "e", f"e{pick.randint(-50, 50)}", f"E+0{pick.randint(0, 9)}"])
 
-    values = {pick.choice(["", "+", "-"]) + digits() + pick.choice(["", "."]) + digits() + exponent() for _ in range(4000)}
+    def written_number() -> str:
+        return pick.choice(["", "+", "-"]) + digits() + pick.choice(["", "."]) + digits() + exponent()
+
+    values = {written_number() for _ in range(4000)}
     values |= {"5d", "nan", "1_000", "0x10", "1,5", "-2147483648.9", "-2147483649", "0e99", "٣"}
     number = parsing.parse_number("v")
     found = evaluate(f"struct({number} IS NULL, try_cast({number} AS DECIMAL(8,2)), try_cast({number} AS INT))", values)

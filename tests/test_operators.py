@@ -120,8 +120,13 @@ def test_components_of_a_long_path_a_star_and_a_cycle(cluster_like):
 
 @pytest.mark.parametrize(
     "limit",
-    [RateLimit(events=5), RateLimit(events=5, busy_events=30), RateLimit(events=5, busy_events=30, leg_events=130)],
-    ids=["whole clients", "bursts", "legs"],
+    [
+        RateLimit(5, 60),
+        RateLimit(5, 60, busy_events=30),
+        RateLimit(5, 60, busy_events=30, leg_events=40),
+        RateLimit(5, 60, busy_events=3, leg_events=3, legs_per_pass=50),
+    ],
+    ids=["whole clients", "bursts", "legs", "tiny legs in several passes"],
 )
 def test_rate_limit_decisions_do_not_depend_on_how_the_log_is_cut(cluster_like, limit):
     pick = random.Random(8)

@@ -86,7 +86,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run a statement with positional values over a warehouse's tables and the four report views."""
     snapshot = Warehouse(spark, options.warehouse).latest()
     stored = {table.name: snapshot.read(table) for table in STORED_TABLES}
-    others = {name: spark.read.parquet(*paths) for name, paths in snapshot.paths.items() if name not in stored}
+    others = {table.name: snapshot.read(table) for table in snapshot.tables() if table.name not in stored}
     publish_views(*stored.values())
     _print_rows(run_statement(spark, stored | others, options.statement, options.values))
     return True
@@ -110,7 +110,7 @@ def _restore(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Rewrite the stored tables into well-sized, sorted files."""
+    """Rewrite a warehouse's tables into well-sized, sorted files."""
     with Warehouse(spark, options.warehouse).transaction() as tx:
         compact_tables(tx)
     return True

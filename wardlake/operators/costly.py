@@ -18,7 +18,8 @@ def spread(rows: DataFrame, id_column: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     tasks = min(cores, size // _SMALLEST_TASK_BYTES)
-    return rows.repartition(tasks, id_column) if tasks > 1 and size < cores * _BUSY_BYTES_PER_CORE else rows
+    is_compact = size < cores * _BUSY_BYTES_PER_CORE and tasks >= 2 * max(len(rows.inputFiles()), 1)
+    return rows.repartition(tasks, id_column) if is_compact else rows
 
 
 def keep_where(rows: DataFrame, condition: str, *columns: str) -> DataFrame:

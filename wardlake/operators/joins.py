@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a lookup with one row per key. Null is a key like any other.
+    """Join rows to a lookup with one row, or a bounded few, per key. Null is a key like any other.
 
     Spark broadcasts the lookup if it measures it as small, and otherwise splits the partitions of hot
     keys at run time. It can only split a join whose two sides come straight from a shuffle, which a plain

@@ -55,7 +55,7 @@ def running_totals(
     in a group. `band` is an expression that grows with it and that a bounded number of rows share.
     """
     keys = [*within, "_band"]
-    banded = rows.selectExpr("*", f"{band} AS _band")
+    banded = rows.withColumn("_band", F.expr(band))
     sums = banded.groupBy(*keys).agg(*exprs(*(f"sum({column}) AS {name}" for name, column in totals.items())))
     offsets = sums.selectExpr(
         *keys,

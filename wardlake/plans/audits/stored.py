@@ -48,11 +48,13 @@ def audit_constraints(hospitals: DataFrame, metrics: DataFrame, runs: DataFrame)
 
     Each table is scanned once.
     """
-    findings = [
-        _findings(rows, table, "count(*)", {rule: f"count_if({broken})" for rule, broken in CONSTRAINTS[table.name].items()})
-        for rows, table in ((hospitals, HOSPITALS), (runs, ETL_LOG))
-    ]
-    return reduce(DataFrame.union, [*findings, _audit_metrics(metrics, hospitals)])
+    findings = [_audit_values(hospitals, HOSPITALS), _audit_metrics(metrics, hospitals), _audit_values(runs, ETL_LOG)]
+    return reduce(DataFrame.union, findings)
+
+
+def _audit_values(rows: DataFrame, table: Table) -> DataFrame:
+    violations = {rule: f"count_if({broken})" for rule, broken in CONSTRAINTS[table.name].items()}
+    return _findings(rows, table, "count(*)", violations)
 
 
 def _audit_metrics(metrics: DataFrame, hospitals: DataFrame) -> DataFrame:

@@ -28,8 +28,9 @@ def score_hospitals(metrics: DataFrame, hospitals: DataFrame) -> DataFrame:
     scores, the share of the nation's scores that are lower, so 0 is best.
     """
     states = hospital_view(hospitals).selectExpr("facility_id", "state", "overall_rating")
-    narrow = metrics.selectExpr("facility_id", "measure_id", "collected_at", "metric_id", "score", "compared_to_national")
-    latest = stage(keep_latest_metrics(narrow).join(states, "facility_id").drop("collected_at", "metric_id", "overall_rating"))
+    result = ["facility_id", "measure_id", "score", "compared_to_national"]
+    newest = keep_latest_metrics(metrics.selectExpr(*result, "collected_at", "metric_id"))
+    latest = stage(newest.join(states, "facility_id").selectExpr(*result, "state"))
 
     state_sums = (
         latest.where("state IS NOT NULL")
@@ -37,7 +38,8 @@ def score_hospitals(metrics: DataFrame, hospitals: DataFrame) -> DataFrame:
         .agg(*exprs("sum(score) AS state_sum", "count(score) AS state_scores"))
     )
     shares = value_ranks(latest, ["measure_id"], "score", decimals=2).selectExpr("measure_id", "score", _SHARE_BELOW)
-    compared = attach(attach(latest, state_sums, ["state", "measure_id"], "left"), shares, ["measure_id", "score"], "left")
+    beside_state = attach(latest, state_sums, ["state", "measure_id"], "left")
+    compared = attach(beside_state, shares, ["measure_id", "score"], "left")
     counts = {
         "measures": "count(*)",
         "better_count": "count_if(compared_to_national = 'Better')",

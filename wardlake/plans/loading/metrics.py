@@ -42,8 +42,8 @@ RESULT_COLUMNS = [
     "period_start",
 ]
 
-_WRITTEN = {column: column for column in RESULT_COLUMNS} | {"collected_at": "pulled_at", "source_record_id": "record_id"}
-_WRITTEN_FROM_RECORD = [f"{source} AS {column}" for column, source in _WRITTEN.items()]
+_WRITTEN = [*RESULT_COLUMNS, "collected_at", "source_record_id"]
+_WRITTEN_FROM_RECORD = [*RESULT_COLUMNS, "pulled_at AS collected_at", "record_id AS source_record_id"]
 _FIRST_RECORD = [f"first_record.{column}" for column in RECORD_ORDER]
 
 
@@ -121,11 +121,11 @@ def compare_with_stored(raw: DataFrame, hospitals: DataFrame, metrics: DataFrame
     result = f"struct({listed(RESULT_COLUMNS)})"
     fields = [*MERGE_KEY, "pulled_at", "record_id", f"{result} AS new"]
     dated = keep_where(clean_metric_records(raw), f"{ACCEPTED} AND period_end IS NOT NULL", *fields)
-    records = dated.join(hospitals, "facility_id", "left_semi")
     stored = metrics.selectExpr(*STORED_KEY, "collected_at", "metric_id", f"{result} AS old")
-    new = latest_per_key(records, MERGE_KEY, ["pulled_at", "record_id"])
+    new = latest_per_key(dated, MERGE_KEY, ["pulled_at", "record_id"])
     old = latest_per_key(stored, MERGE_KEY, ["collected_at", "metric_id"])
-    return new.join(old, MERGE_KEY, "left").selectExpr(
+    compared = attach(new.join(old, MERGE_KEY, "left"), hospitals.select("facility_id"), ["facility_id"])
+    return compared.selectExpr(
         *MERGE_KEY,
         "CASE WHEN metric_id IS NULL THEN 'insert' WHEN old <=> new THEN 'unchanged' ELSE 'update' END AS action",
         "old.score AS old_score",

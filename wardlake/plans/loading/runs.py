@@ -57,6 +57,9 @@ RUN_REPORTS = Table(
 
 _RUNS_PER_BAND = 100_000
 
+# Even a strict load skips a record without a key, since it never reaches a table whose constraints it could break.
+_VIOLATION = "reject_reason <> 'no_key'"
+
 
 def load_backlog(
     warehouse: Warehouse,
@@ -119,7 +122,7 @@ def _hospital_phase(
     """Merge all runs' hospitals. Returns each run's tally, and the run from which a new hospital is known."""
     screened = screen_hospitals(backlog.records_of(runs.where("hospitals_error IS NULL"), backlog.hospitals))
     quarantine(tx, screened)
-    accepted, tally = _judge(screened, "hospitals", "reject_reason <> 'no_key'" if strict else "false")
+    accepted, tally = _assess(screened, "hospitals", _VIOLATION if strict else "false")
     merge_hospitals(tx, accepted)
     first_runs = accepted.groupBy("facility_id").agg(F.expr("min(log_id) AS known_from"))
     return tally, stage(first_runs.join(start.read(HOSPITALS), "facility_id", "left_anti"))
@@ -132,11 +135,11 @@ def _metric_phase(
     downloaded = runs.where("hospitals_error IS NULL AND metrics_error IS NULL")
     screened = screen_metrics(backlog.records_of(downloaded, backlog.metrics), known)
     quarantine(tx, screened)
-    accepted, tally = _judge(screened, "metrics", "reject_reason <> 'no_key' AND facility_known" if strict else "false")
+    accepted, tally = _assess(screened, "metrics", f"{_VIOLATION} AND facility_known" if strict else "false")
     return tally, merge_metrics(tx, accepted).selectExpr("log_id", "1 AS metrics_added")
 
 
-def _judge(screened: DataFrame, phase: str, violation: str) -> tuple[DataFrame, DataFrame]:
+def _assess(screened: DataFrame, phase: str, violation: str) -> tuple[DataFrame, DataFrame]:
     """The accepted records of the runs without a violation, and each run's count and error for the phase."""
     failed = screened.where(violation).select("log_id").distinct()
     first = f"min(record_id) FILTER (WHERE {violation})"
@@ -186,10 +189,9 @@ def _log_events(tx: Transaction, runs: DataFrame) -> None:
     Starts have no counts. A count beyond the log's 32 bits is logged as null; the run's report has it.
     """
     stamped = runs.selectExpr("*", f"{timestamp(utc_now())} AS event_at", "xxhash64(log_id, event_at) AS event_id")
-    given = stamped.columns
-    events = stamped.selectExpr(
-        *(f"try_cast({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in RUN_EVENTS.types.items())
-    )
+    values = dict.fromkeys(RUN_EVENTS.columns, "NULL") | {name: name for name in stamped.columns}
+    typed = (f"try_cast({values[name]} AS {kind}) AS {name}" for name, kind in RUN_EVENTS.types.items())
+    events = stamped.selectExpr(*typed)
     tx.append(RUN_EVENTS, events)
     apply_run_events(tx, events)
 

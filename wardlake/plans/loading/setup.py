@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.sql import listed, literal, one_of
-from wardlake.plans.loading.hospitals import TRACED_HOSPITALS
-from wardlake.plans.loading.metrics import TRACED_METRICS
 from wardlake.schemas import (
     COMPARISON_LABELS,
     EMERGENCY_FLAGS,
@@ -69,10 +67,12 @@ def create_tables(tx: Transaction, hospitals: DataFrame, metrics: DataFrame, run
 
 
 def compact_tables(tx: Transaction) -> None:
-    """Rewrite the stored tables in their layout, which merges and appends wear down over time."""
-    for table in (TRACED_HOSPITALS, TRACED_METRICS, ETL_LOG):
-        if tx.has(table):
+    """Restore the stored tables' layout, which merges wear down, and fold the others' appends together."""
+    for table in tx.tables():
+        if table.name in LAYOUT:
             tx.replace(table, _laid_out(tx.read(table), table))
+        elif len(tx.paths[table.name]) > 1:
+            tx.replace(table, tx.read(table).hint("rebalance"))
 
 
 def describe_tables(tables: Snapshot) -> DataFrame:

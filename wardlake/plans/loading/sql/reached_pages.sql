@@ -1,9 +1,9 @@
 -- The pages that each download reaches, one after another from offset 0.
--- uses: judged_responses
+-- uses: parsed_responses
 WITH RECURSIVE good_pages AS (
     SELECT pull_id, dataset, page_offset, results, declared_count, len(results) AS size,
            len(results) = 0 OR page_offset::HUGEINT + len(results) >= declared_count AS is_last
-    FROM judged_responses
+    FROM parsed_responses
     WHERE good
     QUALIFY row_number() OVER (PARTITION BY pull_id, dataset, page_offset ORDER BY attempt, response_id) = 1
 ), walk AS (

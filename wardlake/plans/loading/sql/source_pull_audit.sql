@@ -1,9 +1,9 @@
 -- Every download's effort, progress and outcome.
--- uses: judged_responses, reached_pages
+-- uses: parsed_responses, reached_pages
 WITH effort AS (
     SELECT pull_id, dataset, count(*) AS responses,
            count(*) FILTER (attempt > 1) AS retries, count(*) FILTER (NOT good) AS bad_responses
-    FROM judged_responses GROUP BY ALL
+    FROM parsed_responses GROUP BY ALL
 ), progress AS (
     SELECT pull_id, dataset, count(*) AS pages, sum(size)::BIGINT AS records, bool_or(is_last) AS finished,
            arg_max(declared_count, page_offset) AS declared_count, list(DISTINCT declared_count) AS totals

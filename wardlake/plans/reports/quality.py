@@ -106,9 +106,8 @@ def estimate_spread_by_state(metrics: DataFrame, hospitals: DataFrame) -> DataFr
         "max(score) AS max_score",
     )
     groups = quality_view(metrics.where("score IS NOT NULL"), hospitals).groupBy("measure_id", "state").agg(*figures)
-    return groups.selectExpr(
-        "* EXCEPT (quartiles, max_score)", "quartiles[0] AS q1", "quartiles[1] AS median", "quartiles[2] AS q3", "max_score"
-    )
+    quartiles = (f"quartiles[{index}] AS {name}" for index, name in enumerate(["q1", "median", "q3"]))
+    return groups.selectExpr("measure_id", "state", "scored_count", "min_score", *quartiles, "max_score")
 
 
 def estimate_coverage(metrics: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.json_values import json_ready
 from wardlake.plans.service.hospitals import filter_hospitals, find_hospital, list_hospitals
-from wardlake.plans.service.metrics import export_rows, page_of_export, rank_by_measure, recent_metrics
+from wardlake.plans.service.metrics import exported_hospitals, page_of_export, rank_by_measure, recent_metrics
 from wardlake.plans.service.parameters import (
     LIMITS,
     OFFSETS,
@@ -89,9 +89,9 @@ class QueryService:
         return {**filters, "count": len(best), "data": best}
 
     def _export(self, sent: Parameters) -> dict:
-        rows = export_rows(self.metrics, self.hospitals, sent.get("state"))
-        paging = _paging("export", sent)
-        return {"total": rows.count(), **paging, "data": _titled(page_of_export(rows, **paging))}
+        export, paging = (self.metrics, self.hospitals, sent.get("state")), _paging("export", sent)
+        total = exported_hospitals(*export).selectExpr("coalesce(sum(size), 0)").first()[0]
+        return {"total": total, **paging, "data": _titled(page_of_export(*export, **paging))}
 
 
 def _paging(route: str, sent: Parameters) -> dict[str, int]:

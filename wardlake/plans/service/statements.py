@@ -9,14 +9,21 @@ from wardlake.schemas import STORED_TABLES
 from wardlake.sources.tables import read_table
 
 # Per measure, the results with a given national comparison at hospitals whose name holds a given text.
+# Results are summed up per facility first, so that a hot facility reaches the join as a few rows.
 RESULTS_BY_HOSPITAL_NAME = """
-    SELECT upper(measure_id) AS measure_id,
-           count(*)          AS record_count,
-           max(score)        AS max_score,
-           max(period_end)   AS last_period_end
-    FROM visit_metrics JOIN hospitals USING (facility_id)
-    WHERE contains(lower(facility_name), ?) AND compared_to_national = ?
-    GROUP BY upper(measure_id)
+    WITH named AS (
+        SELECT facility_id FROM hospitals WHERE contains(lower(facility_name), ?)
+    ), results AS (
+        SELECT facility_id, upper(measure_id) AS measure_id,
+               count(*) AS records, max(score) AS score, max(period_end) AS period_end
+        FROM visit_metrics
+        WHERE compared_to_national = ?
+        GROUP BY ALL
+    )
+    SELECT measure_id, sum(records) AS record_count, max(score) AS max_score,
+           max(period_end) AS last_period_end
+    FROM results JOIN named USING (facility_id)
+    GROUP BY measure_id
 """
 
 

@@ -44,7 +44,8 @@ def start_rate_limit(
 
         seen = remembered.union(decided.selectExpr(*RECENT_REQUESTS.columns))
         in_window = f"requested_at >= last_place.requested_at - INTERVAL {limit.window_seconds} SECONDS"
-        tx.replace(RECENT_REQUESTS, _with_last_place(seen, seen).where(f"accepted AND {in_window} OR {_PLACE} = last_place"))
+        still_matters = f"accepted AND {in_window} OR {_PLACE} = last_place"
+        tx.replace(RECENT_REQUESTS, _with_last_place(seen, seen).where(still_matters))
 
     return publish_batches(requests, warehouse, "rate_limit", decide, interval)
 

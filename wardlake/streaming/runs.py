@@ -48,11 +48,9 @@ def _track(tx: Transaction, events: DataFrame) -> None:
         "last_end.error_message",
         "last_end.event_id AS end_event_id",
     )
-    merged = (
-        part.rows.unionByName(arrived, allowMissingColumns=True)
-        .groupBy("log_id")
-        .agg(*exprs("min(started_at) AS started_at", "max(struct(ended_at, end_event_id, status, error_message)) AS last"))
-    )
+    both = part.rows.unionByName(arrived, allowMissingColumns=True)
+    last_end = "max(struct(ended_at, end_event_id, status, error_message)) AS last"
+    merged = both.groupBy("log_id").agg(*exprs("min(started_at) AS started_at", last_end))
     duration = seconds_between("started_at", "last.ended_at")
     tx.replace(_TRACED_RUN_STATUS, merged.selectExpr("*", "last.*", f"{duration} AS duration_sec"), part)
 

@@ -1,14 +1,13 @@
 """Rollups and alerts over monitor samples as they arrive.
 
 The two tables must reflect every sample, however late, and a watermark would drop the stragglers. So each
-job keeps the samples it has seen in a table, and recomputes just the windows that a batch touches. The work
-per batch depends on the stretch of time that the batch covers, not on the length of the history.
+job archives the samples by day, and recomputes just the windows that a batch touches. A batch reads only
+the days that it has samples for, however long the history is.
 
 `live_alerts` is the counterpart for paging someone at once: Spark's own windowed state under a watermark.
 """
 
 from collections.abc import Mapping
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,9 +40,6 @@ ROLLUP = Table(
 )
 ALERTS = Table("db_alerts", _WINDOW | {"alert_value": "double", "samples": "bigint", "severity": "int"})
 
-ROLLUP_SAMPLES = Table("db_rollup_samples", DB_TELEMETRY.types)
-ALERT_SAMPLES = Table("db_alert_samples", DB_TELEMETRY.types)
-
 
 def start_rollup(
     samples: DataFrame,
@@ -55,11 +51,11 @@ def start_rollup(
     """Keep `ROLLUP` current: each series in consecutive windows, with late samples counted but not used."""
 
     def update(tx: Transaction, batch: DataFrame) -> None:
-        new, nearby = _take_in(tx, ROLLUP_SAMPLES, batch, minutes)
-        touched = new.selectExpr(*SERIES, f"{floor_time('sampled_at', minutes * MINUTE)} AS window_start")
+        nearby = _archive(batch, f"{warehouse.root}/{ROLLUP.name}_samples", minutes)
+        touched = batch.selectExpr(*SERIES, f"{floor_time('sampled_at', minutes * MINUTE)} AS window_start")
         _replace_windows(tx, ROLLUP, touched, roll_up(nearby, minutes, lateness_minutes))
 
-    return publish_batches(samples, warehouse, "db_rollup", update, interval)
+    return publish_batches(samples.where(IS_USABLE), warehouse, "db_rollup", update, interval)
 
 
 def start_alerts(
@@ -72,11 +68,12 @@ def start_alerts(
     """Keep `ALERTS` current: one row per breaching window. A late sample can raise, change or clear one."""
 
     def update(tx: Transaction, batch: DataFrame) -> None:
-        new, nearby = _take_in(tx, ALERT_SAMPLES, batch.where(one_of("metric", rules)), minutes)
-        touched = new.selectExpr(*SERIES, f"window(sampled_at, '{minutes:d} minutes', '1 minute').start AS window_start")
-        _replace_windows(tx, ALERTS, touched, find_breaches(nearby, rules, minutes))
+        nearby = _archive(batch, f"{warehouse.root}/{ALERTS.name}_samples", minutes)
+        starts = f"window(sampled_at, '{minutes:d} minutes', '1 minute').start AS window_start"
+        _replace_windows(tx, ALERTS, batch.selectExpr(*SERIES, starts), find_breaches(nearby, rules, minutes))
 
-    return publish_batches(samples, warehouse, "db_alerts", update, interval)
+    watched = samples.where(f"{IS_USABLE} AND {one_of('metric', rules)}")
+    return publish_batches(watched, warehouse, "db_alerts", update, interval)
 
 
 def live_alerts(
@@ -90,26 +87,33 @@ def live_alerts(
     A window closes when samples more than `lateness_minutes` past its end have been seen. Its state is
     then dropped, and so is any sample that still arrives for it.
     """
+    # Copies are merged by an aggregation, because dropDuplicates would shuffle all of them to one task.
     windows = (
         samples.where(f"{IS_USABLE} AND {one_of('metric', rules)}")
         .withColumn("event_time", F.expr(to_instant("sampled_at")))
         .withWatermark("event_time", f"{lateness_minutes} minutes")
-        .dropDuplicates(["sample_id", "event_time"])
-        .groupBy(*SERIES, F.window("event_time", f"{minutes} minutes", "1 minute"))
+        .groupBy(*SERIES, "sample_id", F.window("event_time", "1 minute"))
+        .agg(F.expr("max(reading) AS reading"))
+        .groupBy(*SERIES, F.window("window", f"{minutes} minutes", "1 minute"))
         .agg(*exprs("sum(reading) AS total", "count(*) AS samples"))
     )
     return keep_breaches(windows.selectExpr("*", f"{from_instant('window.start')} AS window_start"), rules)
 
 
-def _take_in(tx: Transaction, seen: Table, batch: DataFrame, minutes: int) -> tuple[DataFrame, DataFrame]:
-    """Store the batch's new samples. Returns them, and all stored samples that can share a window with one."""
-    near_batch = "true"
-    if tx.has(seen):
-        first, last = batch.selectExpr("min(sampled_at)", "max(sampled_at)").first()
-        margin = timedelta(minutes=minutes)
-        near_batch = f"sampled_at BETWEEN {timestamp(first - margin)} AND {timestamp(last + margin)}" if first else "false"
-    tx.append(seen, usable_samples(batch).join(tx.read(seen).where(near_batch), "sample_id", "left_anti"))
-    return tx.last_written(seen), tx.read(seen).where(near_batch)
+def _archive(batch: DataFrame, folder: str, minutes: int) -> DataFrame:
+    """Add a batch to the archive. Returns, once each, all samples that can share a window with one of it.
+
+    Copies are merged on reading, so archiving a batch a second time after a crash does no harm.
+    """
+    dated = batch.selectExpr("*", "CAST(sampled_at AS DATE) AS day")
+    dated.write.mode("append").partitionBy("day").parquet(folder)
+
+    margin = f"INTERVAL {minutes:d} MINUTES"
+    reach = batch.selectExpr(f"explode(array(sampled_at - {margin}, sampled_at, sampled_at + {margin})) AS edge")
+    first, last, days = reach.selectExpr("min(edge)", "max(edge)", "collect_set(CAST(edge AS DATE))").first()
+    in_reach = f"sampled_at BETWEEN {timestamp(first)} AND {timestamp(last)}" if days else "false"
+    archived = batch.sparkSession.read.schema(dated.schema).parquet(folder)
+    return usable_samples(archived.where(F.col("day").isin(days)).where(in_reach).drop("day"))
 
 
 def _replace_windows(tx: Transaction, table: Table, touched: DataFrame, recomputed: DataFrame) -> None:
