@@ -19,13 +19,13 @@ def group_duplicates(hospitals: DataFrame) -> DataFrame:
     facility id, and only a hospital whose two contacts have different representatives is an edge of the
     graph. A switchboard number that a third of all hospitals share is thus a single node.
     """
-    phone = f"struct({phone_digits('phone')} AS contact, CAST(NULL AS STRING) AS zip)"
-    address = "struct(lower(trim(address)) AS contact, coalesce(lower(trim(zip_code)), '') AS zip)"
-    contacts = hospitals.selectExpr("facility_id", f"inline(array({phone}, {address}))")
-    usable = contacts.where("contact <> '' AND (zip IS NULL OR zip <> '')")
+    # A contact is an array: the digits of a phone number, or an address and its zip code.
+    phone, address = f"array({phone_digits('phone')})", "array(lower(trim(address)), lower(trim(zip_code)))"
+    contacts = hospitals.selectExpr("facility_id", f"explode(array({phone}, {address})) AS contact")
+    complete = contacts.where("forall(contact, part -> part <> '')")
 
-    shared = usable.groupBy("contact", "zip").agg(*exprs("min(facility_id) AS first_id", "count(*) AS holders"))
-    linked = attach(usable, shared.where("holders > 1"), ["contact", "zip"])
+    shared = complete.groupBy("contact").agg(*exprs("min(facility_id) AS first_id", "count(*) AS holders"))
+    linked = attach(complete, shared.where("holders > 1"), ["contact"])
     edges = stage(linked.groupBy("facility_id").agg(*exprs("min(first_id) AS a", "max(first_id) AS b")))
 
     placed = attach(edges.selectExpr("facility_id", "a AS node"), connected_components(edges), ["node"], "left")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from wardlake.functions.sql import exprs, literal
 from wardlake.operators.costly import spread
+from wardlake.operators.ranking import number_rows
 from wardlake.schemas import DATASETS, HOSPITAL_FIELDS, METRIC_FIELDS
 from wardlake.sources.pages import read_downloads
 
@@ -15,12 +16,14 @@ from wardlake.sources.pages import read_downloads
 class Backlog:
     """Runs and their uncleaned records.
 
-    `run_key` is the column that names a run in all three frames and puts the runs in order. `runs` has
-    `pull_id`, `pulled_at`, and a `hospitals_error` or `metrics_error` where a phase is known to fail.
+    `run_key` is the column that names a run in all three frames and puts the runs in order; a single run
+    needs none. `runs` has `pull_id`, `pulled_at`, and a `hospitals_error` or `metrics_error` where a phase
+    is known to fail.
+
     Records have a `record_id`; without a `pulled_at` of their own they take their run's.
     """
 
-    run_key: str
+    run_key: str | None
     runs: DataFrame
     hospitals: DataFrame
     metrics: DataFrame
@@ -54,12 +57,19 @@ class Backlog:
     def of_one_run(cls, raw_hospitals: DataFrame, raw_metrics: DataFrame) -> Self:
         """A single run for all landed records."""
         one_row = raw_hospitals.sparkSession.range(1, numPartitions=1)
-        run = one_row.selectExpr("1 AS run", "CAST(NULL AS TIMESTAMP_NTZ) AS pulled_at")
-        records = (spread(raw, "record_id").selectExpr("*", "1 AS run") for raw in (raw_hospitals, raw_metrics))
-        return cls("run", _without_download(run), *records)
+        run = _without_download(one_row.selectExpr("CAST(NULL AS TIMESTAMP_NTZ) AS pulled_at"))
+        return cls(None, run, raw_hospitals, raw_metrics)
+
+    def numbered_runs(self) -> DataFrame:
+        """The runs with their `place` in the order of loading, from 1."""
+        if self.run_key is None:
+            return self.runs.selectExpr("*", "1L AS place")
+        return number_rows(self.runs, [self.run_key], "place")
 
     def records_of(self, runs: DataFrame, records: DataFrame) -> DataFrame:
         """Those of the records that belong to the given runs, each with its run's `log_id`."""
+        if self.run_key is None:
+            return records.withColumn("log_id", runs.select("log_id").scalar()).where("log_id IS NOT NULL")
         inherited = [column for column in ("log_id", "pulled_at") if column not in records.columns]
         return records.join(runs.selectExpr(self.run_key, *inherited), self.run_key)
 

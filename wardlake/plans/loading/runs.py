@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.sql import exprs
 from wardlake.functions.times import timestamp, utc_now
-from wardlake.operators.ranking import number_rows, running_totals
+from wardlake.operators.ranking import running_totals
 from wardlake.operators.staging import stage
 from wardlake.plans.loading.backlog import Backlog
 from wardlake.plans.loading.hospitals import merge_hospitals
@@ -112,8 +112,7 @@ def load_backlog(
 
 def _assign_log_ids(backlog: Backlog, start: Snapshot) -> DataFrame:
     last_log_id = start.read(ETL_LOG).selectExpr("coalesce(max(log_id), 0)").scalar()
-    numbered = number_rows(backlog.runs, [backlog.run_key], "log_id")
-    return stage(numbered.withColumn("log_id", F.col("log_id") + last_log_id))
+    return stage(backlog.numbered_runs().withColumn("log_id", F.col("place") + last_log_id).drop("place"))
 
 
 def _hospital_phase(
@@ -122,7 +121,7 @@ def _hospital_phase(
     """Merge all runs' hospitals. Returns each run's tally, and the run from which a new hospital is known."""
     screened = screen_hospitals(backlog.records_of(runs.where("hospitals_error IS NULL"), backlog.hospitals))
     quarantine(tx, screened)
-    accepted, tally = _assess(screened, "hospitals", _VIOLATION if strict else "false")
+    accepted, tally = _assess(screened, "hospitals", _VIOLATION if strict else None)
     merge_hospitals(tx, accepted)
     first_runs = accepted.groupBy("facility_id").agg(F.expr("min(log_id) AS known_from"))
     return tally, stage(first_runs.join(start.read(HOSPITALS), "facility_id", "left_anti"))
@@ -135,19 +134,22 @@ def _metric_phase(
     downloaded = runs.where("hospitals_error IS NULL AND metrics_error IS NULL")
     screened = screen_metrics(backlog.records_of(downloaded, backlog.metrics), known)
     quarantine(tx, screened)
-    accepted, tally = _assess(screened, "metrics", f"{_VIOLATION} AND facility_known" if strict else "false")
+    accepted, tally = _assess(screened, "metrics", f"{_VIOLATION} AND facility_known" if strict else None)
     return tally, merge_metrics(tx, accepted).selectExpr("log_id", "1 AS metrics_added")
 
 
-def _assess(screened: DataFrame, phase: str, violation: str) -> tuple[DataFrame, DataFrame]:
+def _assess(screened: DataFrame, phase: str, violation: str | None) -> tuple[DataFrame, DataFrame]:
     """The accepted records of the runs without a violation, and each run's count and error for the phase."""
-    failed = screened.where(violation).select("log_id").distinct()
+    accepted, runs = screened.where(ACCEPTED), screened.groupBy("log_id")
+    if violation is None:
+        no_error = f"CAST(NULL AS STRING) AS {phase}_error"
+        return accepted, runs.agg(*exprs(no_error, f"count_if({ACCEPTED}) AS {phase}_loaded"))
+
     first = f"min(record_id) FILTER (WHERE {violation})"
     error = f"concat('{phase}: ', count_if({violation}), ' record(s) break a constraint, the first is ', {first})"
-    tally = screened.groupBy("log_id").agg(
-        *exprs(f"{error} AS {phase}_error", f"IF({first} IS NULL, count_if({ACCEPTED}), 0) AS {phase}_loaded")
-    )
-    return screened.where(ACCEPTED).join(failed, "log_id", "left_anti"), tally
+    loaded = f"IF({first} IS NULL, count_if({ACCEPTED}), 0)"
+    tally = stage(runs.agg(*exprs(f"{error} AS {phase}_error", f"{loaded} AS {phase}_loaded")))
+    return accepted.join(tally.where(f"{phase}_error IS NOT NULL"), "log_id", "left_anti"), tally
 
 
 def _outcomes(runs: DataFrame, *facts: DataFrame) -> DataFrame:

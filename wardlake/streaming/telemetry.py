@@ -142,6 +142,9 @@ def stream_db_alerts(spark: SparkSession, data_dir: str, output: str | None = No
 def stream_db_live_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Take in the newly arrived monitor samples. Returns the feed of breaches in windows that have closed."""
     folder = output_folder(spark, output)
-    feed = live_alerts(stream_table(spark, data_dir, DB_TELEMETRY)).writeStream.trigger(availableNow=True)
+    # Every batch commits every state partition, and Spark cannot merge them. One per core is enough.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    feed = live_alerts(stream_table(session, data_dir, DB_TELEMETRY)).writeStream.trigger(availableNow=True)
     feed.start(f"{folder}/alerts", "parquet", checkpointLocation=f"{folder}/checkpoint").awaitTermination()
     return spark.read.schema(ALERTS.ddl).parquet(f"{folder}/alerts")
