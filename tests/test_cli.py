@@ -63,8 +63,15 @@ def test_a_job_takes_parameters_from_the_command_line(command, odd_dir):
     status, rows = command("run", "top_hospitals_by_measure", odd_dir, "measure_id=return_30_lung", "limit=3")
     assert (status, [row["row_no"] for row in rows]) == (0, [1, 2, 3])
     assert command("run", "run_status_last_30_days", odd_dir, "as_of=2001-01-01") == (0, [])
+
+
+def test_mistakes_end_with_a_message(command, odd_dir, tmp_path):
     with pytest.raises(SystemExit, match="no parameter"):
         command("run", "state_summary", odd_dir, "colour=red")
+    with pytest.raises(SystemExit, match="6 to 10"):
+        command("run", "hospital_detail", odd_dir, "facility_id=123")
+    with pytest.raises(SystemExit, match="no warehouse"):
+        command("ask", tmp_path / "mistyped", "summary")
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):

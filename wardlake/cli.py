@@ -45,7 +45,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wardlake").setLevel(logging.INFO)
-    return 0 if options.command(spark or build_session(options.master), options) else 1
+    try:
+        return 0 if options.command(spark or build_session(options.master), options) else 1
+    except InvalidParameter as error:
+        raise SystemExit(str(error)) from error
 
 
 def _setup(spark: SparkSession, options: argparse.Namespace) -> bool:
@@ -75,7 +78,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _ask(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Answer one request to the query service."""
-    tables = Warehouse(spark, options.warehouse).latest()
+    tables = _existing(spark, options.warehouse).latest()
     service = QueryService(tables.read(HOSPITALS), tables.read(VISIT_METRICS))
     response = service.respond(options.route, dict(options.parameters))
     print(response)
@@ -84,7 +87,7 @@ def _ask(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run a statement with positional values over a warehouse's tables and the four report views."""
-    snapshot = Warehouse(spark, options.warehouse).latest()
+    snapshot = _existing(spark, options.warehouse).latest()
     stored = {table.name: snapshot.read(table) for table in STORED_TABLES}
     others = {table.name: snapshot.read(table) for table in snapshot.tables() if table.name not in stored}
     publish_views(*stored.values())
@@ -94,7 +97,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Write the dashboard's snapshot and its four CSV downloads to a new folder."""
-    hospitals, metrics, runs = map(Warehouse(spark, options.warehouse).latest().read, STORED_TABLES)
+    hospitals, metrics, runs = map(_existing(spark, options.warehouse).latest().read, STORED_TABLES)
     write_snapshot(build_snapshot(hospitals, metrics, runs, utc_now()), f"{options.folder}/snapshot")
     exports.write_hospitals(hospitals, f"{options.folder}/hospitals")
     exports.write_quality_metrics(metrics, hospitals, f"{options.folder}/quality_metrics")
@@ -105,13 +108,13 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _restore(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Copy the stored tables as they were at a moment (UTC) into another warehouse."""
-    restore(Warehouse(spark, options.warehouse), options.moment, Warehouse(spark, options.target))
+    restore(_existing(spark, options.warehouse), options.moment, Warehouse(spark, options.target))
     return True
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Rewrite a warehouse's tables into well-sized, sorted files."""
-    with Warehouse(spark, options.warehouse).transaction() as tx:
+    with _existing(spark, options.warehouse).transaction() as tx:
         compact_tables(tx)
     return True
 
@@ -128,6 +131,14 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _existing(spark: SparkSession, root: str) -> Warehouse:
+    """The warehouse under `root`. A mistyped path is an error rather than a warehouse without rows."""
+    warehouse = Warehouse(spark, root)
+    if warehouse.latest().version == 0:
+        raise SystemExit(f"there is no warehouse under {root}")
+    return warehouse
+
+
 def _job_argument(job: Job, name: str, text: str) -> object:
     """A value from the command line in the kind of the job's default: a time, a list, or else text."""
     parameter = inspect.signature(job).parameters.get(name)
