@@ -7,6 +7,7 @@ import pytest
 from tests import model
 from tests.odd_tables import PULLS
 from tests.support import assert_same_rows, column_of, frame, rows_of, table_rows
+from wardlake.plans.audits.stored import audit_columns
 from wardlake.plans.loading import runs
 from wardlake.plans.loading.backlog import Backlog
 from wardlake.plans.loading.hospitals import load_changed_hospitals, load_hospitals
@@ -163,3 +164,11 @@ def test_setup_sets_refused_rows_aside_and_runs_only_once(spark, odd_dir, empty_
     assert warehouse.latest().version == 1
     reasons = {reason for row in rows_of(warehouse.read(REFUSED_ROWS)) for reason in row["reasons"]}
     assert reasons == {"bad_rating", "bad_emergency", "unknown_facility", "bad_comparison", "bad_status"}
+
+
+def test_the_schema_audit_finds_what_parquet_does_not_enforce(spark):
+    run = {"log_id": 1, "run_start": PULLS[0], "status": "FAILED"}
+    rows = [run, run | {"status": None}, run | {"log_id": None}, run | {"log_id": None, "error_message": "x" * 4001}]
+    findings = audit_columns(frame(spark, ETL_LOG, rows), ETL_LOG).select("rule", "violations").collect()
+    expected = {"null_log_id": 2, "null_run_start": 0, "null_status": 1, "long_error_message": 1, "repeated_id": 2}
+    assert dict(findings) == expected

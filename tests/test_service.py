@@ -8,7 +8,7 @@ from tests.support import assert_same_rows, column_of, rows_of, run_sql, table_r
 from wardlake.definitions import definition_sql
 from wardlake.jobs import all_jobs
 from wardlake.plans.service.hospitals import search_hospitals
-from wardlake.plans.service.metrics import hospital_metric_history
+from wardlake.plans.service.metrics import hospital_metric_history, latest_metrics
 from wardlake.plans.service.parameters import LIMITS, OFFSETS
 from wardlake.plans.service.responses import QueryService
 from wardlake.plans.service.statements import sql_with_parameters
@@ -63,6 +63,11 @@ def test_metrics_of_a_hospital_that_is_not_stored_are_no_history(spark, odd_dir)
     assert hospital_metric_history(spark, odd_dir, "999999").isEmpty()
 
 
+def test_several_latest_metrics_can_be_kept_per_hospital_and_measure(spark, odd_dir):
+    expected = run_sql(definition_sql("latest_metrics").replace("DESC) = 1", "DESC) <= 3"), odd_dir)
+    assert_same_rows(rows_of(latest_metrics(spark, odd_dir, count=3)), expected)
+
+
 def logged_requests(odd_dir: str, definition: str) -> list[tuple[dict, list[dict]]]:
     """The parameters of a few logged requests, each with the rows of its defined answer."""
     answers = run_sql(definition_sql(definition), odd_dir)

@@ -21,7 +21,7 @@ from wardlake.plans.loading.setup import compact_tables, warehouse_setup
 from wardlake.plans.reports import exports
 from wardlake.plans.reports.dashboard import build_snapshot, write_snapshot
 from wardlake.plans.reports.publishing import publish_views
-from wardlake.plans.service.parameters import ROUTES
+from wardlake.plans.service.parameters import ROUTES, InvalidParameter
 from wardlake.plans.service.responses import QueryService
 from wardlake.plans.service.statements import run_statement
 from wardlake.schemas import HOSPITALS, SOURCE_PAGES, STORED_TABLES, VISIT_METRICS

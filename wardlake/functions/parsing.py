@@ -72,12 +72,11 @@ def star_rating(number: str) -> str:
 
 def parse_date(stripped: str) -> str:
     """A real calendar date written as month/day/year or year-month-day, with a four-digit year."""
-    year, short = "(?!0000)[0-9]{4}", "[0-9]{1,2}"
-    year_first = f"concat(substring_index({stripped}, '/', -1), '/', substring_index({stripped}, '/', 2))"
-    return (
-        f"try_cast(CASE WHEN {matches(stripped, f'{short}/{short}/{year}')} THEN replace({year_first}, '/', '-')"
-        f" WHEN {matches(stripped, f'{year}-{short}-{short}')} THEN {stripped} END AS DATE)"
-    )
+    month_first = matches(stripped, "[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}")
+    year_first = matches(stripped, "(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}")
+    year, month_and_day = f"substring_index({stripped}, '/', -1)", f"substring_index({stripped}, '/', 2)"
+    rearranged = f"concat({year}, '-', replace({month_and_day}, '/', '-'))"
+    return f"try_cast(CASE WHEN {month_first} THEN {rearranged} WHEN {year_first} THEN {stripped} END AS DATE)"
 
 
 def emergency_flag(stripped: str) -> str:

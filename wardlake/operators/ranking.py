@@ -2,7 +2,8 @@
 
 A window function sends each of its groups to one task. The operators here cut the order into *bands*,
 consecutive stretches that fit a task, and use a window only inside a band or over one summary row per
-band.
+band. Spark warns about a window without partitions; here such a window only ever sees those summary rows, or
+the rows of one page.
 """
 
 from collections.abc import Sequence
@@ -83,16 +84,14 @@ def page(rows: DataFrame, order: Order, limit: int, offset: int) -> DataFrame:
     return on_page.withColumn("row_no", F.expr("CAST(row_no AS BIGINT)"))
 
 
-def leaders(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, fields: Sequence[str]) -> DataFrame:
-    """One row per key whose `leaders` holds its first `limit` rows, as (row_no, *fields) in order.
+def top_rows_per_key(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
+    """The first `limit` rows of every key, with their place as `row_no`.
 
     For limits up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 by default, Spark applies the
     limit in every task before the shuffle, so a hot key is never gathered whole.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    first = rows.withColumn("row_no", place).where(f"row_no <= {limit}")
-    entries = f"sort_array(collect_list(struct(row_no, {listed(fields)}))) AS leaders"
-    return first.groupBy(*keys).agg(F.expr(entries))
+    return rows.withColumn("row_no", place).where(f"row_no <= {limit}")
 
 
 def number_lists(members: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -11,7 +11,7 @@ from wardlake.functions.sql import exprs, listed, literal
 from wardlake.functions.text import strip
 from wardlake.plans.loading.metrics import STORED_KEY
 from wardlake.plans.loading.setup import CONSTRAINTS, flag_known_facilities
-from wardlake.schemas import ETL_LOG, HOSPITALS, STORED_TABLES, VISIT_METRICS, Table
+from wardlake.schemas import ETL_LOG, HOSPITALS, REQUIRED_COLUMNS, STORED_TABLES, TEXT_WIDTHS, VISIT_METRICS, Table
 from wardlake.sources.tables import read_table, read_tables
 
 # The hospital columns whose completeness is watched, under the names of their counts.
@@ -52,6 +52,21 @@ def audit_constraints(hospitals: DataFrame, metrics: DataFrame, runs: DataFrame)
     return reduce(DataFrame.union, findings)
 
 
+def audit_columns(rows: DataFrame, table: Table) -> DataFrame:
+    """Check what a database would enforce and Parquet does not: required columns, text widths and the key.
+
+    The rules are ``null_<column>``, ``long_<column>`` and 'repeated_id', which counts all rows that share
+    their id with another.
+    """
+    required = REQUIRED_COLUMNS[table.name]
+    widths = {column: width for column, width in TEXT_WIDTHS.items() if column in table.types}
+    missing = {f"null_{column}": f"count_if({column} IS NULL)" for column in required}
+    too_long = {f"long_{column}": f"count_if(length({column}) > {width})" for column, width in widths.items()}
+    repeated = {"repeated_id": f"sum(count) FILTER (WHERE count > 1 AND {required[0]} IS NOT NULL)"}
+    of_values = _findings(rows, table, "count(*)", missing | too_long)
+    return of_values.union(_findings(rows.groupBy(required[0]).count(), table, "sum(count)", repeated))
+
+
 def _audit_values(rows: DataFrame, table: Table) -> DataFrame:
     violations = {rule: f"count_if({broken})" for rule, broken in CONSTRAINTS[table.name].items()}
     return _findings(rows, table, "count(*)", violations)
@@ -101,3 +116,9 @@ def identifier_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tables checked against their value constraints, the foreign key and the merge key."""
     return audit_constraints(*read_tables(spark, data_dir, *STORED_TABLES))
+
+
+def schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored tables checked for nulls in required columns, overlong text and repeated ids."""
+    findings = (audit_columns(read_table(spark, data_dir, table), table) for table in STORED_TABLES)
+    return reduce(DataFrame.union, findings)

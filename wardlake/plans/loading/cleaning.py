@@ -15,11 +15,19 @@ from wardlake.functions.parsing import (
 from wardlake.functions.sql import listed
 from wardlake.functions.text import clean_text, first_sent, format_phone, strip, title_case
 from wardlake.operators.costly import spread
-from wardlake.schemas import HOSPITAL_FIELDS, HOSPITALS, METRIC_FIELDS, RAW_HOSPITALS, RAW_METRICS, VISIT_METRICS
+from wardlake.schemas import (
+    HOSPITAL_FIELDS,
+    HOSPITALS,
+    METRIC_FIELDS,
+    RAW_HOSPITALS,
+    RAW_METRICS,
+    TEXT_WIDTHS,
+    VISIT_METRICS,
+)
 from wardlake.sources.tables import read_table
 
 # The cleaned id under which a source record is stored and matched.
-FACILITY_ID = clean_text(strip("facility_id"), 10)
+FACILITY_ID = clean_text(strip("facility_id"), TEXT_WIDTHS["facility_id"])
 
 _STORED_TYPES = {**HOSPITALS.types, **VISIT_METRICS.types}
 
@@ -35,14 +43,14 @@ def clean_hospital_records(raw: DataFrame) -> DataFrame:
     stripped = _stripped(raw, HOSPITAL_FIELDS, renamed)
     typed = _parsed(stripped, "hospital_overall_rating", "lat", "lng").selectExpr(
         *others,
-        f"{clean_text('facility_id', 10)} AS facility_id",
-        f"{clean_text('facility_name', 200)} AS facility_name",
-        f"{clean_text('address', 200)} AS address",
-        f"{clean_text('city', 100)} AS city",
-        f"upper({clean_text('state', 2)}) AS state",
-        f"{clean_text('zip_code', 10)} AS zip_code",
-        f"{clean_text('phone', 20)} AS phone",
-        f"{clean_text('hospital_type', 100)} AS hospital_type",
+        _stored_text("facility_id"),
+        _stored_text("facility_name"),
+        _stored_text("address"),
+        _stored_text("city"),
+        _stored_code("state"),
+        _stored_text("zip_code"),
+        _stored_text("phone"),
+        _stored_text("hospital_type"),
         f"{emergency_flag('emergency_services')} AS emergency_services",
         f"{star_rating('_hospital_overall_rating')} AS overall_rating",
         *_stored_numbers(latitude="lat", longitude="lng"),
@@ -63,9 +71,9 @@ def clean_metric_records(raw: DataFrame) -> DataFrame:
     stripped = _stripped(raw, METRIC_FIELDS, renamed)
     typed = _parsed(stripped, "score", "number_of_patients", "number_returned").selectExpr(
         *others,
-        f"{clean_text('facility_id', 10)} AS facility_id",
-        f"upper({clean_text('measure_id', 50)}) AS measure_id",
-        f"{clean_text('measure_name', 300)} AS measure_name",
+        _stored_text("facility_id"),
+        _stored_code("measure_id"),
+        _stored_text("measure_name"),
         *_stored_numbers(score="score", number_of_patients="number_of_patients", number_returned="number_returned"),
         f"{comparison_label('compared_to_national')} AS compared_to_national",
         f"{parse_date('start_date')} AS period_start",
@@ -127,6 +135,14 @@ def _parsed(stripped: DataFrame, *fields: str) -> DataFrame:
     return stripped.selectExpr("*", numbers).selectExpr("*", *unpacked)
 
 
+def _stored_text(column: str) -> str:
+    return f"{clean_text(column, TEXT_WIDTHS[column])} AS {column}"
+
+
+def _stored_code(column: str) -> str:
+    return f"upper({clean_text(column, TEXT_WIDTHS[column])}) AS {column}"
+
+
 def _stored_numbers(**fields: str) -> list[str]:
     """Parsed fields in the types of their stored columns, and `_overflow` if any of them did not fit."""
     values, overflows = [], []

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.functions.sql import exprs
-from wardlake.schemas import ETL_LOG, RUN_EVENTS
+from wardlake.schemas import ETL_LOG, RUN_EVENTS, TEXT_WIDTHS
 from wardlake.sources.tables import read_table
 from wardlake.sources.warehouse import Transaction, Warehouse
 
-# The log keeps this many characters of an error.
-LOGGED_ERROR_LENGTH = 4000
+LOGGED_ERROR_LENGTH = TEXT_WIDTHS["error_message"]
 
 _SET_BY_END = {
     "run_end": "event_at",

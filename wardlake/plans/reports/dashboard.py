@@ -118,11 +118,13 @@ def recompute_headlines(hospitals: DataFrame) -> DataFrame:
     """
     states = hospital_view(hospitals).groupBy("state").agg(*exprs(*_HOSPITAL_SUMS, f"{rounded_rating()} AS shown"))
     in_state, rated = "FILTER (WHERE state IS NOT NULL)", "FILTER (WHERE state IS NOT NULL AND shown > 0)"
+    weighted = ratio(f"sum(shown * n) {rated}", f"sum(n) {rated}")
+    exact = ratio(f"sum(stars) {in_state}", f"sum(rated) {in_state}")
     return states.selectExpr(
         "coalesce(sum(n), 0) AS total_hospitals",
         f"coalesce(sum(with_emergency) {in_state}, 0) AS with_emergency",
-        f"{ratio(f'sum(shown * n) {rated}', f'sum(n) {rated}')} AS weighted_avg_rating",
-        f"{ratio(f'sum(stars) {in_state}', f'sum(rated) {in_state}')} AS exact_avg_rating",
+        f"{weighted} AS weighted_avg_rating",
+        f"{exact} AS exact_avg_rating",
     )
 
 

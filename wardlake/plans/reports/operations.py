@@ -39,10 +39,12 @@ def measure_runs(runs: DataFrame) -> DataFrame:
     # Of the runs that started last, the first struct finds the greatest status and the second the least.
     greatest = "max(struct(run_start, status)).status"
     least = f"min(struct({timestamp(datetime.max)} - run_start AS age, status)).status"
+    success_pct = percent(f"count_if({_SUCCEEDED})", "count(*)")
+    avg_duration = mean(f"IF({_SUCCEEDED}, duration_sec, NULL)")
     return run_view(runs).selectExpr(
         "count(*) AS total_runs",
-        f"{percent(f'count_if({_SUCCEEDED})', 'count(*)')} AS success_pct",
-        f"{mean(f'IF({_SUCCEEDED}, duration_sec, NULL)')} AS avg_duration_sec",
+        f"{success_pct} AS success_pct",
+        f"{avg_duration} AS avg_duration_sec",
         "sum(hospitals_loaded) AS total_hospitals_loaded",
         "sum(metrics_loaded) AS total_metrics_loaded",
         "max(run_start) AS last_run",

@@ -92,6 +92,28 @@ ETL_LOG = Table(
 
 STORED_TABLES = (HOSPITALS, VISIT_METRICS, ETL_LOG)
 
+# The columns of each stored table that may not be null. The first one is the table's key.
+REQUIRED_COLUMNS = {
+    HOSPITALS.name: ("facility_id", "facility_name", "updated_at"),
+    VISIT_METRICS.name: ("metric_id", "facility_id", "collected_at", "measure_id"),
+    ETL_LOG.name: ("log_id", "run_start", "status"),
+}
+
+# How many characters the stored text columns hold.
+TEXT_WIDTHS = {
+    "facility_id": 10,
+    "facility_name": 200,
+    "address": 200,
+    "city": 100,
+    "state": 2,
+    "zip_code": 10,
+    "phone": 20,
+    "hospital_type": 100,
+    "measure_id": 50,
+    "measure_name": 300,
+    "error_message": 4000,
+}
+
 # The fields of the source's records. All arrive as text, and any may be missing.
 HOSPITAL_FIELDS = (
     "facility_id",
