@@ -18,8 +18,10 @@ from wardlake.operators.staging import stage
 # Sort keys, as column names or sort expressions. Together they must tell any two rows apart.
 Order = Sequence[str | Column]
 
-# Up to this depth a page comes from a top-k. Beyond it, merging every task's top-k would swamp one task.
+# In a top-k every task keeps its first rows in memory, and one task merges those of all. A page that would
+# make either more than this is taken from a range sort instead.
 SHALLOW_PAGE_DEPTH = 5_000
+_MOST_MERGED_ROWS = 10_000_000
 
 
 def sort_into_bands(rows: DataFrame, order: Order) -> DataFrame:
@@ -79,7 +81,8 @@ def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
 def page(rows: DataFrame, order: Order, limit: int, offset: int) -> DataFrame:
     """The `limit` rows after the first `offset`, with their place among all rows as `row_no`."""
     end = offset + limit
-    numbered = top_rows(rows, order, end) if end <= SHALLOW_PAGE_DEPTH else number_rows(rows, order)
+    is_shallow = end <= SHALLOW_PAGE_DEPTH and end * len(rows.inputFiles()) <= _MOST_MERGED_ROWS
+    numbered = top_rows(rows, order, end) if is_shallow else number_rows(rows, order)
     on_page = numbered.where(f"row_no > {offset} AND row_no <= {end}").orderBy("row_no")
     return on_page.withColumn("row_no", F.expr("CAST(row_no AS BIGINT)"))
 

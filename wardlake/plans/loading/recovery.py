@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from contextlib import suppress
 from datetime import datetime
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +12,10 @@ from wardlake.functions.sql import listed, literal
 from wardlake.functions.times import timestamp
 from wardlake.operators.staging import output_folder
 from wardlake.plans.loading.backlog import Backlog
-from wardlake.plans.loading.hospitals import TRACED_HOSPITALS, load_hospitals
-from wardlake.plans.loading.metrics import TRACED_METRICS, load_metrics
+from wardlake.plans.loading.hospitals import TRACED_HOSPITALS, merge_hospitals
+from wardlake.plans.loading.metrics import TRACED_METRICS, merge_metrics
 from wardlake.plans.loading.runs import load_backlog
+from wardlake.plans.loading.screening import ACCEPTED, quarantine, screen_hospitals, screen_metrics
 from wardlake.schemas import ETL_LOG, HOSPITALS, RAW_HOSPITALS, RAW_METRICS, VISIT_METRICS, Table
 from wardlake.sources.tables import read_tables
 from wardlake.sources.warehouse import Snapshot, Warehouse
@@ -32,16 +34,16 @@ def load_with_restore_points(
     wanted, and each version takes effect at the time of its last pull. Metrics are checked against the
     hospitals from before the backlog throughout, so where it is cut does not change the outcome.
     """
-    hospitals = warehouse.read(HOSPITALS)
-    limits = [timestamp(moment) for moment in (datetime.min, *sorted(restore_points), datetime.max)]
-    for after, up_to in zip(limits, limits[1:]):
-        in_stretch = f"pulled_at > {after} AND pulled_at <= {up_to}"
-        times = raw_hospitals.select("pulled_at").union(raw_metrics.select("pulled_at"))
-        last_pull = times.where(in_stretch).selectExpr("max(pulled_at)").first()[0]
-        if last_pull:
+    hospitals, metrics = screen_hospitals(raw_hospitals), screen_metrics(raw_metrics, warehouse.read(HOSPITALS))
+    both = hospitals.unionByName(metrics, allowMissingColumns=True)
+    limits = ["false", *(f"pulled_at <= {timestamp(moment)}" for moment in sorted(restore_points)), "true"]
+    for loaded, due in pairwise(limits):
+        in_stretch = f"{due} AND NOT {loaded}"
+        if last_pull := both.where(in_stretch).selectExpr("max(pulled_at)").first()[0]:
             with warehouse.transaction(effective_at=last_pull) as tx:
-                load_hospitals(tx, raw_hospitals.where(in_stretch))
-                load_metrics(tx, raw_metrics.where(in_stretch), hospitals)
+                quarantine(tx, both.where(in_stretch))
+                merge_hospitals(tx, hospitals.where(f"{in_stretch} AND {ACCEPTED}"))
+                merge_metrics(tx, metrics.where(f"{in_stretch} AND {ACCEPTED}"))
 
 
 def restore(source: Warehouse, moment: datetime, target: Warehouse) -> None:
