@@ -31,7 +31,7 @@ from wardlake.schemas import (
 from wardlake.sources.tables import stream_files
 from wardlake.sources.warehouse import Warehouse
 from wardlake.streaming import loads, telemetry
-from wardlake.streaming.requests import RECENT_REQUESTS, REJECTED_REQUESTS, start_rate_limit
+from wardlake.streaming.requests import RECENT_REQUESTS, REJECTED_REQUESTS, SKIPPED_REQUESTS, start_rate_limit
 from wardlake.streaming.runs import RUN_STATUS, start_run_tracking
 
 
@@ -146,6 +146,9 @@ def test_the_rate_limit_remembers_one_window_across_batches(feed, odd_dir):
     stream.deliver([], log[309:])
 
     assert_same_rows(rows_of(stream.warehouse.read(REJECTED_REQUESTS)), model.rejected_requests(log))
+    skipped = column_of(stream.warehouse.read(SKIPPED_REQUESTS), "request_id")
+    copies = [request for request in [*log[290:301], log[309]] if request["route"] in model.ROUTES]
+    assert sorted(skipped) == sorted(request["request_id"] for request in copies)
     remembered = column_of(stream.warehouse.read(RECENT_REQUESTS), "requested_at")
     assert max(remembered) - min(remembered) <= timedelta(seconds=60)
 

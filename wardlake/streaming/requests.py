@@ -15,6 +15,9 @@ _REQUEST = {"request_id": "bigint", "client": "string", "requested_at": "timesta
 
 REJECTED_REQUESTS = Table("rejected_requests", _REQUEST)
 
+# Rows that came after a later request had been decided: copies, or else a sign that the log is out of order.
+SKIPPED_REQUESTS = Table("skipped_requests", _REQUEST)
+
 # All that is remembered between batches: the accepted requests of the last window, and the very last request.
 RECENT_REQUESTS = Table("recent_requests", _REQUEST | {"accepted": "boolean"})
 
@@ -27,7 +30,7 @@ def start_rate_limit(
     """Append every request over the limit to `REJECTED_REQUESTS`.
 
     Batches must follow the log's order of time and id; within a batch the order is free. A row that does
-    not come after the last request of the batch before is therefore a copy.
+    not come after the last request of the batch before is therefore a copy, and goes to `SKIPPED_REQUESTS`.
 
     State keyed by client would send all of a flooding client's batch to one task. The memory is a table
     instead, which is replayed ahead of each batch by the same operator that splits up busy clients.
@@ -35,8 +38,12 @@ def start_rate_limit(
 
     def decide(tx: Transaction, batch: DataFrame) -> None:
         remembered = tx.read(RECENT_REQUESTS)
-        arrived = batch.where(IS_LIMITED).selectExpr("request_id", CLIENT, "requested_at", "route")
-        new = _with_last_place(arrived, remembered).where(f"last_place IS NULL OR {_PLACE} > last_place")
+        limited = batch.where(IS_LIMITED).selectExpr("request_id", CLIENT, "requested_at", "route")
+        arrived = _with_last_place(limited, remembered)
+        if tx.has(RECENT_REQUESTS):
+            tx.append(SKIPPED_REQUESTS, arrived.where(f"{_PLACE} <= last_place"))
+
+        new = arrived.where(f"last_place IS NULL OR {_PLACE} > last_place")
         replayed = remembered.where("accepted").selectExpr(*_REQUEST, "false AS is_new")
         events = replayed.union(new.selectExpr(*_REQUEST, "true AS is_new"))
         decided = stage(apply_rate_limit(events, "requested_at", "request_id", limit).where("is_new"))
