@@ -21,7 +21,7 @@ from wardlake.operators.clustering import cluster_starts
 from wardlake.operators.components import connected_components
 from wardlake.operators.quantiles import interpolated, nearest_rank, value_ranks
 from wardlake.operators.rate_limit import RateLimit
-from wardlake.operators.staging import shared_folder, stage, staging_scope
+from wardlake.operators.staging import estimated_bytes, measured, shared_folder, stage, staging_scope
 from wardlake.plans.service.traffic import decide_requests
 from wardlake.schemas import API_REQUESTS
 
@@ -172,6 +172,14 @@ def test_staged_rows_live_in_the_shared_folder_until_their_scope_ends(spark):
     assert sorted(column_of(lasting, "id")) == [0, 1, 2]
 
 
+def test_a_small_aggregate_of_a_large_input_is_staged_so_that_its_size_is_known(spark):
+    def counts(rows: int):
+        return spark.range(rows).groupBy(F.expr("id % 3 AS key")).count()
+
+    assert estimated_bytes(counts(5_000_000)) > 10**7 > estimated_bytes(measured(counts(5_000_000)))
+    assert not measured(counts(100)).inputFiles()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

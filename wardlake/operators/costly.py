@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wardlake.functions.sql import listed
+from wardlake.operators.staging import estimated_bytes
 
 # Spark gives a task at least 4 MB of files. Below this size per core, that leaves most cores idle.
 _BUSY_BYTES_PER_CORE = 2 * 1024 * 1024
@@ -16,7 +17,7 @@ def spread(rows: DataFrame, id_column: str) -> DataFrame:
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    size = estimated_bytes(rows)
     tasks = min(cores, size // _SMALLEST_TASK_BYTES)
     is_compact = size < cores * _BUSY_BYTES_PER_CORE and tasks >= 2 * max(len(rows.inputFiles()), 1)
     return rows.repartition(tasks, id_column) if is_compact else rows

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.sql import exprs, listed
 from wardlake.operators.joins import attach
-from wardlake.operators.staging import stage
+from wardlake.operators.staging import measured, stage
 
 # Sort keys, as column names or sort expressions. Together they must tell any two rows apart.
 Order = Sequence[str | Column]
@@ -116,7 +116,7 @@ def number_lists(members: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Da
 
 def _attach_bands(banded: DataFrame, bands: DataFrame, within: Sequence[str]) -> DataFrame:
     if within:
-        return attach(banded, bands, [*within, "_band"])
+        return attach(banded, measured(bands), [*within, "_band"])
     # Without groups this is one short row per partition or file, however many rows those hold.
     return banded.join(F.broadcast(bands), "_band")
 

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.sources.files import FileSystem
 
+# The size up to which Spark broadcasts by default.
+_BROADCAST_BYTES = 10 * 1024 * 1024
+
 _scope_folder: ContextVar[str | None] = ContextVar("staging_scope", default=None)
 _application_folders: dict[str, str] = {}
 
@@ -48,6 +51,20 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Stage the likely small side of a join, unless Spark can already tell that it is small.
+
+    Spark takes an aggregate to be as large as its input, and learns better only after it has shuffled both
+    sides of the join. Given the true size, it broadcasts from the start, or else shuffles as before.
+    """
+    return rows if estimated_bytes(rows) <= _BROADCAST_BYTES else stage(rows)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the rows' size, from the size of the files that they are read from."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what the block stages as soon as it ends, so that a long-running stream piles nothing up."""

@@ -7,7 +7,7 @@ from wardlake.functions.sql import exprs
 from wardlake.operators.clustering import cluster_starts
 from wardlake.operators.joins import attach
 from wardlake.operators.quantiles import value_ranks
-from wardlake.operators.staging import stage
+from wardlake.operators.staging import measured, stage
 from wardlake.plans.service.metrics import keep_latest_metrics
 from wardlake.plans.views import hospital_view
 from wardlake.schemas import HOSPITALS, VISIT_METRICS
@@ -38,8 +38,8 @@ def score_hospitals(metrics: DataFrame, hospitals: DataFrame) -> DataFrame:
         .agg(*exprs("sum(score) AS state_sum", "count(score) AS state_scores"))
     )
     shares = value_ranks(latest, ["measure_id"], "score", decimals=2).selectExpr("measure_id", "score", _SHARE_BELOW)
-    beside_state = attach(latest, state_sums, ["state", "measure_id"], "left")
-    compared = attach(beside_state, shares, ["measure_id", "score"], "left")
+    beside_state = attach(latest, measured(state_sums), ["state", "measure_id"], "left")
+    compared = attach(beside_state, measured(shares), ["measure_id", "score"], "left")
     counts = {
         "measures": "count(*)",
         "better_count": "count_if(compared_to_national = 'Better')",

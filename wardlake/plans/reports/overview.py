@@ -8,6 +8,7 @@ from wardlake.functions.sql import exprs
 from wardlake.functions.text import canonical
 from wardlake.operators.joins import attach
 from wardlake.operators.ranking import number_rows, top_rows
+from wardlake.operators.staging import measured
 from wardlake.plans.views import TOP_RATED, WITH_EMERGENCY, hospital_view
 from wardlake.schemas import HOSPITALS, RATINGS
 from wardlake.sources.tables import read_table
@@ -58,7 +59,7 @@ def drill_into_states(hospitals: DataFrame, page_filter: Column | str) -> DataFr
     details = ["facility_name", "city", "hospital_type", "overall_rating", "emergency_services"]
     passing = everyone.where(page_filter).selectExpr("facility_id", "state", *details)
     ranked = number_rows(passing, [F.desc_nulls_last("overall_rating"), "facility_id"], within=["state"])
-    return attach(ranked.selectExpr("facility_id", "state", "row_no", *details), statewide, ["state"])
+    return attach(ranked.selectExpr("facility_id", "state", "row_no", *details), measured(statewide), ["state"])
 
 
 def split_states_by_type(hospitals: DataFrame) -> DataFrame:
