@@ -47,9 +47,11 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 
 def land(folder: Path, table: Table, rows: Iterable[Mapping]) -> None:
-    """Add one more file to a landing folder."""
+    """Add one more file to a landing folder. A running stream sees it only when it is complete."""
     folder.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"landed-{len(list(folder.iterdir())):03d}.parquet")
+    name = f"landed-{len(list(folder.iterdir())):03d}.parquet"
+    pq.write_table(arrow_table(table, rows), folder / f"_{name}")
+    (folder / f"_{name}").rename(folder / name)
 
 
 def table_rows(data_dir: str, table: Table) -> list[dict]:

@@ -1,6 +1,8 @@
 """The command line, from an empty folder to published files."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -78,3 +80,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert cli.main(["jobs"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == cli.all_jobs().keys()
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|", readme, re.MULTILINE)) == cli.all_jobs().keys()

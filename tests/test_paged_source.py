@@ -5,6 +5,7 @@ import json
 import urllib.error
 import urllib.request
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 
@@ -13,7 +14,8 @@ from tests.odd_tables import NOW
 from tests.support import column_of, frame, rows_of
 from wardlake.plans.loading.ingest import source_page_ingest
 from wardlake.schemas import SOURCE_PAGES
-from wardlake.sources.download import FetchPolicy, HttpService, download_pull
+from wardlake.sources import download
+from wardlake.sources.download import FetchPolicy, HttpService, download_pull, try_page
 from wardlake.sources.pages import audit_downloads, read_downloads, read_page_files
 
 QUICK = FetchPolicy(page_size=10, retry_seconds=0, connections=3)
@@ -111,6 +113,15 @@ def test_a_page_that_fails_three_times_fails_its_download(spark, tmp_path):
     assert (audit["outcome"], audit["records"], audit["bad_responses"]) == ("failed", 30, 3)
 
 
+@pytest.mark.parametrize(("policy", "expected"), [(FetchPolicy(), [5, 5]), (FetchPolicy(backoff=2), [5, 10])])
+def test_tries_are_spaced_out(monkeypatch, policy, expected):
+    waits = []
+    monkeypatch.setattr(download, "time", SimpleNamespace(sleep=waits.append))
+    responses = list(try_page(lambda *request: (429, "slow down"), "hospitals", 0, policy))
+    assert [response["attempt"] for response in responses] == [1, 2, 3]
+    assert waits == [0, *expected]
+
+
 def test_http_answers_refusals_and_timeouts_all_become_responses(monkeypatch):
     asked = []
     refusal = urllib.error.HTTPError("", 429, "", None, io.BytesIO(b"slow down"))

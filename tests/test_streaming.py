@@ -168,6 +168,26 @@ def test_batch_boundaries_do_not_change_the_result(feed, odd_dir, source, start,
     assert_same_rows(rows_of(stream.warehouse.read(result)), run_sql(definition_sql(definition), odd_dir))
 
 
+def test_two_running_streams_share_a_warehouse(spark, odd_dir, tmp_path):
+    warehouse = Warehouse.over(spark, odd_dir, [HOSPITALS], str(tmp_path / "warehouse"))
+    streams = [(RAW_HOSPITALS, loads.start_hospital_load), (RUN_EVENTS, start_run_tracking)]
+    queries = []
+    try:
+        for half in (0, 1):
+            for table, start in streams:
+                land(tmp_path / table.name, table, overlapping_halves(table_rows(odd_dir, table))[half])
+                if half == 0:
+                    landed = stream_files(spark, str(tmp_path / table.name), table)
+                    queries.append(start(landed, warehouse, interval="200 milliseconds"))
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    for table, definition in ((HOSPITALS, "hospital_load"), (RUN_STATUS, "stream_run_tracking")):
+        assert_same_rows(rows_of(warehouse.read(table)), run_sql(definition_sql(definition), odd_dir))
+
+
 def cpu_sample(sample_id: int, minute: int, reading: float) -> dict:
     time = NOW + timedelta(minutes=minute)
     series = {"resource": "db", "metric": "cpu_percent"}

@@ -35,10 +35,12 @@ _TRY_COLUMNS = "dataset string, page_offset bigint, attempt int, fetched_at time
 
 @dataclass(frozen=True)
 class FetchPolicy:
-    """How pages are asked for. The wait between tries is multiplied by `backoff` after each one."""
+    """How pages are asked for. The wait between tries is multiplied by `backoff` after each one.
+
+    `connections` is the number of tasks that ask at once, which is the load that the source must bear.
+    """
 
     page_size: int = 1000
-    tries: int = MAX_TRIES
     retry_seconds: float = 5.0
     backoff: float = 1.0
     connections: int = 8
@@ -123,7 +125,7 @@ def _fetch(wanted: DataFrame, service: PageService, pull_id: int, policy: FetchP
     def fetch_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for page in batch.to_pylist():
-                tries = _tries(service, page["dataset"], page["page_offset"], policy)
+                tries = try_page(service, page["dataset"], page["page_offset"], policy)
                 yield pa.RecordBatch.from_pylist([page | response for response in tries], arrow_schema)
 
     return (
@@ -135,9 +137,9 @@ def _fetch(wanted: DataFrame, service: PageService, pull_id: int, policy: FetchP
     )
 
 
-def _tries(service: PageService, dataset: str, offset: int, policy: FetchPolicy) -> Iterator[dict]:
+def try_page(service: PageService, dataset: str, offset: int, policy: FetchPolicy) -> Iterator[dict]:
     """The response to each try of one page, up to the first usable one."""
-    waits = [0.0, *(policy.retry_seconds * policy.backoff**retry for retry in range(policy.tries - 1))]
+    waits = [0.0, *(policy.retry_seconds * policy.backoff**retry for retry in range(MAX_TRIES - 1))]
     for attempt, wait in enumerate(waits, start=1):
         time.sleep(wait)
         fetched_at = datetime.now(UTC).replace(tzinfo=None)

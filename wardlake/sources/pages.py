@@ -104,13 +104,15 @@ def audit_downloads(source_pages: DataFrame) -> DataFrame:
 
 def _parse(source_pages: DataFrame, fields: Sequence[str]) -> DataFrame:
     # Parquet cannot hold a struct without fields, so one is always kept.
-    record = f"struct<{listed(f'{field}: string' for field in fields or SOURCE_FIELDS[:1])}>"
+    record = listed(f"{field}: string" for field in fields or SOURCE_FIELDS[:1])
+    page = f"results: array<struct<{record}>>, count: bigint"
+
     # from_json stops after the first value and would accept anything that follows it. Inside a wrapper, a
     # body that is not exactly one value breaks the wrapper or changes the number of values in it. The
     # wrapper's last field gets a random name, so that no body can close the wrapper itself.
     closed = f"closed_{uuid.uuid4().hex}"
     wrapped = F.expr(f"""concat('{{"values":[', body, ',null],"{closed}":true}}')""")
-    schema = f"values array<struct<results: array<{record}>, count: bigint>>, {closed} boolean, malformed string"
+    schema = f"values array<struct<{page}>>, {closed} boolean, malformed string"
     answered = F.when(F.expr(f"attempt <= {MAX_TRIES} AND http_status = 200"), wrapped)
     parsed = source_pages.withColumn("parsed", F.from_json(answered, schema, _STRICT_JSON))
     well_formed = f"parsed.malformed IS NULL AND parsed.{closed} AND size(parsed.values) = 2"
