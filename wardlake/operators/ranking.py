@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.sql import exprs, listed
 from wardlake.operators.joins import attach
-from wardlake.operators.staging import measured, stage
+from wardlake.operators.staging import is_small, measured, stage
 
 # Sort keys, as column names or sort expressions. Together they must tell any two rows apart.
 Order = Sequence[str | Column]
@@ -23,6 +23,8 @@ Order = Sequence[str | Column]
 SHALLOW_PAGE_DEPTH = 5_000
 _MOST_MERGED_ROWS = 10_000_000
 
+_SHORTLIST_FACTOR = 3
+
 
 def sort_into_bands(rows: DataFrame, order: Order) -> DataFrame:
     """The rows with a `_band` that grows with the order and a `_position` that counts up within it.
@@ -78,6 +80,21 @@ def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     return rows.orderBy(*order).limit(limit).withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
 
 
+def top_joined_rows(rows: DataFrame, lookup: DataFrame, key: str, order: Order, limit: int) -> DataFrame:
+    """`top_rows` of the rows joined to a lookup with one row per key, where nearly every row has a match.
+
+    A lookup too large to broadcast would make both sides shuffle for the sake of a few rows. So only a
+    shortlist of the first rows is joined, and the whole join runs only if too few of those have a match.
+    """
+    if not is_small(lookup):
+        length = limit * _SHORTLIST_FACTOR
+        shortlist = stage(rows.orderBy(*order).limit(length))
+        matched = stage(shortlist.join(lookup, key))
+        if matched.count() >= limit or shortlist.count() < length:
+            return top_rows(matched, order, limit)
+    return top_rows(rows.join(lookup, key), order, limit)
+
+
 def page(rows: DataFrame, order: Order, limit: int, offset: int) -> DataFrame:
     """The `limit` rows after the first `offset`, with their place among all rows as `row_no`."""
     end = offset + limit

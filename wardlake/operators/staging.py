@@ -57,7 +57,12 @@ def measured(rows: DataFrame) -> DataFrame:
     Spark takes an aggregate to be as large as its input, and learns better only after it has shuffled both
     sides of the join. Given the true size, it broadcasts from the start, or else shuffles as before.
     """
-    return rows if estimated_bytes(rows) <= _BROADCAST_BYTES else stage(rows)
+    return rows if is_small(rows) else stage(rows)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark can tell from the start that the rows are few enough to broadcast."""
+    return estimated_bytes(rows) <= _BROADCAST_BYTES
 
 
 def estimated_bytes(rows: DataFrame) -> int:
