@@ -34,7 +34,7 @@ def test_a_warehouse_is_set_up_loaded_queried_published_and_restored(command, od
     assert (status, [run["status"] for run in runs]) == (1, ["SUCCESS", "FAILED"])
     assert command("load", warehouse, landing) == (0, [])
 
-    assert command("compact", warehouse) == (0, [])
+    assert command("repair", warehouse) == command("compact", warehouse) == (0, [])
     status, [page] = command("ask", warehouse, "list", "limit=2")
     assert (status, page["total"], len(page["data"])) == (0, runs[-1]["hospital_rows"], 2)
     assert command("ask", warehouse, "detail", "facility_id=999999")[0] == 1

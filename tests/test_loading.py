@@ -13,8 +13,9 @@ from wardlake.plans.loading.backlog import Backlog
 from wardlake.plans.loading.hospitals import load_changed_hospitals, load_hospitals
 from wardlake.plans.loading.metrics import PURGED_ROWS, TRACED_METRICS, load_metrics, purge_duplicate_metrics
 from wardlake.plans.loading.recovery import load_with_restore_points, restore
+from wardlake.plans.loading.repairs import replay_orphans
 from wardlake.plans.loading.run_log import apply_run_events
-from wardlake.plans.loading.screening import QUARANTINE
+from wardlake.plans.loading.screening import QUARANTINE, LoadCounts
 from wardlake.plans.loading.setup import REFUSED_ROWS, compact_tables, warehouse_setup
 from wardlake.schemas import (
     ETL_LOG,
@@ -157,6 +158,23 @@ def test_a_restore_copies_an_earlier_state_and_leaves_the_source_alone(spark, od
         restore(copy, datetime(2000, 1, 1), warehouse)
 
 
+def test_a_replayed_orphan_leaves_quarantine_but_never_overwrites_a_newer_result(spark, tmp_path):
+    def record(record_id: int, facility_id: str, end_date: str, score: str) -> dict:
+        place = {"record_id": record_id, "pulled_at": PULLS[record_id]}
+        return place | {"facility_id": facility_id, "measure_id": "M", "end_date": end_date, "score": score}
+
+    early = [record(0, "NEW", "2026-3-31", "1"), record(1, "NEW", "", "2"), record(2, "NEVER", "", "3")]
+    hospital = {"record_id": 0, "pulled_at": PULLS[3], "facility_id": "NEW", "facility_name": "New"}
+    warehouse = Warehouse(spark, str(tmp_path))
+    with warehouse.transaction() as tx:
+        load_metrics(tx, frame(spark, RAW_METRICS, early), tx.read(HOSPITALS))
+        load_hospitals(tx, frame(spark, RAW_HOSPITALS, [hospital]))
+        load_metrics(tx, frame(spark, RAW_METRICS, [record(4, "NEW", "2026-3-31", "4")]), tx.read(HOSPITALS))
+        assert replay_orphans(tx) == LoadCounts(submitted=2, quarantined=1)
+    assert sorted(column_of(warehouse.read(VISIT_METRICS), "score")) == [2, 4]
+    assert column_of(warehouse.read(QUARANTINE), "record_id") == [2]
+
+
 def test_setup_sets_refused_rows_aside_and_runs_only_once(spark, odd_dir, empty_dir, tmp_path):
     first = rows_of(warehouse_setup(spark, odd_dir, str(tmp_path)))
     assert_same_rows(rows_of(warehouse_setup(spark, empty_dir, str(tmp_path))), first)

@@ -16,6 +16,7 @@ from wardlake.functions.json_values import json_ready
 from wardlake.functions.times import utc_now
 from wardlake.jobs import Job, all_jobs
 from wardlake.plans.loading.recovery import restore
+from wardlake.plans.loading.repairs import close_abandoned_runs, replay_orphans
 from wardlake.plans.loading.runs import RUN_REPORTS
 from wardlake.plans.loading.setup import compact_tables, warehouse_setup
 from wardlake.plans.reports import exports
@@ -112,6 +113,14 @@ def _restore(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _repair(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Merge quarantined metrics whose hospital has arrived, and close runs that never logged an end."""
+    with _existing(spark, options.warehouse).transaction() as tx:
+        replay_orphans(tx)
+        close_abandoned_runs(tx, utc_now())
+    return True
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Rewrite a warehouse's tables into well-sized, sorted files."""
     with _existing(spark, options.warehouse).transaction() as tx:
@@ -186,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_sql, "warehouse", "statement").add_argument("values", nargs="*")
     add(_publish, "warehouse", "folder")
     add(_restore, "warehouse", "target").add_argument("moment", type=datetime.fromisoformat)
+    add(_repair, "warehouse")
     add(_compact, "warehouse")
     commands.add_parser("jobs", help="List the ready-made jobs.").set_defaults(command=None)
     run = add(_run)

@@ -11,3 +11,6 @@ from datetime import datetime
 
 # The moment for which reports over "the last n days" are drawn up unless the caller names another.
 REPORT_TIME = datetime(2026, 7, 1)
+
+# Loads are scheduled at 00:00 and 12:00 UTC.
+SLOT_HOURS = 12

@@ -38,6 +38,7 @@ QUARANTINE = Table(
         "raw_record": "string",
     },
 )
+QUARANTINE_KEY = ["dataset", *RECORD_ORDER]
 
 
 @dataclass(frozen=True)
@@ -74,9 +75,9 @@ def screen_metrics(raw: DataFrame, hospitals: DataFrame) -> DataFrame:
 
 def quarantine(tx: Transaction, screened: DataFrame) -> None:
     """Add the rejected records to the quarantine table, each once however often it is delivered."""
-    identity = ["dataset", *RECORD_ORDER]
     rejected = screened.where(f"NOT {ACCEPTED}").selectExpr(*QUARANTINE.columns).distinct()
-    tx.append(QUARANTINE, attach(rejected, tx.read(QUARANTINE).selectExpr(*identity), identity, "left_anti"))
+    held = tx.read(QUARANTINE).selectExpr(*QUARANTINE_KEY)
+    tx.append(QUARANTINE, attach(rejected, held, QUARANTINE_KEY, "left_anti"))
 
 
 def count_screened(screened: DataFrame, dataset: str) -> LoadCounts:

@@ -9,14 +9,11 @@ from wardlake.functions.aggregates import mean, percent
 from wardlake.functions.sql import exprs
 from wardlake.functions.times import HOUR, floor_time, local_minute, timestamp, zoneless
 from wardlake.operators.ranking import Order, number_rows, top_rows
-from wardlake.plans import REPORT_TIME
+from wardlake.plans import REPORT_TIME, SLOT_HOURS
 from wardlake.plans.views import run_view
 from wardlake.schemas import ETL_LOG, Table
 from wardlake.sources.tables import read_table
 
-# Loads are scheduled at 00:00 and 12:00 UTC.
-SLOT_HOURS = 12
-
 # The dashboard shows this many runs, with these fields.
 DASHBOARD_RUNS = 8
 SHOWN_RUN = Table(
