@@ -4,7 +4,7 @@ SELECT ['state_measure', 'state', 'measure', 'nation'][grouping(state, measure_i
        state,
        measure_id,
        count(*) AS total_records,
-       avg(score) AS avg_score,
+       sum(score)::DOUBLE / count(score) AS avg_score,
        count(*) FILTER (compared_to_national = 'Better') AS better_count,
        count(*) FILTER (compared_to_national = 'Same') AS same_count,
        count(*) FILTER (compared_to_national = 'Worse') AS worse_count,

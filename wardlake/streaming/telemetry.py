@@ -118,11 +118,14 @@ def _archive(batch: DataFrame, folder: str, minutes: int) -> DataFrame:
 
 def _replace_windows(tx: Transaction, table: Table, touched: DataFrame, recomputed: DataFrame) -> None:
     """Publish the touched windows. Others in `recomputed` lie at the edge and may lack some of their samples."""
+    # With the day stored beside each window, looking for the touched ones skips the files of other days.
+    dated, day = table.extended(day="date"), "CAST(window_start AS DATE) AS day"
+    rows = recomputed.selectExpr("*", day)
     if tx.has(table):
-        windows = touched.distinct()
-        tx.replace_keys(table, windows, recomputed.join(windows, windows.columns, "left_semi"))
+        windows = touched.selectExpr("*", day).distinct()
+        tx.replace_keys(dated, windows, rows.join(windows, windows.columns, "left_semi"))
     else:
-        tx.replace(table, recomputed)
+        tx.replace(dated, rows)
 
 
 def stream_db_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
