@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.functions.sql import listed, literal
 from wardlake.functions.times import timestamp
 from wardlake.plans import REPORT_TIME, SLOT_HOURS
-from wardlake.plans.loading.hospitals import load_hospitals
-from wardlake.plans.loading.metrics import load_metrics, merge_metrics
+from wardlake.plans.loading.metrics import merge_metrics
 from wardlake.plans.loading.run_log import apply_run_events
 from wardlake.plans.loading.screening import (
     ACCEPTED,
@@ -19,8 +18,7 @@ from wardlake.plans.loading.screening import (
     count_screened,
     screen_metrics,
 )
-from wardlake.schemas import ETL_LOG, HOSPITALS, METRIC_FIELDS, RAW_HOSPITALS, RAW_METRICS, VISIT_METRICS
-from wardlake.sources.tables import read_tables
+from wardlake.schemas import ETL_LOG, HOSPITALS, METRIC_FIELDS
 from wardlake.sources.warehouse import Transaction, Warehouse
 
 ABANDONED = "no end was logged before the next run was due"
@@ -59,18 +57,6 @@ def close_abandoned_runs(tx: Transaction, as_of: datetime, hours: int = SLOT_HOU
     apply_run_events(tx, ends)
 
 
-def quarantine_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The metric table when measure records are loaded before the hospital feed, and their orphans after it."""
-    raw_hospitals, raw_metrics = read_tables(spark, data_dir, RAW_HOSPITALS, RAW_METRICS)
-    warehouse = Warehouse.over(spark, data_dir, [HOSPITALS, VISIT_METRICS], output)
-    with warehouse.transaction() as tx:
-        load_metrics(tx, raw_metrics, tx.read(HOSPITALS))
-        load_hospitals(tx, raw_hospitals)
-    with warehouse.transaction() as tx:
-        replay_orphans(tx)
-    return warehouse.read(VISIT_METRICS)
-
-
 def stale_run_sweep(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
