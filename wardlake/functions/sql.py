@@ -37,3 +37,8 @@ def pick(column: str, results: Mapping[str, str | int]) -> str:
 def matches(column: str, pattern: str) -> str:
     """Whether the whole text matches the regular expression."""
     return rf"({column} RLIKE r'\A(?:{pattern})\z')"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """The expression `body`, in which `name` stands for a `value` that is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"

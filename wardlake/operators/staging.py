@@ -17,6 +17,8 @@ from wardlake.sources.files import FileSystem
 # The size up to which Spark broadcasts by default.
 _BROADCAST_BYTES = 10 * 1024 * 1024
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope_folder: ContextVar[str | None] = ContextVar("staging_scope", default=None)
 _application_folders: dict[str, str] = {}
 
@@ -47,10 +49,22 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once and return them as a table without lineage."""
     spark = rows.sparkSession
     path = staging_path(spark)
-    rows.write.parquet(path, partitionBy=partition_by)
+    with dropping_shuffles(spark):
+        rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the executors' disks of each write's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """Stage the likely small side of a join, unless Spark can already tell that it is small.
 
