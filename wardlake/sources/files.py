@@ -24,6 +24,10 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._hadoop.isFile(self._path(path))
 
+    def names_in(self, folder: str) -> list[str]:
+        """The names of the files and folders in a folder, sorted."""
+        return sorted(entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder)))
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:
