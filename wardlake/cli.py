@@ -24,12 +24,11 @@ from wardlake.plans.reports.dashboard import build_snapshot, write_snapshot
 from wardlake.plans.reports.publishing import publish_views
 from wardlake.plans.service.parameters import ROUTES, InvalidParameter
 from wardlake.plans.service.responses import QueryService
-from wardlake.plans.service.statements import run_statement
-from wardlake.schemas import HOSPITALS, SOURCE_PAGES, STORED_TABLES, VISIT_METRICS
+from wardlake.schemas import HOSPITALS, STORED_TABLES, VISIT_METRICS
 from wardlake.session import build_session
 from wardlake.sources.download import HttpService, download_pull
 from wardlake.sources.pages import audit_downloads
-from wardlake.sources.tables import stream_files
+from wardlake.sources.tables import stream_pulls
 from wardlake.sources.warehouse import Warehouse
 from wardlake.streaming.loads import start_pull_load
 
@@ -53,8 +52,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _setup(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Create the stored tables that a warehouse lacks from those of a data folder."""
+    """Create the stored tables that a warehouse lacks from those of a data folder, and publish the report views."""
     _print_rows(warehouse_setup(spark, options.data_dir, options.warehouse))
+    with Warehouse(spark, options.warehouse).transaction() as tx:
+        publish_views(tx)
     return True
 
 
@@ -71,7 +72,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Load the pulls that have landed since the last load, and report their runs."""
     warehouse = Warehouse(spark, options.warehouse)
     earlier = warehouse.read(RUN_REPORTS)
-    start_pull_load(stream_files(spark, options.landing, SOURCE_PAGES), warehouse).awaitTermination()
+    start_pull_load(stream_pulls(spark, options.landing), warehouse).awaitTermination()
     runs = warehouse.read(RUN_REPORTS).join(earlier, "log_id", "left_anti")
     _print_rows(runs.orderBy("log_id"))
     return runs.where("status = 'FAILED'").isEmpty()
@@ -80,19 +81,15 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> bool:
 def _ask(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Answer one request to the query service."""
     tables = _existing(spark, options.warehouse).latest()
-    service = QueryService(tables.read(HOSPITALS), tables.read(VISIT_METRICS))
+    service = QueryService(tables.read(HOSPITALS, keys=True), tables.read(VISIT_METRICS, keys=True))
     response = service.respond(options.route, dict(options.parameters))
     print(response)
     return response.status == 200
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Run a statement with positional values over a warehouse's tables and the four report views."""
-    snapshot = _existing(spark, options.warehouse).latest()
-    stored = {table.name: snapshot.read(table) for table in STORED_TABLES}
-    others = {table.name: snapshot.read(table) for table in snapshot.tables() if table.name not in stored}
-    publish_views(*stored.values())
-    _print_rows(run_statement(spark, stored | others, options.statement, options.values))
+    """Run a statement with positional values over a warehouse's tables and views."""
+    _print_rows(_existing(spark, options.warehouse).sql(options.statement, options.values))
     return True
 
 

@@ -28,7 +28,7 @@ def one_of(column: str, values: Iterable[str | int]) -> str:
     return f"({column} IN ({listed(map(literal, values))}))"
 
 
-def pick(column: str, results: Mapping[str, str | int]) -> str:
+def pick(column: str, results: Mapping[str | int, str | int]) -> str:
     """The expression that `results` lists under the column's value; null for any other value."""
     branches = " ".join(f"WHEN {literal(value)} THEN {result}" for value, result in results.items())
     return f"CASE {column} {branches} END"

@@ -40,9 +40,14 @@ def canonical(column: str) -> str:
 
 
 def title_case(column: str) -> str:
-    """Every run of cased letters capitalised, so a word also starts after a hyphen, digit or apostrophe."""
+    """Every run of cased letters capitalised, so a word also starts after a hyphen, digit or apostrophe.
+
+    No letter turns into one with an uncased mark, which would end the run when the text is formatted again.
+    """
     runs = f"regexp_extract_all({column}, r'[{_CASED_LETTERS}]+|[^{_CASED_LETTERS}]+', 0)"
-    return f"array_join(transform({runs}, run -> initcap(run)), '')"
+    lowered = "concat(left(run, 1), substr(lower(replace(run, 'İ', 'i')), 2))"
+    titled = rf"IF(initcap(left(run, 1)) RLIKE r'[^{_CASED_LETTERS}]', {lowered}, initcap({lowered}))"
+    return f"array_join(transform({runs}, run -> IF(octet_length(run) = length(run), initcap(run), {titled})), '')"
 
 
 def phone_digits(column: str) -> str:

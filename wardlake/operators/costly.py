@@ -1,26 +1,8 @@
-"""Getting the most out of projections that cost far more than reading their input, such as parsing."""
+"""Filtering on projections that cost far more than reading their input, such as parsing."""
 
 from pyspark.sql import DataFrame
 
 from wardlake.functions.sql import listed
-from wardlake.operators.staging import estimated_bytes
-
-# Spark gives a task at least 4 MB of files. Below this size per core, that leaves most cores idle.
-_BUSY_BYTES_PER_CORE = 2 * 1024 * 1024
-
-# Less compressed input than this is not worth a task of its own.
-_SMALLEST_TASK_BYTES = 128 * 1024
-
-
-def spread(rows: DataFrame, id_column: str) -> DataFrame:
-    """Deal a compact input out to the idle cores. Large and tiny inputs are returned as they are."""
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows)
-    tasks = min(cores, size // _SMALLEST_TASK_BYTES)
-    is_compact = size < cores * _BUSY_BYTES_PER_CORE and tasks >= 2 * max(len(rows.inputFiles()), 1)
-    return rows.repartition(tasks, id_column) if is_compact else rows
 
 
 def keep_where(rows: DataFrame, condition: str, *columns: str) -> DataFrame:

@@ -17,3 +17,14 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     renamed = {key: f"_lookup_{key}" for key in keys}
     condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
     return rows.join(lookup.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+
+
+def in_range_of(rows: DataFrame, batch: DataFrame, **columns: str) -> DataFrame:
+    """Those of the rows that could match the batch, judged by the range of each ``row_column=batch_column``.
+
+    The ranges reach the scan as constants, so Parquet's statistics skip the rest of a long history unread.
+    """
+    spans = (f"struct(min({name}), max({name}), count({name}) < count(*))" for name in columns.values())
+    for column, (low, high, has_null) in zip(columns, batch.selectExpr(*spans).first()):
+        rows = rows.where(rows[column].between(low, high) | rows[column].isNull() & F.lit(has_null))
+    return rows

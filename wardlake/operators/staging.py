@@ -14,9 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.sources.files import FileSystem
 
-# The size up to which Spark broadcasts by default.
-_BROADCAST_BYTES = 10 * 1024 * 1024
-
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope_folder: ContextVar[str | None] = ContextVar("staging_scope", default=None)
@@ -57,12 +54,13 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 @contextmanager
 def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
     """Free the executors' disks of each write's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP) == "false"
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -75,8 +73,9 @@ def measured(rows: DataFrame) -> DataFrame:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark can tell from the start that the rows are few enough to broadcast."""
-    return estimated_bytes(rows) <= _BROADCAST_BYTES
+    """Whether Spark can tell from the start that the rows are within the session's broadcast threshold."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -14,7 +14,6 @@ from wardlake.functions.parsing import (
 )
 from wardlake.functions.sql import listed
 from wardlake.functions.text import clean_text, first_sent, format_phone, strip, title_case
-from wardlake.operators.costly import spread
 from wardlake.schemas import (
     HOSPITAL_FIELDS,
     HOSPITALS,
@@ -119,7 +118,7 @@ def format_for_display(hospitals: DataFrame) -> DataFrame:
 
 def _stripped(raw: DataFrame, fields: Sequence[str], read_from: Mapping[str, str]) -> DataFrame:
     """Strip the fields, some read from another expression. As a step of its own, this happens once per value."""
-    return spread(raw, "record_id").selectExpr(
+    return raw.selectExpr(
         *(f"{strip(read_from.get(name, name))} AS {name}" if name in fields else name for name in raw.columns)
     )
 

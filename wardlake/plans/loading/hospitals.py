@@ -36,7 +36,7 @@ def merge_hospitals(tx: Transaction, accepted: DataFrame, keep_newer: bool = Fal
     """Insert each facility's last record, or put it in place of the stored row.
 
     With `keep_newer`, a row that a later record wrote stays, so records may arrive in any order.
-    Stored rows and records meet in one aggregation, which is a single shuffle and needs no join.
+    Stored rows and records meet in one aggregation, which needs no join.
     """
     part = tx.part_holding(TRACED_HOSPITALS, accepted.select("facility_id"))
     competes = "source_record_id IS NOT NULL" if keep_newer else "false"

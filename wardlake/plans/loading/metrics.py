@@ -1,11 +1,14 @@
 """Merging measure records into the metric table, and keeping that table tidy."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.sql import exprs, listed
 from wardlake.operators.costly import keep_where
-from wardlake.operators.joins import attach
+from wardlake.operators.joins import attach, in_range_of
 from wardlake.operators.latest import latest_per_key
 from wardlake.operators.ranking import number_rows
 from wardlake.operators.staging import stage
@@ -20,10 +23,10 @@ from wardlake.plans.loading.screening import (
 )
 from wardlake.schemas import HOSPITALS, RAW_METRICS, VISIT_METRICS, Table
 from wardlake.sources.tables import read_table, read_tables
-from wardlake.sources.warehouse import Snapshot, Transaction, Warehouse
+from wardlake.sources.warehouse import Transaction, Warehouse
 
 # A row that a load wrote also names its record, which is how a stream tells a late record from a newer one.
-TRACED_METRICS = VISIT_METRICS.extended(source_record_id="bigint")
+TRACED_METRICS = VISIT_METRICS.extended(source_log_id="bigint", source_record_id="bigint")
 
 # The survivors of the most recent purge that had duplicates, with how many were removed.
 PURGED_ROWS = Table("metric_purge", {"metric_id": "bigint", "removed_rows": "bigint"})
@@ -42,8 +45,12 @@ RESULT_COLUMNS = [
     "period_start",
 ]
 
-_WRITTEN = [*RESULT_COLUMNS, "collected_at", "source_record_id"]
-_WRITTEN_FROM_RECORD = [*RESULT_COLUMNS, "pulled_at AS collected_at", "record_id AS source_record_id"]
+# The columns in which a row keeps its record's place in `RECORD_ORDER`.
+_SOURCE = dict(zip(["source_log_id", "collected_at", "source_record_id"], RECORD_ORDER))
+
+_WRITTEN = [*RESULT_COLUMNS, *_SOURCE]
+_WRITTEN_FROM_RECORD = [*RESULT_COLUMNS, *(f"{field} AS {column}" for column, field in _SOURCE.items())]
+_LAST_ID = f"{VISIT_METRICS.name}/last_id"
 _FIRST_RECORD = [f"first_record.{column}" for column in RECORD_ORDER]
 
 
@@ -56,28 +63,24 @@ def merge_metrics(tx: Transaction, accepted: DataFrame, keep_newer: bool = False
     With `keep_newer`, records may arrive in any order and more than once: a row that a later record wrote
     stays, and an undated record is not inserted again. Returns, for every inserted row, the `log_id` of
     the run that first brought its key.
+
+    Only the periods that the records name are read and rewritten.
     """
-    if keep_newer:
-        undated = tx.read(TRACED_METRICS).where("period_end IS NULL AND source_record_id IS NOT NULL")
-        taken = undated.selectExpr("collected_at AS pulled_at", "source_record_id AS record_id")
-        accepted = accepted.join(taken, taken.columns, "left_anti")
-    changes = stage(_last_of_each_key(accepted))
+    changes = stage(_last_of_each_key(_not_yet_inserted(tx, accepted) if keep_newer else accepted))
     dated = changes.where("period_end IS NOT NULL")
-    last_id = _last_id(tx)
-
-    part = tx.part_holding(TRACED_METRICS, dated.select("facility_id", "period_end"))
-    tx.replace(TRACED_METRICS, _overwrite(part.rows, dated, keep_newer), part)
-
+    part = tx.part_holding(TRACED_METRICS, dated)
     stored_keys = part.rows.where("period_end IS NOT NULL").selectExpr(*STORED_KEY).distinct()
     inserts = number_rows(changes.join(stored_keys, MERGE_KEY, "left_anti"), _FIRST_RECORD, "place")
-    tx.append(TRACED_METRICS, _new_rows(inserts, last_id))
+    with _new_rows(tx, inserts) as new_rows:
+        tx.replace(TRACED_METRICS, _overwrite(part.rows, dated, keep_newer).unionByName(new_rows), part)
     return inserts.selectExpr("first_record.log_id")
 
 
 def append_metrics(tx: Transaction, accepted: DataFrame) -> DataFrame:
     """Add every record as a new row, under consecutive ids in record order. Returns the added rows."""
     records = accepted.selectExpr(*MERGE_KEY, *RESULT_COLUMNS, *RECORD_ORDER)
-    tx.append(TRACED_METRICS, _new_rows(number_rows(records, RECORD_ORDER, "place"), _last_id(tx)))
+    with _new_rows(tx, number_rows(records, RECORD_ORDER, "place")) as new_rows:
+        tx.append(TRACED_METRICS, new_rows)
     return tx.last_written(VISIT_METRICS)
 
 
@@ -99,7 +102,7 @@ def load_metric_snapshots(tx: Transaction, raw: DataFrame, hospitals: DataFrame)
 def purge_duplicate_metrics(tx: Transaction) -> None:
     """Keep only the most recently collected row of every key; here rows without an end date share a key.
 
-    Duplicates are found on the key columns alone, and only files that hold some are rewritten.
+    Duplicates are found on the key columns alone, and only periods that hold some are rewritten.
     """
     key = ["facility_id", "measure", "period_end"]
     stored = tx.read(VISIT_METRICS).withColumn("measure", F.upper("measure_id"))
@@ -107,7 +110,7 @@ def purge_duplicate_metrics(tx: Transaction) -> None:
         *exprs("max(struct(collected_at, metric_id)).metric_id AS survivor", "count(*) - 1 AS removed_rows")
     )
     repeated = stage(groups.where("removed_rows > 0"))
-    part = tx.part_holding(TRACED_METRICS, repeated.select("facility_id", "period_end"))
+    part = tx.part_holding(TRACED_METRICS, repeated)
     rows = attach(part.rows.withColumn("measure", F.upper("measure_id")), repeated, key, "left")
     tx.replace(TRACED_METRICS, rows.where("survivor IS NULL OR survivor = metric_id"), part)
     tx.replace(PURGED_ROWS, repeated.withColumnRenamed("survivor", "metric_id"))
@@ -152,8 +155,10 @@ def _overwrite(stored: DataFrame, records: DataFrame, keep_newer: bool) -> DataF
     )
     applies = "new IS NOT NULL"
     if keep_newer:
-        applies += """ AND (source_record_id IS NULL
-                            OR (new.collected_at, new.source_record_id) > (collected_at, source_record_id))"""
+        # Two runs are ordered by their ids. A record from outside any run can only be compared by its time.
+        applies += """ AND CASE WHEN source_record_id IS NULL THEN true
+                                WHEN new.source_log_id <> source_log_id THEN new.source_log_id > source_log_id
+                                ELSE (new.collected_at, new.source_record_id) > (collected_at, source_record_id) END"""
     joined = stored.withColumn("measure", F.upper("measure_id")).join(
         incoming, ["facility_id", "measure", "period_end"], "left"
     )
@@ -161,14 +166,25 @@ def _overwrite(stored: DataFrame, records: DataFrame, keep_newer: bool) -> DataF
     return joined.withColumn("applies", F.expr(applies)).selectExpr("metric_id", *MERGE_KEY, *values)
 
 
-def _last_id(tables: Snapshot) -> Column:
-    return tables.read(VISIT_METRICS).selectExpr("coalesce(max(metric_id), 0)").scalar()
+def _not_yet_inserted(tx: Transaction, accepted: DataFrame) -> DataFrame:
+    """The records without those undated ones that a stored row was made from."""
+    undated = accepted.where("period_end IS NULL")
+    stored = tx.part_holding(TRACED_METRICS, undated).rows.where("period_end IS NULL")
+    nearby = in_range_of(stored, undated, source_log_id="log_id", source_record_id="record_id")
+    return attach(accepted, nearby.select(*_SOURCE).toDF(*RECORD_ORDER), RECORD_ORDER, "left_anti")
 
 
-def _new_rows(numbered: DataFrame, last_id: Column) -> DataFrame:
-    """Records as rows whose id is their `place` above the largest stored id."""
-    with_last_id = numbered.withColumn("last_id", last_id)
-    return with_last_id.selectExpr("last_id + place AS metric_id", *MERGE_KEY, *_WRITTEN_FROM_RECORD)
+@contextmanager
+def _new_rows(tx: Transaction, numbered: DataFrame) -> Iterator[DataFrame]:
+    """Records as rows whose id is their `place` above the largest stored id, for the block to write.
+
+    The new largest id is committed with them, so the table is scanned for it only after another job has written.
+    """
+    last_id = tx.notes.get(_LAST_ID)
+    if last_id is None:
+        last_id = tx.read(VISIT_METRICS).selectExpr("coalesce(max(metric_id), 0)").first()[0]
+    yield numbered.selectExpr(f"{last_id}L + place AS metric_id", *MERGE_KEY, *_WRITTEN_FROM_RECORD)
+    tx.notes[_LAST_ID] = last_id + numbered.count()
 
 
 def metric_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

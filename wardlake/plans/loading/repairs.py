@@ -1,11 +1,11 @@
 """Tidying up after loads: records that came before their hospital, and runs that never logged an end."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.functions.sql import listed, literal
-from wardlake.functions.times import timestamp
+from wardlake.functions.times import HOUR, floor_time, timestamp
 from wardlake.plans import REPORT_TIME, SLOT_HOURS
 from wardlake.plans.loading.metrics import merge_metrics
 from wardlake.plans.loading.run_log import apply_run_events
@@ -42,13 +42,16 @@ def replay_orphans(tx: Transaction) -> LoadCounts:
 
 
 def close_abandoned_runs(tx: Transaction, as_of: datetime, hours: int = SLOT_HOURS) -> None:
-    """Close as FAILED every run that has been RUNNING for over `hours`, as a killed job leaves it."""
-    overdue = f"status = 'RUNNING' AND run_start < {timestamp(as_of - timedelta(hours=hours))}"
-    abandoned = tx.read(ETL_LOG).where(overdue)
+    """Close as FAILED every run that is still RUNNING when the next is due, as a killed job leaves it.
+
+    Runs are due every `hours`, counted from midnight. The end of its own slot becomes the run's end.
+    """
+    slot_end = f"{floor_time('run_start', hours * HOUR)} + INTERVAL {hours:d} HOURS"
+    abandoned = tx.read(ETL_LOG).where(f"status = 'RUNNING' AND {slot_end} <= {timestamp(as_of)}")
     ends = abandoned.selectExpr(
         "log_id",
         "log_id AS event_id",
-        f"{timestamp(as_of)} AS event_at",
+        f"{slot_end} AS event_at",
         "'FAILED' AS status",
         "hospitals_loaded",
         "metrics_loaded",

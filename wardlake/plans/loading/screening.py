@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.sql import listed, literal
-from wardlake.operators.costly import spread
-from wardlake.operators.joins import attach
+from wardlake.operators.joins import attach, in_range_of
 from wardlake.operators.staging import stage
 from wardlake.plans.loading.cleaning import FACILITY_ID, clean_hospital_records, clean_metric_records
-from wardlake.schemas import HOSPITAL_FIELDS, HOSPITALS, METRIC_FIELDS, RAW_HOSPITALS, RAW_METRICS, Table
+from wardlake.schemas import HOSPITAL_FIELDS, HOSPITALS, METRIC_FIELDS, RAW_HOSPITALS, RAW_METRICS, Layout, Table
 from wardlake.sources.tables import read_tables
 from wardlake.sources.warehouse import Transaction, Warehouse
 
@@ -37,6 +36,7 @@ QUARANTINE = Table(
         "reject_reason": "string",
         "raw_record": "string",
     },
+    Layout(partition="trunc(CAST(pulled_at AS DATE), 'MONTH')"),
 )
 QUARANTINE_KEY = ["dataset", *RECORD_ORDER]
 
@@ -63,7 +63,7 @@ def screen_metrics(raw: DataFrame, hospitals: DataFrame) -> DataFrame:
     first_run = "known_from" if "known_from" in hospitals.columns else "CAST(NULL AS BIGINT) AS known_from"
     known = hospitals.selectExpr("facility_id AS known_id", first_run)
     # Records are joined as they arrived and cleaned afterwards, so the shuffle carries each field once.
-    looked_up = spread(_in_runs(raw), "record_id").join(known, F.expr(f"{FACILITY_ID} = known_id"), "left")
+    looked_up = _in_runs(raw).join(known, F.expr(f"{FACILITY_ID} = known_id"), "left")
     flagged = looked_up.selectExpr(
         "* EXCEPT (known_id, known_from)",
         "known_id IS NOT NULL AND (known_from IS NULL OR known_from <= log_id) AS facility_known",
@@ -75,9 +75,11 @@ def screen_metrics(raw: DataFrame, hospitals: DataFrame) -> DataFrame:
 
 def quarantine(tx: Transaction, screened: DataFrame) -> None:
     """Add the rejected records to the quarantine table, each once however often it is delivered."""
-    rejected = screened.where(f"NOT {ACCEPTED}").selectExpr(*QUARANTINE.columns).distinct()
-    held = tx.read(QUARANTINE).selectExpr(*QUARANTINE_KEY)
-    tx.append(QUARANTINE, attach(rejected, held, QUARANTINE_KEY, "left_anti"))
+    rejected = screened.where(f"NOT {ACCEPTED}").selectExpr(*QUARANTINE.columns)
+    if tx.has(QUARANTINE):
+        held = in_range_of(tx.part_holding(QUARANTINE, rejected).rows, rejected, log_id="log_id", record_id="record_id")
+        rejected = attach(rejected, held.selectExpr(*QUARANTINE_KEY), QUARANTINE_KEY, "left_anti")
+    tx.append(QUARANTINE, rejected.distinct())
 
 
 def count_screened(screened: DataFrame, dataset: str) -> LoadCounts:

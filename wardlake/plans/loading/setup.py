@@ -1,4 +1,4 @@
-"""Creating the stored tables, and laying their files out for the queries that read them."""
+"""Creating the stored tables under their constraints, and compacting them."""
 
 from functools import reduce
 
@@ -33,14 +33,6 @@ CONSTRAINTS = {
     ETL_LOG.name: {"bad_status": f"NOT {one_of('status', RUN_STATUSES)}"},
 }
 
-# The order of rows across and within files. It does the work of an index: a lookup by facility, or a merge
-# of a few facilities, skips all other files. The last column lets a hot facility span many files.
-LAYOUT = {
-    HOSPITALS.name: ["facility_id"],
-    VISIT_METRICS.name: ["facility_id", "measure_id", "metric_id"],
-    ETL_LOG.name: ["run_start", "log_id"],
-}
-
 REFUSED_ROWS = Table("refused_rows", {"table_name": "string", "reasons": "array<string>", "row": "string"})
 
 
@@ -67,19 +59,16 @@ def create_tables(tx: Transaction, hospitals: DataFrame, metrics: DataFrame, run
 
 
 def compact_tables(tx: Transaction) -> None:
-    """Restore the stored tables' layout, which merges wear down, and fold the others' appends together."""
-    for table in tx.tables():
-        if table.name in LAYOUT:
-            tx.replace(table, _laid_out(tx.read(table), table))
-        elif len(tx.paths[table.name]) > 1:
-            tx.replace(table, tx.read(table).hint("rebalance"))
+    """Rewrite every table with one folder per partition, which folds appends together and lays out adopted data."""
+    for table in list(tx.tables.values()):
+        tx.replace(table, tx.read(table))
 
 
 def describe_tables(tables: Snapshot) -> DataFrame:
-    """For each stored table, the declared columns and the rows found in its files, and the rows refused."""
+    """For each stored table, the declared columns and the rows that it was stored with, and the rows refused."""
     sizes = []
     for table in STORED_TABLES:
-        written = tables.spark.read.parquet(*tables.paths[table.name])
+        written = tables.read(tables.tables[table.name])
         found = len(set(written.columns) & set(table.columns))
         sizes.append(
             written.selectExpr(
@@ -94,7 +83,7 @@ def _create(tx: Transaction, table: Table, rows: DataFrame) -> DataFrame:
     """Write the rows that keep the table's constraints, and return the others as `REFUSED_ROWS`."""
     constraints = CONSTRAINTS[table.name]
     is_refused = f"coalesce({' OR '.join(constraints.values())}, false)"
-    tx.replace(table, _laid_out(rows.where(f"NOT {is_refused}"), table))
+    tx.replace(table, rows.where(f"NOT {is_refused}"))
     reasons = listed(f"CASE WHEN {broken} THEN {literal(name)} END" for name, broken in constraints.items())
     return rows.where(is_refused).selectExpr(
         f"{literal(table.name)} AS table_name",
@@ -103,10 +92,6 @@ def _create(tx: Transaction, table: Table, rows: DataFrame) -> DataFrame:
     )
 
 
-def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.repartitionByRange(*LAYOUT[table.name]).sortWithinPartitions(*LAYOUT[table.name])
-
-
 def warehouse_setup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Move the three stored tables into a warehouse under their constraints. One row per table."""
     warehouse = Warehouse(spark, output)

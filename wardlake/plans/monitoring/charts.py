@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.functions.sql import exprs, one_of, pick
-from wardlake.functions.times import HOUR, MINUTE, floor_time, timestamp
+from wardlake.functions.times import HOUR, MINUTE, floor_time, timestamp, whole_seconds
 from wardlake.plans import REPORT_TIME
 from wardlake.schemas import DB_TELEMETRY
 from wardlake.sources.tables import read_table
@@ -34,9 +34,15 @@ def usable_samples(samples: DataFrame) -> DataFrame:
 
 
 def chart_samples(samples: DataFrame, as_of: datetime, hours: int = 24) -> DataFrame:
-    """One point per database, charted metric and clock hour, over the `hours` before `as_of`."""
+    """One point per database, charted metric and clock hour, over the `hours` before `as_of`.
+
+    Spark skips no Parquet data for a filter on a zoneless time. It does for the key that a warehouse stores beside it.
+    """
     since = as_of - timedelta(hours=hours)
     charted = f"{one_of('metric', CHARTS)} AND sampled_at >= {timestamp(since)} AND sampled_at < {timestamp(as_of)}"
+    if "sampled_second" in samples.columns:
+        first, last = (whole_seconds(timestamp(moment)) for moment in (since, as_of))
+        samples = samples.where(f"sampled_second BETWEEN {first} AND {last}")
     return (
         usable_samples(samples.where(charted))
         .groupBy(*exprs(*SERIES, f"{floor_time('sampled_at', HOUR)} AS hour_start"))

@@ -9,6 +9,7 @@ from wardlake.functions.aggregates import ratio, rounded_rating
 from wardlake.functions.sql import exprs, listed, literal
 from wardlake.functions.text import canonical
 from wardlake.functions.times import local_minute, timestamp, utc_now
+from wardlake.operators.ranking import top_rows_per_key
 from wardlake.operators.staging import output_folder
 from wardlake.plans.reports.operations import SHOWN_RUN, show_latest_runs
 from wardlake.plans.views import TOP_RATED, WITH_EMERGENCY, hospital_view
@@ -50,7 +51,7 @@ def build_snapshot(hospitals: DataFrame, metrics: DataFrame, runs: DataFrame, ge
         entries = entries.unionByName(other, allowMissingColumns=True)
 
     def over_states(column: str) -> str:
-        return f"coalesce(sum({column}) FILTER (WHERE state IS NOT NULL), 0)"
+        return f"coalesce(sum({column}) FILTER (WHERE has_state), 0)"
 
     national_rating = rounded_rating(over_states("stars"), over_states("rated"))
     states = _section("state", f"struct(state, n, {rounded_rating('stars', 'rated')})", "-n, state")
@@ -61,7 +62,7 @@ def build_snapshot(hospitals: DataFrame, metrics: DataFrame, runs: DataFrame, ge
         "metrics_count": "coalesce(sum(results), 0)",
         "rating_dist": _section("rating", "struct(rating, n)", "rating"),
         "emergency_dist": _section("emergency", "struct(emergency, n)", "emergency"),
-        "top_states": f"slice({states}, 1, {TOP_STATES})",
+        "top_states": states,
         "hospital_types": _section("type", "struct(type, n)", "-n, type"),
         "national_comparison": _section("result", "struct(result, results)", "-results, result"),
         "etl_log": _section("run", "run", "row_no"),
@@ -129,12 +130,18 @@ def recompute_headlines(hospitals: DataFrame) -> DataFrame:
 
 
 def _count_hospitals(hospitals: DataFrame) -> DataFrame:
-    """Sums per state, per type, per rating and per emergency flag. In each row the other three are null."""
-    dimensions = ["state", "type", "rating", "emergency"]
-    labelled = hospital_view(hospitals).selectExpr(
-        "*", f"{canonical('hospital_type')} AS type", "overall_rating AS rating", "emergency_services AS emergency"
-    )
-    return labelled.groupingSets([[name] for name in dimensions], *dimensions).agg(*exprs(*_HOSPITAL_SUMS))
+    """Sums for the largest states, and by having a state, type, rating and emergency flag. A row has one of these."""
+    others = {
+        "has_state": "state IS NOT NULL",
+        "type": canonical("hospital_type"),
+        "rating": "overall_rating",
+        "emergency": "emergency_services",
+    }
+    dimensions = ["state", *others]
+    labelled = hospital_view(hospitals).selectExpr("*", *(f"{value} AS {name}" for name, value in others.items()))
+    sums = labelled.groupingSets([[name] for name in dimensions], *dimensions).agg(*exprs(*_HOSPITAL_SUMS))
+    # The states' rows share the key of four nulls. Every other labelled row is alone under its key.
+    return top_rows_per_key(sums, list(others), [F.isnull("state"), F.desc("n"), "state"], TOP_STATES).drop("row_no")
 
 
 def _section(label: str, item: str, order: str) -> str:

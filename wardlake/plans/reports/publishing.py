@@ -1,13 +1,44 @@
-"""The four views that a reporting tool queries."""
+"""The four views that a reporting tool queries.
 
-from functools import reduce
+Their SQL is committed beside the tables, so they need no server and outlast the session that published them. Any
+session that knows the warehouse's folder queries them with `Warehouse.sql`, and sees every load finished by then.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.functions.sql import literal
-from wardlake.plans.views import hospital_view, quality_view, run_view, state_view
-from wardlake.schemas import STORED_TABLES
-from wardlake.sources.tables import read_tables
+from wardlake.functions.sql import listed, literal
+from wardlake.plans.loading.hospitals import load_hospitals
+from wardlake.plans.loading.metrics import load_metrics
+from wardlake.plans.loading.run_log import apply_run_events
+from wardlake.plans.views import RUN_FIGURES, STATE_FIGURES
+from wardlake.schemas import (
+    ETL_LOG,
+    HOSPITALS,
+    RAW_HOSPITALS,
+    RAW_METRICS,
+    RUN_EVENTS,
+    STORED_TABLES,
+    VISIT_METRICS,
+    Table,
+)
+from wardlake.sources.tables import read_table
+from wardlake.sources.warehouse import Transaction, Warehouse
+
+
+def _shown(table: Table, **keys: str) -> str:
+    """The table's rows, with keys of its layout in place of the columns that they normalise."""
+    columns = listed(f"{keys[column]} AS {column}" if column in keys else column for column in table.columns)
+    return f"SELECT {columns} FROM {table.name}"
+
+
+VIEWS = {
+    "hospital_overview": _shown(HOSPITALS, state="state_key"),
+    "state_summary": f"SELECT state, {listed(STATE_FIGURES)} FROM hospital_overview WHERE state IS NOT NULL GROUP BY 1",
+    "metrics_quality": (
+        f"SELECT * FROM ({_shown(VISIT_METRICS, measure_id='measure_key')}) JOIN hospital_overview USING (facility_id)"
+    ),
+    "etl_operations": f"SELECT *, {listed(RUN_FIGURES)} FROM {ETL_LOG.name}",
+}
 
 # The column of each view whose sum shows that a report reads what was published.
 CONTROL_COLUMNS = {
@@ -18,28 +49,39 @@ CONTROL_COLUMNS = {
 }
 
 
-def publish_views(hospitals: DataFrame, metrics: DataFrame, runs: DataFrame) -> None:
-    """Make the four views available to the session's SQL by name, replacing earlier ones."""
-    hospital_view(hospitals).createOrReplaceTempView("hospital_overview")
-    state_view(hospitals).createOrReplaceTempView("state_summary")
-    quality_view(metrics, hospitals).createOrReplaceTempView("metrics_quality")
-    run_view(runs).createOrReplaceTempView("etl_operations")
+def publish_views(tx: Transaction) -> None:
+    """Store the four views over the warehouse's three stored tables, replacing earlier ones."""
+    tx.views.update(VIEWS)
 
 
-def total_views(spark: SparkSession) -> DataFrame:
-    """The row count and control total of each published view."""
+def total_views(warehouse: Warehouse) -> DataFrame:
+    """The row count and control total of each published view, as the tables are now."""
     totals = (
-        spark.table(view).selectExpr(
-            f"{literal(view)} AS view_name",
-            "count(*) AS row_count",
-            f"CAST(coalesce(sum({column}), 0) AS DECIMAL(28,2)) AS control_total",
-        )
+        f"""SELECT {literal(view)} AS view_name, count(*) AS row_count,
+                   CAST(coalesce(sum({column}), 0) AS DECIMAL(28,2)) AS control_total FROM {view}"""
         for view, column in CONTROL_COLUMNS.items()
     )
-    return reduce(DataFrame.union, totals)
+    return warehouse.sql(" UNION ALL ".join(totals))
 
 
-def bi_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def _with_views(warehouse: Warehouse) -> Warehouse:
+    with warehouse.transaction() as tx:
+        publish_views(tx)
+    return warehouse
+
+
+def bi_views_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the four report views and return a row count and a control total for each."""
-    publish_views(*read_tables(spark, data_dir, *STORED_TABLES))
-    return total_views(spark)
+    return total_views(_with_views(Warehouse.over(spark, data_dir, STORED_TABLES, output)))
+
+
+def bi_views_after_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The report views' control totals as another session sees them before and after a load."""
+    warehouse = _with_views(Warehouse.over(spark, data_dir, STORED_TABLES, output))
+    reader = Warehouse(spark.newSession(), warehouse.root)
+    before = total_views(reader).selectExpr("'before' AS stage", "*")
+    with warehouse.transaction() as tx:
+        apply_run_events(tx, read_table(spark, data_dir, RUN_EVENTS))
+        load_hospitals(tx, read_table(spark, data_dir, RAW_HOSPITALS))
+        load_metrics(tx, read_table(spark, data_dir, RAW_METRICS), tx.read(HOSPITALS))
+    return before.union(total_views(reader).selectExpr("'after' AS stage", "*"))

@@ -14,11 +14,16 @@ from wardlake.functions.aggregates import approx_quantiles, distinct_sketch, per
 from wardlake.functions.sql import exprs, literal, one_of
 from wardlake.functions.times import timestamp
 from wardlake.operators.quantiles import interpolated, value_ranks
+from wardlake.operators.ranking import top_rows_per_key
 from wardlake.plans import REPORT_TIME
-from wardlake.plans.views import hospital_view, metric_view, quality_view
+from wardlake.plans.service.metrics import BEST_FIRST
+from wardlake.plans.views import hospital_view, metric_view, quality_view, sliced_views
 from wardlake.schemas import COMPARISON_LABELS, HOSPITALS, VISIT_METRICS
 from wardlake.sources.tables import read_table, read_tables
 
+# The measures that the page opens with.
+RETURN_MEASURES = ("RETURN_30_CARDIAC", "RETURN_30_LUNG", "RETURN_30_RENAL")
+
 
 def _labelled(label: str) -> str:
     return f"count_if(compared_to_national = {literal(label)}) AS {label.lower().replace(' ', '_')}_count"
@@ -50,12 +55,8 @@ def measure_quality(
     metrics: DataFrame, hospitals: DataFrame, state: str | None = None, measure_ids: Sequence[str] = ()
 ) -> DataFrame:
     """The nine quality measures in one row, for one state or all, and for some measures or all."""
-    chosen_metrics, chosen_hospitals = metric_view(metrics), hospital_view(hospitals)
-    if measure_ids:
-        chosen_metrics = chosen_metrics.where(F.col("measure_id").isin([name.upper() for name in measure_ids]))
-    if state is not None:
-        chosen_hospitals = chosen_hospitals.where(F.col("state") == state.rstrip(" ").upper())
-    return _parts(chosen_metrics).join(chosen_hospitals, "facility_id", "left_semi").selectExpr(*_MEASURES)
+    metrics, hospitals = sliced_views(metrics, hospitals, state, measure_ids)
+    return _parts(metrics).join(hospitals, "facility_id", "left_semi").selectExpr(*_MEASURES)
 
 
 def cube_quality(metrics: DataFrame, hospitals: DataFrame) -> DataFrame:
@@ -66,17 +67,51 @@ def cube_quality(metrics: DataFrame, hospitals: DataFrame) -> DataFrame:
     return cube.where("total_records > 0 OR grain = 'nation'").selectExpr("grain", "* EXCEPT (grain)")
 
 
-def compare_states(metrics: DataFrame, hospitals: DataFrame) -> DataFrame:
-    """Per state, the results under each national comparison, and those without one."""
+def compare_states(
+    metrics: DataFrame, hospitals: DataFrame, state: str | None = None, measure_ids: Sequence[str] = ()
+) -> DataFrame:
+    """Per state, the results under each national comparison, and those without one, under the two slicers."""
+    metrics, hospitals = sliced_views(metrics, hospitals, state, measure_ids)
     unlabelled = f"count_if({one_of('compared_to_national', COMPARISON_LABELS)} IS NOT TRUE) AS unlabelled_count"
     counts = metrics.groupBy("facility_id").agg(*exprs(*map(_labelled, COMPARISON_LABELS), unlabelled))
     sums = exprs(*(f"sum({column}) AS {column}" for column in counts.columns[1:]))
-    return counts.join(hospital_view(hospitals), "facility_id").groupBy("state").agg(*sums)
+    return counts.join(hospitals, "facility_id").groupBy("state").agg(*sums)
+
+
+def build_quality_pages(
+    metrics: DataFrame, hospitals: DataFrame, state: str | None = None, measure_ids: Sequence[str] = ()
+) -> DataFrame:
+    """The cards, comparison, trend and top ten under the two slicers, on a national page and on one per state.
+
+    The first three visuals share one pass over the metrics, summed up per facility, measure and period.
+    """
+    metrics, hospitals = sliced_views(metrics, hospitals, state, measure_ids)
+    on_pages = "explode(IF(state IS NULL, array(state), array(state, NULL))) AS page_state"
+    parts = _parts(metrics, "period_end").join(hospitals.select("facility_id", "state"), "facility_id")
+    visuals = """stack(3, 'cards', string(NULL), int(NULL), 'comparison', state, int(NULL),
+                       'trend', string(period_end), unix_date(period_end)) AS (visual, label, place)"""
+    summed = _with_blank_row(parts.drop("facility_id")).selectExpr("*", on_pages).selectExpr("*", visuals)
+
+    scored = metrics.where("score IS NOT NULL").join(hospitals, "facility_id").selectExpr("*", on_pages)
+    best = top_rows_per_key(scored, ["page_state"], BEST_FIRST, 10)
+    best = best.selectExpr("*", "'top_ten' AS visual", "facility_name AS label", "row_no AS place")
+
+    entry = ["page_state", "visual", "place", "label"]
+    shown = summed.where("visual <> 'trend' OR label IS NOT NULL").unionByName(_parts(best, *entry), True)
+    entries = shown.groupBy(*entry, "facility_id").agg(*exprs(*_MEASURES))
+    return entries.where("total_records > 0 OR visual = 'cards'").selectExpr(
+        "page_state",
+        "visual",
+        "row_number() OVER (PARTITION BY page_state, visual ORDER BY place, label) AS entry_no",
+        "* EXCEPT (page_state, visual, place, min_score, max_score)",
+    )
 
 
 def average_recent_scores(metrics: DataFrame, hospitals: DataFrame, as_of: datetime, days: int = 365) -> DataFrame:
     """The mean score per state and measure, over results collected from `days` before `as_of` on."""
-    recent = metrics.where(f"score IS NOT NULL AND collected_at >= {timestamp(as_of - timedelta(days))}")
+    since, day = timestamp(as_of - timedelta(days)), VISIT_METRICS.key("collected_on", metrics.columns)
+    # Spark skips no Parquet data for a filter on a zoneless time, but it does for one on a stored date.
+    recent = metrics.where(f"score IS NOT NULL AND collected_at >= {since} AND {day} >= CAST({since} AS DATE)")
     return (
         _parts(metric_view(recent))
         .join(hospital_view(hospitals), "facility_id")
@@ -129,8 +164,8 @@ def estimate_coverage(metrics: DataFrame) -> DataFrame:
     return grains.where("scored_count > 0 OR grain = 'all'").selectExpr("grain", "* EXCEPT (grain)")
 
 
-def _parts(metrics: DataFrame) -> DataFrame:
-    return metrics.groupBy("facility_id", "measure_id").agg(*exprs(*_PARTS))
+def _parts(metrics: DataFrame, *keys: str) -> DataFrame:
+    return metrics.groupBy("facility_id", "measure_id", *keys).agg(*exprs(*_PARTS))
 
 
 def _with_blank_row(sums: DataFrame) -> DataFrame:
@@ -138,11 +173,15 @@ def _with_blank_row(sums: DataFrame) -> DataFrame:
     return sums.unionByName(sums.sparkSession.range(1, numPartitions=1).drop("id"), allowMissingColumns=True)
 
 
+def quality_report_pages(
+    spark: SparkSession, data_dir: str, state: str | None = None, measure_ids: Sequence[str] = RETURN_MEASURES
+) -> DataFrame:
+    """Every entry of the quality page's four visuals, nationally and for each state."""
+    return build_quality_pages(*read_tables(spark, data_dir, VISIT_METRICS, HOSPITALS), state, measure_ids)
+
+
 def quality_measures(
-    spark: SparkSession,
-    data_dir: str,
-    state: str | None = "CA",
-    measure_ids: Sequence[str] = ("RETURN_30_CARDIAC", "RETURN_30_LUNG", "RETURN_30_RENAL"),
+    spark: SparkSession, data_dir: str, state: str | None = "CA", measure_ids: Sequence[str] = RETURN_MEASURES
 ) -> DataFrame:
     """The figures of the quality page under a state slicer and a measure slicer."""
     return measure_quality(*read_tables(spark, data_dir, VISIT_METRICS, HOSPITALS), state, measure_ids)
@@ -153,9 +192,11 @@ def quality_measure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube_quality(*read_tables(spark, data_dir, VISIT_METRICS, HOSPITALS))
 
 
-def comparison_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def comparison_by_state(
+    spark: SparkSession, data_dir: str, state: str | None = None, measure_ids: Sequence[str] = ()
+) -> DataFrame:
     """Per state, how many results are better than, the same as and worse than the nation."""
-    return compare_states(*read_tables(spark, data_dir, VISIT_METRICS, HOSPITALS))
+    return compare_states(*read_tables(spark, data_dir, VISIT_METRICS, HOSPITALS), state, measure_ids)
 
 
 def state_measure_scores(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:

@@ -1,22 +1,35 @@
 """Scores over the reporting periods, for the nation and for each hospital."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.functions.aggregates import mean
+from wardlake.functions.aggregates import mean, ratio
 from wardlake.functions.sql import exprs
-from wardlake.plans.views import metric_view
+from wardlake.plans.views import metric_view, sliced_views
 from wardlake.schemas import HOSPITALS, VISIT_METRICS
 from wardlake.sources.tables import read_table, read_tables
 
 QUARTER_DAYS = 91
 
 
-def trace_national_scores(metrics: DataFrame, hospitals: DataFrame) -> DataFrame:
-    """The mean score of each measure and period over all known hospitals, every result weighing the same."""
-    dated = metric_view(metrics.where("period_end IS NOT NULL")).join(hospitals, "facility_id", "left_semi")
-    return dated.groupBy("measure_id", "period_end").agg(
-        *exprs("count(*) AS record_count", "count(score) AS scored_count", f"{mean('score')} AS avg_score")
+def trace_national_scores(
+    metrics: DataFrame, hospitals: DataFrame, state: str | None = None, measure_ids: Sequence[str] = ()
+) -> DataFrame:
+    """The mean score of each measure and period over the known hospitals, under the report's two slicers.
+
+    Every result weighs the same. They are summed up per facility first, so a hot one reaches the join as a few rows.
+    """
+    metrics, hospitals = sliced_views(metrics.where("period_end IS NOT NULL"), hospitals, state, measure_ids)
+    sums = metrics.groupBy("facility_id", "measure_id", "period_end").agg(
+        *exprs("count(*) AS records", "count(score) AS scored", "sum(score) AS total")
+    )
+    figures = exprs(
+        "sum(records) AS record_count",
+        "sum(scored) AS scored_count",
+        f"{ratio('sum(total)', 'sum(scored)')} AS avg_score",
     )
+    return sums.join(hospitals, "facility_id", "left_semi").groupBy("measure_id", "period_end").agg(*figures)
 
 
 def trace_hospital_scores(metrics: DataFrame) -> DataFrame:
@@ -63,9 +76,11 @@ def _points(metrics: DataFrame) -> DataFrame:
     )
 
 
-def score_trend_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_trend_by_period(
+    spark: SparkSession, data_dir: str, state: str | None = None, measure_ids: Sequence[str] = ()
+) -> DataFrame:
     """The national mean score of each measure in each reporting period."""
-    return trace_national_scores(*read_tables(spark, data_dir, VISIT_METRICS, HOSPITALS))
+    return trace_national_scores(*read_tables(spark, data_dir, VISIT_METRICS, HOSPITALS), state, measure_ids)
 
 
 def hospital_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:

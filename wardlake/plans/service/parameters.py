@@ -3,6 +3,7 @@
 import re
 from dataclasses import dataclass
 from decimal import Decimal
+from http import HTTPStatus
 
 from wardlake.functions.identifiers import FACILITY_ID_PATTERN, MEASURE_ID_PATTERN, STATE_CODES
 from wardlake.functions.parsing import INTEGER_PATTERN
@@ -10,6 +11,21 @@ from wardlake.functions.text import WHITE_SPACE
 
 ROUTES = ("list", "detail", "history", "summary", "top", "export")
 
+# The error codes and messages that clients of the service know.
+ERROR_CODES = {
+    HTTPStatus.BAD_REQUEST: "INVALID_PARAM",
+    HTTPStatus.NOT_FOUND: "NOT_FOUND",
+    HTTPStatus.TOO_MANY_REQUESTS: "RATE_LIMITED",
+    HTTPStatus.INTERNAL_SERVER_ERROR: "INTERNAL_ERROR",
+}
+BAD_RATING = "'rating' must be an integer 1-5"
+BAD_FACILITY_ID = "facility_id must be 6-10 alphanumeric characters"
+BAD_MEASURE_ID = "measure_id must be 1-50 alphanumeric/underscore characters"
+BAD_STATE = "Invalid state code: '%s'"
+NO_HOSPITAL = "Hospital '%s' not found."
+OVER_LIMIT = "Too many requests. Try again later."
+UNEXPECTED = "An unexpected error occurred."
+
 # An integer parameter: a number, its text as a request carries it, or None if it was not given.
 Number = int | str | None
 
@@ -60,28 +76,28 @@ def stripped(value: object) -> str:
 
 def check_facility_id(value: str | None) -> str:
     """The stripped facility id."""
-    return _matching(value, FACILITY_ID_PATTERN, "a facility id is 6 to 10 capital letters or digits")
+    return _matching(value, FACILITY_ID_PATTERN, BAD_FACILITY_ID)
 
 
 def check_measure_id(value: str | None) -> str:
     """The stripped measure id in upper case."""
-    return _matching(value, MEASURE_ID_PATTERN, "a measure id is 1 to 50 letters, digits or underscores").upper()
+    return _matching(value, MEASURE_ID_PATTERN, BAD_MEASURE_ID).upper()
 
 
 def check_min_rating(value: Number) -> int:
     """The minimum rating, which may be any integer."""
-    return MIN_RATING.apply(_matching(value, INTEGER_PATTERN, "a rating is an integer"))
+    return MIN_RATING.apply(_matching(value, INTEGER_PATTERN, BAD_RATING))
 
 
 def check_state(value: str | None, codes: tuple[str, ...] = STATE_CODES) -> str | None:
     """The state code in upper case, or None if no state was given."""
     code = stripped(value).upper()
     if code and code not in codes:
-        raise InvalidParameter(f"{value!r} is not a state code")
+        raise InvalidParameter(BAD_STATE % stripped(value)[:2])
     return code or None
 
 
-def _matching(value: object, pattern: str, rule: str) -> str:
+def _matching(value: object, pattern: str, message: str) -> str:
     if not re.fullmatch(pattern, stripped(value)):
-        raise InvalidParameter(f"{rule}, not {value!r}")
+        raise InvalidParameter(message)
     return stripped(value)

@@ -1,19 +1,26 @@
 """The service's answer to one request: its status and its JSON body. Serving them is left to the caller."""
 
 import json
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
+from decimal import Decimal
 from http import HTTPStatus
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wardlake.functions.json_values import json_ready
+from wardlake.operators.staging import staging_scope
 from wardlake.plans.service.hospitals import filter_hospitals, find_hospital, list_hospitals
 from wardlake.plans.service.metrics import exported_hospitals, page_of_export, rank_by_measure, recent_metrics
 from wardlake.plans.service.parameters import (
+    ERROR_CODES,
     LIMITS,
+    NO_HOSPITAL,
     OFFSETS,
+    OVER_LIMIT,
+    UNEXPECTED,
     InvalidParameter,
     UnknownHospital,
     check_state,
@@ -22,6 +29,8 @@ from wardlake.plans.service.parameters import (
 from wardlake.plans.views import state_view
 from wardlake.schemas import column_titles
 
+log = logging.getLogger(__name__)
+
 Parameters = Mapping[str, str]
 
 
@@ -33,7 +42,7 @@ class Response:
     body: dict
 
     def __str__(self) -> str:
-        return json.dumps(self.body, ensure_ascii=False)
+        return json.dumps(self.body)
 
 
 @dataclass(frozen=True)
@@ -43,8 +52,12 @@ class QueryService:
     hospitals: DataFrame
     metrics: DataFrame
 
-    def respond(self, route: str, parameters: Parameters) -> Response:
-        """Answer with status 200, with 400 for an invalid parameter, or with 404 if nothing is there."""
+    def respond(self, route: str, parameters: Parameters, over_limit: bool = False) -> Response:
+        """Answer with status 200, with 400 for an invalid parameter, or with 404 if nothing is there.
+
+        A request that the caller's rate limiter found `over_limit` gets 429. If a query fails, the status is 500,
+        and the cause goes to the log instead of the client.
+        """
         handlers = {
             "list": self._list,
             "detail": self._detail,
@@ -55,43 +68,51 @@ class QueryService:
         }
         if route not in handlers:
             return _failure(HTTPStatus.NOT_FOUND, f"there is no route {route!r}")
+        if over_limit:
+            return _failure(HTTPStatus.TOO_MANY_REQUESTS, OVER_LIMIT)
         try:
-            return Response(HTTPStatus.OK, handlers[route](parameters))
+            with staging_scope(self.hospitals.sparkSession):
+                return Response(HTTPStatus.OK, handlers[route](parameters))
         except InvalidParameter as error:
             return _failure(HTTPStatus.BAD_REQUEST, str(error))
         except UnknownHospital as error:
-            return _failure(HTTPStatus.NOT_FOUND, f"there is no hospital {error}")
+            return _failure(HTTPStatus.NOT_FOUND, NO_HOSPITAL % error)
+        except Exception:
+            log.exception("a %s request failed", route)
+            return _failure(HTTPStatus.INTERNAL_SERVER_ERROR, UNEXPECTED)
 
     def _list(self, sent: Parameters) -> dict:
         matches = filter_hospitals(self.hospitals, *map(sent.get, ("state", "emergency", "rating")))
         paging = _paging("list", sent)
-        return {"total": matches.count(), **paging, "data": _titled(list_hospitals(matches, **paging))}
+        page = list_hospitals(matches, **paging).collect()
+        return {"total": page[0].total if page else matches.count(), **paging, "data": _titled(page)}
 
     def _detail(self, sent: Parameters) -> dict:
-        found = _titled(find_hospital(self.hospitals, sent.get("facility_id")))
+        found = find_hospital(self.hospitals, sent.get("facility_id")).collect()
         if not found:
-            raise UnknownHospital(sent["facility_id"])
-        return found[0]
+            raise UnknownHospital(stripped(sent["facility_id"]))
+        return _titled(found)[0]
 
     def _history(self, sent: Parameters) -> dict:
         arguments = map(sent.get, ("facility_id", "measure_id", "limit"))
-        history = _titled(recent_metrics(self.metrics, self.hospitals, *arguments))
+        history = _titled(recent_metrics(self.metrics, self.hospitals, *arguments).collect())
         return {"facility_id": stripped(sent["facility_id"]), "count": len(history), "metrics": history}
 
     def _summary(self, sent: Parameters) -> dict:
-        states = json_ready(state_view(self.hospitals)).orderBy(F.desc("total_hospitals"), "state").collect()
-        return {"count": len(states), "data": [state.asDict() for state in states]}
+        states = state_view(self.hospitals).orderBy(F.desc("total_hospitals"), "state").collect()
+        return {"count": len(states), "data": [_sendable(state) for state in states]}
 
     def _top(self, sent: Parameters) -> dict:
         measure_id, state, limit = map(sent.get, ("measure_id", "state", "limit"))
-        best = _titled(rank_by_measure(self.metrics, self.hospitals, measure_id, state, limit))
+        best = _titled(rank_by_measure(self.metrics, self.hospitals, measure_id, state, limit).collect())
         filters = {"measure_id": stripped(measure_id), "state_filter": check_state(state)}
         return {**filters, "count": len(best), "data": best}
 
     def _export(self, sent: Parameters) -> dict:
         export, paging = (self.metrics, self.hospitals, sent.get("state")), _paging("export", sent)
-        total = exported_hospitals(*export).selectExpr("coalesce(sum(size), 0)").first()[0]
-        return {"total": total, **paging, "data": _titled(page_of_export(*export, **paging))}
+        page = page_of_export(*export, **paging).collect()
+        total = page[0].total if page else exported_hospitals(*export).selectExpr("coalesce(sum(size), 0)").first()[0]
+        return {"total": total, **paging, "data": _titled(page)}
 
 
 def _paging(route: str, sent: Parameters) -> dict[str, int]:
@@ -99,13 +120,17 @@ def _paging(route: str, sent: Parameters) -> dict[str, int]:
     return {"limit": limit, "offset": offset}
 
 
-def _titled(page: DataFrame) -> list[dict]:
+def _titled(page: Sequence[Row]) -> list[dict]:
     """A page's rows under their column titles. Their order says what `row_no` did."""
-    values = json_ready(page.drop("total"))
-    titles = column_titles(column for column in values.columns if column != "row_no")
-    return [{title: row[column] for column, title in titles.items()} for row in values.collect()]
+    records = [_sendable(row) for row in page]
+    titles = column_titles(column for record in records[:1] for column in record if column not in ("row_no", "total"))
+    return [{title: record[column] for column, title in titles.items()} for record in records]
+
+
+def _sendable(row: Row) -> dict:
+    """Decimals, dates and times are sent as text, which loses no digit."""
+    return {name: str(value) if isinstance(value, Decimal | date) else value for name, value in row.asDict().items()}
 
 
 def _failure(status: HTTPStatus, message: str) -> Response:
-    code = "INVALID_PARAM" if status == HTTPStatus.BAD_REQUEST else "NOT_FOUND"
-    return Response(status, {"error": code, "message": message, "status": status})
+    return Response(status, {"error": ERROR_CODES[status], "message": message, "status": status})

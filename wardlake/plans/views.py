@@ -1,20 +1,32 @@
 """The stored tables as queries and reports see them.
 
-Stored codes come in any case and may be padded. These views settle their spelling in one place. They are
-plain projections and one join, so filters and column pruning pass through them to the files.
+Stored codes come in any case and may be padded. These views settle their spelling in one place. Where a table
+comes with the keys that a warehouse stores, the views show those, so a filter on a state or a measure reaches
+the files. On other tables they compute the same values, and such a filter has to read the whole column.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.aggregates import rounded_rating
-from wardlake.functions.sql import exprs
+from wardlake.functions.sql import exprs, literal, one_of
 from wardlake.functions.text import canonical
 from wardlake.functions.times import seconds_between
+from wardlake.schemas import HOSPITALS, VISIT_METRICS, Table
 
 # Aggregates over hospitals that several reports share.
 WITH_EMERGENCY = "count_if(emergency_services = 'Y')"
 TOP_RATED = "count_if(overall_rating = 5)"
+STATE_FIGURES = (
+    "count(*) AS total_hospitals",
+    f"{WITH_EMERGENCY} AS with_emergency",
+    f"{rounded_rating()} AS avg_rating",
+    f"{TOP_RATED} AS top_rated_count",
+)
+
+RUN_FIGURES = ("CAST(run_start AS DATE) AS run_date", f"{seconds_between('run_start', 'run_end')} AS duration_sec")
 
 # Lists are sorted by name without regard to case.
 SORT_NAME = "lower(facility_name) AS sort_name"
@@ -22,12 +34,24 @@ SORT_NAME = "lower(facility_name) AS sort_name"
 
 def hospital_view(hospitals: DataFrame) -> DataFrame:
     """Hospitals with their state in upper case and unpadded."""
-    return hospitals.withColumn("state", F.expr(canonical("state")))
+    return _showing_key(hospitals, HOSPITALS, "state", "state_key")
 
 
 def metric_view(metrics: DataFrame) -> DataFrame:
     """Metrics with their measure id in upper case."""
-    return metrics.withColumn("measure_id", F.expr("upper(measure_id)"))
+    return _showing_key(metrics, VISIT_METRICS, "measure_id", "measure_key")
+
+
+def sliced_views(
+    metrics: DataFrame, hospitals: DataFrame, state: str | None, measure_ids: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Both views under the report's slicers: one state or all, and some measures or all, given in any case."""
+    metrics, hospitals = metric_view(metrics), hospital_view(hospitals)
+    if measure_ids:
+        metrics = metrics.where(one_of("measure_id", [name.upper() for name in measure_ids]))
+    if state is not None:
+        hospitals = hospitals.where(f"state = {canonical(literal(state))}")
+    return metrics, hospitals
 
 
 def quality_view(metrics: DataFrame, hospitals: DataFrame) -> DataFrame:
@@ -41,16 +65,14 @@ def quality_view(metrics: DataFrame, hospitals: DataFrame) -> DataFrame:
 
 def state_view(hospitals: DataFrame) -> DataFrame:
     """Per state: its hospitals, those with emergency services, their mean rating and the five-star ones."""
-    figures = exprs(
-        "count(*) AS total_hospitals",
-        f"{WITH_EMERGENCY} AS with_emergency",
-        f"{rounded_rating()} AS avg_rating",
-        f"{TOP_RATED} AS top_rated_count",
-    )
-    return hospital_view(hospitals.where("state IS NOT NULL")).groupBy("state").agg(*figures)
+    return hospital_view(hospitals).where("state IS NOT NULL").groupBy("state").agg(*exprs(*STATE_FIGURES))
 
 
 def run_view(runs: DataFrame) -> DataFrame:
     """Load runs with their start date and their duration in seconds, which is null while they run."""
-    duration = seconds_between("run_start", "run_end")
-    return runs.selectExpr("*", "CAST(run_start AS DATE) AS run_date", f"{duration} AS duration_sec")
+    return runs.selectExpr("*", *RUN_FIGURES)
+
+
+def _showing_key(rows: DataFrame, table: Table, column: str, key: str) -> DataFrame:
+    shown = rows.withColumn(column, F.expr(table.key(key, rows.columns)))
+    return shown.drop(*table.layout.keys) if key in rows.columns else shown

@@ -1,18 +1,38 @@
-"""Declared layouts of the stored tables, the landed source data and the operational logs.
+"""The columns and layouts of the stored tables, the landed source data and the operational logs.
 
 Every read names its schema, so no job depends on inference. Timestamps are UTC without a zone.
 """
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+
+from wardlake.functions.text import canonical
+from wardlake.functions.times import HOUR, floor_time, whole_seconds
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a warehouse arranges a table's files, which does the work of indexes.
+
+    `partition` is the expression that picks a row's folder; a merge rewrites only the folders of its keys. `keys` are
+    expressions that are stored beside the columns, because a filter on a function of a column skips nothing. `order`
+    sorts each write across and within its files, so that Parquet's statistics can skip most of them. `lookups` are
+    columns outside that order that get a Bloom filter instead.
+    """
+
+    partition: str | None = None
+    keys: dict[str, str] = field(default_factory=dict)
+    order: list[str] = field(default_factory=list)
+    lookups: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and its columns, each with its Spark SQL type."""
+    """A table's name, its columns with their Spark SQL types, and its layout in a warehouse."""
 
     name: str
     types: Mapping[str, str]
+    layout: Layout = field(default_factory=Layout)
 
     @property
     def columns(self) -> list[str]:
@@ -24,7 +44,11 @@ class Table:
 
     def extended(self, **types: str) -> "Table":
         """The same table seen with further columns. Files that lack them read as null."""
-        return Table(self.name, {**self.types, **types})
+        return replace(self, types={**self.types, **types})
+
+    def key(self, name: str, columns: Iterable[str]) -> str:
+        """A key of the layout: the stored column if it is among `columns`, or else the expression for it."""
+        return name if name in columns else self.layout.keys[name]
 
 
 def column_titles(columns: Iterable[str]) -> dict[str, str]:
@@ -58,6 +82,12 @@ HOSPITALS = Table(
         "longitude": "decimal(9,6)",
         "updated_at": "timestamp_ntz",
     },
+    Layout(
+        partition="left(facility_id, 1)",
+        keys={"state_key": canonical("state"), "name_key": "lower(facility_name)"},
+        order=["state_key", "name_key", "facility_id"],
+        lookups=["facility_id"],
+    ),
 )
 
 VISIT_METRICS = Table(
@@ -75,8 +105,17 @@ VISIT_METRICS = Table(
         "period_start": "date",
         "period_end": "date",
     },
+    Layout(
+        partition="trunc(period_end, 'QUARTER')",
+        keys={"measure_key": "upper(measure_id)", "collected_on": "CAST(collected_at AS DATE)"},
+        # The id at the end lets a hot facility span many files.
+        order=["measure_key", "facility_id", "metric_id"],
+    ),
 )
 
+# Recent runs, the only ones that still change, share a folder. The modulus bounds the folders however sparse ids are.
+BY_RUN = Layout(partition="pmod(log_id DIV 1000000, 256)", order=["log_id"])
+
 ETL_LOG = Table(
     "etl_log",
     {
@@ -88,6 +127,7 @@ ETL_LOG = Table(
         "status": "string",
         "error_message": "string",
     },
+    BY_RUN,
 )
 
 STORED_TABLES = (HOSPITALS, VISIT_METRICS, ETL_LOG)
@@ -205,6 +245,11 @@ DB_TELEMETRY = Table(
         "received_at": "timestamp_ntz",
         "reading": "double",
     },
+    Layout(
+        partition=floor_time("sampled_at", HOUR),
+        keys={"sampled_second": whole_seconds("sampled_at")},
+        order=["sampled_second", "sample_id"],
+    ),
 )
 
 INPUT_TABLES = (

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardlake.operators.ranking import Order, number_banded_rows
-from wardlake.operators.staging import stage
 
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
 _WRITING = {
@@ -52,8 +51,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     """
     records = spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
     # A file that may hold quoted line breaks is never split, so its records get consecutive positions.
+    # One scan counts each file's records without converting a field, and its offsets are joined to the other.
     placed = records.selectExpr("*", "_metadata.file_name AS _band", "monotonically_increasing_id() AS _position")
-    return number_banded_rows(stage(placed)).selectExpr("row_no", *records.columns)
+    return number_banded_rows(placed).selectExpr("row_no", *records.columns)
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.sql import exprs, listed
 from wardlake.operators.chains import follow_chains
-from wardlake.operators.costly import spread
 from wardlake.operators.latest import earliest_per_key
 from wardlake.operators.staging import stage
 from wardlake.schemas import SOURCE_FIELDS, SOURCE_PAGES
@@ -31,6 +30,12 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "malformed",
 }
 
+# From the end of the last match: whole strings, integers and punctuation, then a number with a fraction or exponent.
+_UP_TO_A_DECIMAL = (
+    r"""r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)"""
+    r"""(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*[,}\]])'"""
+)
+
 
 @dataclass(frozen=True)
 class Downloads:
@@ -82,7 +87,7 @@ def read_downloads(source_pages: DataFrame, fields: Sequence[str] = SOURCE_FIELD
     The bodies are parsed in one pass without a shuffle. Choosing and following pages then moves only a
     few numbers per response.
     """
-    responses = stage(_parse(spread(source_pages, "response_id"), fields))
+    responses = stage(_parse(source_pages, fields))
     candidates = responses.where("good AND page_offset >= 0").selectExpr(
         *DOWNLOAD_KEY,
         "page_offset AS position",
@@ -104,17 +109,23 @@ def audit_downloads(source_pages: DataFrame) -> DataFrame:
 
 def _parse(source_pages: DataFrame, fields: Sequence[str]) -> DataFrame:
     # Parquet cannot hold a struct without fields, so one is always kept.
-    record = listed(f"{field}: string" for field in fields or SOURCE_FIELDS[:1])
-    page = f"results: array<struct<{record}>>, count: bigint"
+    fields = fields or SOURCE_FIELDS[:1]
+    page = f"results: array<struct<{listed(f'{field}: string' for field in fields)}>>, count: bigint"
+
+    # from_json would pass a bare decimal through a double. It goes through as a marked string instead.
+    mark = f"<{uuid.uuid4().hex}>"
+    flagged = source_pages.selectExpr("*", r"body RLIKE r'[:,\[]\s*+-?[0-9]++[.eE]' AS has_decimals")
+    body = f"""IF(has_decimals, regexp_replace(body, {_UP_TO_A_DECIMAL}, '$1"{mark}$2{mark}"'), body)"""
+    unmarked = listed(f"""regexp_replace(sent.{name}, '"?{mark}(.*?){mark}"?', '$1') AS {name}""" for name in fields)
 
     # from_json stops after the first value and would accept anything that follows it. Inside a wrapper, a
     # body that is not exactly one value breaks the wrapper or changes the number of values in it. The
     # wrapper's last field gets a random name, so that no body can close the wrapper itself.
     closed = f"closed_{uuid.uuid4().hex}"
-    wrapped = F.expr(f"""concat('{{"values":[', body, ',null],"{closed}":true}}')""")
+    wrapped = F.expr(f"""concat('{{"values":[', {body}, ',null],"{closed}":true}}')""")
     schema = f"values array<struct<{page}>>, {closed} boolean, malformed string"
     answered = F.when(F.expr(f"attempt <= {MAX_TRIES} AND http_status = 200"), wrapped)
-    parsed = source_pages.withColumn("parsed", F.from_json(answered, schema, _STRICT_JSON))
+    parsed = flagged.withColumn("parsed", F.from_json(answered, schema, _STRICT_JSON))
     well_formed = f"parsed.malformed IS NULL AND parsed.{closed} AND size(parsed.values) = 2"
     return parsed.selectExpr("*", f"CASE WHEN {well_formed} THEN parsed.values[0] END AS page").selectExpr(
         "monotonically_increasing_id() AS row_id",
@@ -126,7 +137,7 @@ def _parse(source_pages: DataFrame, fields: Sequence[str]) -> DataFrame:
         "page IS NOT NULL AND NOT coalesce(exists(page.results, record -> record IS NULL), false) AS good",
         "coalesce(array_size(page.results), 0) AS length",
         "coalesce(page.count, 0) AS declared_count",
-        "page.results",
+        f"IF(has_decimals, transform(page.results, sent -> struct({unmarked})), page.results) AS results",
     )
 
 

@@ -1,11 +1,12 @@
 """Reading the tables of a data folder, as a batch or as a stream.
 
-A data folder holds each table as ``<name>.parquet``, which may be one file or a folder of files.
+A data folder holds each table as ``<name>.parquet``, which may be one file, a folder of files, or a folder
+partitioned by some of its columns.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.schemas import Table
+from wardlake.schemas import SOURCE_PAGES, Table
 from wardlake.sources.files import FileSystem
 
 
@@ -16,7 +17,12 @@ def table_path(data_dir: str, table: Table) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """One table of a data folder, read against its declared schema."""
-    return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
+    return read_parquet(spark, table_path(data_dir, table), table)
+
+
+def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """The Parquet table under a path, read against a declared schema."""
+    return _in_declared_order(spark.read.schema(table.ddl).parquet(path), table)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
@@ -27,9 +33,10 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
 def stream_files(spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land under `path` as a stream, oldest first.
 
-    Without `files_per_batch`, a batch takes everything that has landed since the one before.
+    Without `files_per_batch`, a batch takes everything that has landed since the one before. A partitioned
+    folder must have its first partition when the stream starts.
     """
-    reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(table.ddl)
     # Spark would otherwise skip a file that is moved in over a week after it was written.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
@@ -38,9 +45,19 @@ def stream_files(spark: SparkSession, path: str, table: Table, files_per_batch:
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         parent, separator, name = path.rpartition("/")
         path = f"{parent}{separator}{{{name}}}"
-    return reader.parquet(path)
+    return _in_declared_order(reader.parquet(path), table)
+
+
+def stream_pulls(spark: SparkSession, landing: str) -> DataFrame:
+    """The saved pages in a landing folder, which holds a file or a folder per pull. Hidden drafts are skipped."""
+    return stream_files(spark, f"{landing}/[^_.]*", SOURCE_PAGES)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """One table of a data folder as a stream."""
     return stream_files(spark, table_path(data_dir, table), table)
+
+
+def _in_declared_order(rows: DataFrame, table: Table) -> DataFrame:
+    """Spark puts partition columns last."""
+    return rows if rows.columns == table.columns else rows.selectExpr(*table.columns)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlake.functions.sql import exprs
 from wardlake.functions.times import seconds_between
 from wardlake.plans.loading.run_log import fold_run_events
-from wardlake.schemas import RUN_EVENTS, Table
+from wardlake.schemas import BY_RUN, RUN_EVENTS, Table
 from wardlake.sources.tables import stream_table
 from wardlake.sources.warehouse import Transaction, Warehouse
 from wardlake.streaming.sinks import publish_batches
@@ -24,6 +24,7 @@ RUN_STATUS = Table(
         "error_message": "string",
         "duration_sec": "bigint",
     },
+    BY_RUN,
 )
 
 # The id of the end that a row shows settles a tie with an end that arrives later.

@@ -1,21 +1,24 @@
 """Rollups and alerts over monitor samples as they arrive.
 
 The two tables must reflect every sample, however late, and a watermark would drop the stragglers. So each
-job archives the samples by day, and recomputes just the windows that a batch touches. A batch reads only
-the days that it has samples for, however long the history is.
+job archives the samples by hour, and recomputes just the windows that a batch touches. A batch reads only
+the hours that it has samples for, however long the history is.
 
 `live_alerts` is the counterpart for paging someone at once: Spark's own windowed state under a watermark.
 """
 
+import logging
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlake.functions.sql import exprs, one_of
-from wardlake.functions.times import MINUTE, floor_time, from_instant, timestamp, to_instant
-from wardlake.operators.staging import output_folder
+from wardlake.functions.sql import exprs, listed, one_of
+from wardlake.functions.times import HOUR, MINUTE, floor_time, from_instant, to_instant, whole_seconds
+from wardlake.operators.joins import in_range_of
+from wardlake.operators.staging import output_folder, stage
 from wardlake.plans.monitoring.alerts import ALERT_RULES, AlertRule, find_breaches, keep_breaches
 from wardlake.plans.monitoring.charts import (
     IS_USABLE,
@@ -25,20 +28,31 @@ from wardlake.plans.monitoring.charts import (
     roll_up,
     usable_samples,
 )
-from wardlake.schemas import DB_TELEMETRY, Table
+from wardlake.schemas import DB_TELEMETRY, Layout, Table
 from wardlake.sources.tables import stream_table
 from wardlake.sources.warehouse import Transaction, Warehouse
 from wardlake.streaming.sinks import publish_batches
 
+log = logging.getLogger(__name__)
+
+# A sample that claims to be taken more than this long after it was received comes from a wrong clock.
+CLOCK_LEAD_MINUTES = 5
+
 _WINDOW = {"resource": "string", "metric": "string", "window_start": "timestamp_ntz"}
+_BY_HOUR = Layout(partition=floor_time("window_start", HOUR), order=list(_WINDOW))
 
 ROLLUP = Table(
     "db_rollup",
     _WINDOW
     | {"samples": "bigint", "late_samples": "bigint"}
     | dict.fromkeys(["avg_reading", "max_reading", "sum_reading"], "double"),
+    _BY_HOUR,
 )
-ALERTS = Table("db_alerts", _WINDOW | {"alert_value": "double", "samples": "bigint", "severity": "int"})
+ALERTS = Table("db_alerts", _WINDOW | {"alert_value": "double", "samples": "bigint", "severity": "int"}, _BY_HOUR)
+
+# The usable samples that each of the two jobs has taken in.
+ROLLUP_SAMPLES = replace(DB_TELEMETRY, name="db_rollup_samples")
+ALERT_SAMPLES = replace(DB_TELEMETRY, name="db_alert_samples")
 
 
 def start_rollup(
@@ -51,7 +65,7 @@ def start_rollup(
     """Keep `ROLLUP` current: each series in consecutive windows, with late samples counted but not used."""
 
     def update(tx: Transaction, batch: DataFrame) -> None:
-        nearby = _archive(batch, f"{warehouse.root}/{ROLLUP.name}_samples", minutes)
+        nearby = _archive(tx, ROLLUP_SAMPLES, batch, minutes)
         touched = batch.selectExpr(*SERIES, f"{floor_time('sampled_at', minutes * MINUTE)} AS window_start")
         _replace_windows(tx, ROLLUP, touched, roll_up(nearby, minutes, lateness_minutes))
 
@@ -68,7 +82,7 @@ def start_alerts(
     """Keep `ALERTS` current: one row per breaching window. A late sample can raise, change or clear one."""
 
     def update(tx: Transaction, batch: DataFrame) -> None:
-        nearby = _archive(batch, f"{warehouse.root}/{ALERTS.name}_samples", minutes)
+        nearby = _archive(tx, ALERT_SAMPLES, batch, minutes)
         starts = f"window(sampled_at, '{minutes:d} minutes', '1 minute').start AS window_start"
         _replace_windows(tx, ALERTS, batch.selectExpr(*SERIES, starts), find_breaches(nearby, rules, minutes))
 
@@ -81,15 +95,22 @@ def live_alerts(
     rules: Mapping[str, AlertRule] = ALERT_RULES,
     minutes: int = WINDOW_MINUTES,
     lateness_minutes: int = LATENESS_MINUTES,
+    clock_lead_minutes: int = CLOCK_LEAD_MINUTES,
 ) -> DataFrame:
     """A stream of breaches for any append-mode sink, each emitted once, when its window is closed.
 
     A window closes when samples more than `lateness_minutes` past its end have been seen. Its state is
     then dropped, and so is any sample that still arrives for it.
+
+    One sample from the future would therefore close the windows of all databases. Those dated more than
+    `clock_lead_minutes` after their arrival are set aside first, and counted in the observed metric ``clocks``.
     """
+    ahead = f"sampled_at > received_at + INTERVAL {clock_lead_minutes:d} MINUTES"
     # Copies are merged by an aggregation, because dropDuplicates would shuffle all of them to one task.
     windows = (
         samples.where(f"{IS_USABLE} AND {one_of('metric', rules)}")
+        .observe("clocks", F.expr(f"count_if({ahead}) AS samples_ahead"))
+        .where(f"NOT {ahead}")
         .withColumn("event_time", F.expr(to_instant("sampled_at")))
         .withWatermark("event_time", f"{lateness_minutes} minutes")
         .groupBy(*SERIES, "sample_id", F.window("event_time", "1 minute"))
@@ -100,32 +121,27 @@ def live_alerts(
     return keep_breaches(windows.selectExpr("*", f"{from_instant('window.start')} AS window_start"), rules)
 
 
-def _archive(batch: DataFrame, folder: str, minutes: int) -> DataFrame:
-    """Add a batch to the archive. Returns, once each, all samples that can share a window with one of it.
-
-    Copies are merged on reading, so archiving a batch a second time after a crash does no harm.
-    """
-    dated = batch.selectExpr("*", "CAST(sampled_at AS DATE) AS day")
-    dated.write.mode("append").partitionBy("day").parquet(folder)
-
-    margin = f"INTERVAL {minutes:d} MINUTES"
-    reach = batch.selectExpr(f"explode(array(sampled_at - {margin}, sampled_at, sampled_at + {margin})) AS edge")
-    first, last, days = reach.selectExpr("min(edge)", "max(edge)", "collect_set(CAST(edge AS DATE))").first()
-    in_reach = f"sampled_at BETWEEN {timestamp(first)} AND {timestamp(last)}" if days else "false"
-    archived = batch.sparkSession.read.schema(dated.schema).parquet(folder)
-    return usable_samples(archived.where(F.col("day").isin(days)).where(in_reach).drop("day"))
+def _archive(tx: Transaction, archive: Table, batch: DataFrame, minutes: int) -> DataFrame:
+    """Add a batch to an archive. Returns, once each, all samples that can share a window with one of it."""
+    nearby = batch
+    if tx.has(archive):
+        # A time in every hour that is within a window's length of a sample.
+        shifts = listed(f"sampled_at + INTERVAL {shift} MINUTES" for shift in (*range(-minutes, minutes, 60), minutes))
+        reach = batch.selectExpr(f"explode(array({shifts})) AS sampled_at")
+        hours = tx.part_holding(archive, reach, keys=True).rows
+        earlier = in_range_of(hours, reach, sampled_second=whole_seconds("sampled_at"))
+        nearby = batch.unionByName(earlier.selectExpr(*archive.columns))
+    tx.append(archive, batch)
+    return usable_samples(nearby)
 
 
 def _replace_windows(tx: Transaction, table: Table, touched: DataFrame, recomputed: DataFrame) -> None:
     """Publish the touched windows. Others in `recomputed` lie at the edge and may lack some of their samples."""
-    # With the day stored beside each window, looking for the touched ones skips the files of other days.
-    dated, day = table.extended(day="date"), "CAST(window_start AS DATE) AS day"
-    rows = recomputed.selectExpr("*", day)
     if tx.has(table):
-        windows = touched.selectExpr("*", day).distinct()
-        tx.replace_keys(dated, windows, rows.join(windows, windows.columns, "left_semi"))
+        windows = stage(touched.distinct())
+        tx.replace_keys(table, windows, recomputed.join(windows, windows.columns, "left_semi"))
     else:
-        tx.replace(dated, rows)
+        tx.replace(table, recomputed)
 
 
 def stream_db_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -142,12 +158,25 @@ def stream_db_alerts(spark: SparkSession, data_dir: str, output: str | None = No
     return warehouse.read(ALERTS)
 
 
-def stream_db_live_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Take in the newly arrived monitor samples. Returns the feed of breaches in windows that have closed."""
-    folder = output_folder(spark, output)
-    # Every batch commits every state partition, and Spark cannot merge them. One per core is enough.
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
-    feed = live_alerts(stream_table(session, data_dir, DB_TELEMETRY)).writeStream.trigger(availableNow=True)
-    feed.start(f"{folder}/alerts", "parquet", checkpointLocation=f"{folder}/checkpoint").awaitTermination()
+def stream_db_live_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
+    """Take in the newly arrived monitor samples. Returns the feed of breaches in windows that have closed.
+
+    The first start fixes the number of `state_partitions` for good. By default it is the session's number of
+    shuffle partitions.
+    """
+    folder, partitions = output_folder(spark, output), "spark.sql.shuffle.partitions"
+    feed = live_alerts(stream_table(spark, data_dir, DB_TELEMETRY)).writeStream.trigger(availableNow=True)
+    # A query copies the session's settings when it starts.
+    usual = spark.conf.get(partitions)
+    spark.conf.set(partitions, state_partitions or usual)
+    try:
+        query = feed.start(f"{folder}/alerts", "parquet", checkpointLocation=f"{folder}/checkpoint")
+    finally:
+        spark.conf.set(partitions, usual)
+    query.awaitTermination()
+    observed = (progress.observedMetrics.get("clocks") for progress in query.recentProgress)
+    if ahead := sum(clocks.samples_ahead for clocks in observed if clocks):
+        log.warning("set aside %d samples that are dated after their arrival", ahead)
     return spark.read.schema(ALERTS.ddl).parquet(f"{folder}/alerts")
