@@ -144,6 +144,13 @@ class Tables:
                 row.update({column: values[column] for column in RESULT}, collected_at=record["pulled_at"])
         return merged
 
+    def load_orphans_last(self, hospitals: list[dict], metrics: list[dict]) -> None:
+        """Load the metrics before the hospitals, and then once more those of the hospitals that were new."""
+        given = set(self.hospitals)
+        self.load_metrics(metrics)
+        self.load_hospitals(hospitals)
+        self.load_metrics(metrics, known=set(self.hospitals) - given)
+
 
 def good_page(response: dict) -> tuple[list[dict], int] | None:
     """The records and the declared total of a good response."""

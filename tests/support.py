@@ -95,3 +95,15 @@ def final_plan(result: DataFrame) -> str:
     """Run a query and return the plan that Spark settled on."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
+
+
+def rows_scanned(result: DataFrame, table: Table) -> int:
+    """Run a query without adaptive execution, and count the rows that it read from a warehouse's table."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(at) for at in range(leaves.size()))
+    return sum(
+        scan.metrics().apply("numOutputRows").value()
+        for scan in scans
+        if f"/{table.name}/" in scan.relation().location().rootPaths().toString()
+    )

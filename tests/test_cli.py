@@ -70,7 +70,7 @@ def test_a_job_takes_parameters_from_the_command_line(command, odd_dir):
 def test_mistakes_end_with_a_message(command, odd_dir, tmp_path):
     with pytest.raises(SystemExit, match="no parameter"):
         command("run", "state_summary", odd_dir, "colour=red")
-    with pytest.raises(SystemExit, match="6 to 10"):
+    with pytest.raises(SystemExit, match="6-10"):
         command("run", "hospital_detail", odd_dir, "facility_id=123")
     with pytest.raises(SystemExit, match="no warehouse"):
         command("ask", tmp_path / "mistyped", "summary")

@@ -1,6 +1,7 @@
 """The scalar expressions, on single values. The damaged text is made up for the tests."""
 
 import itertools
+import json
 import random
 import sys
 import unicodedata
@@ -13,6 +14,7 @@ from tests import model
 from tests.odd_tables import SKIPPED_BY_DAYLIGHT_SAVING
 from tests.support import column_of, rows_of, small_frame
 from wardlake.functions import aggregates, identifiers, parsing, text, times
+from wardlake.functions.json_text import json_value
 from wardlake.functions.json_values import json_ready
 from wardlake.functions.sql import literal
 
@@ -126,6 +128,18 @@ def test_title_case_starts_a_word_after_every_uncased_character(evaluate):
     assert evaluate(text.title_case("v"), values) == {value: value.title() for value in values}
 
 
+def test_title_case_is_stable_for_every_cased_letter(evaluate):
+    letters = [chr(point) for point in range(0x20000) if unicodedata.category(chr(point)) in ("Lu", "Ll", "Lt")]
+    once = evaluate(text.title_case("v"), [f"A{letter}B {letter}B {letter}" for letter in letters])
+    assert once["AİB İB İ"] == "Aib İb İ"
+    assert [value for value, twice in evaluate(text.title_case("v"), once.values()).items() if value != twice] == []
+
+
+def test_json_text_is_escaped_to_ascii(evaluate):
+    values = [None, "", "plain / text", *(f'{chr(point)}"\\é😀 $0' for point in range(160))]
+    assert evaluate(json_value("v"), values) == {value: json.dumps(value) for value in values}
+
+
 def test_times_do_not_depend_on_the_session_zone(evaluate):
     before_1970 = datetime(1969, 12, 31, 23, 59, 59, 500_000)
     moments = [SKIPPED_BY_DAYLIGHT_SAVING, before_1970]

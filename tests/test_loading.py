@@ -1,5 +1,6 @@
 """What loads leave behind, and what happens when they are repeated or break."""
 
+import json
 from datetime import datetime
 
 import pytest
@@ -13,7 +14,7 @@ from wardlake.plans.loading.backlog import Backlog
 from wardlake.plans.loading.hospitals import load_changed_hospitals, load_hospitals
 from wardlake.plans.loading.metrics import PURGED_ROWS, TRACED_METRICS, load_metrics, purge_duplicate_metrics
 from wardlake.plans.loading.recovery import load_with_restore_points, restore
-from wardlake.plans.loading.repairs import replay_orphans
+from wardlake.plans.loading.repairs import close_abandoned_runs, replay_orphans
 from wardlake.plans.loading.run_log import apply_run_events
 from wardlake.plans.loading.screening import QUARANTINE, LoadCounts
 from wardlake.plans.loading.setup import REFUSED_ROWS, compact_tables, warehouse_setup
@@ -59,8 +60,8 @@ def test_loading_again_repeats_only_undated_metrics(cluster_like, odd_dir, table
         assert_same_tables(warehouse, tables)
 
 
-def test_a_small_load_leaves_most_files_of_a_large_table_alone(cluster_like, odd_dir, tables, warehouse):
-    warehouse = Warehouse(cluster_like, warehouse.root, few_files=1)
+def test_a_small_load_leaves_other_partitions_alone(cluster_like, odd_dir, tables, warehouse):
+    warehouse = Warehouse(cluster_like, warehouse.root)
     with warehouse.transaction() as tx:
         compact_tables(tx)
     before = warehouse.latest()
@@ -74,8 +75,9 @@ def test_a_small_load_leaves_most_files_of_a_large_table_alone(cluster_like, odd
 
     assert tables.load_hospitals(hospitals) and tables.load_metrics(metrics)
     assert_same_tables(warehouse, tables)
-    for table in (HOSPITALS, VISIT_METRICS):
-        assert len(set(before.read(table).inputFiles()) - set(warehouse.read(table).inputFiles())) == 1
+    rewritten = {name: set(paths) - set(warehouse.latest().paths[name]) for name, paths in before.paths.items()}
+    assert [path.rpartition("=")[2] for path in rewritten["hospitals"]] == ["h"]
+    assert set() < rewritten["visit_metrics"] < set(before.paths["visit_metrics"])
 
 
 def test_repeating_a_changed_only_merge_a_purge_or_run_events_changes_nothing(spark, odd_dir, warehouse):
@@ -175,6 +177,49 @@ def test_a_replayed_orphan_leaves_quarantine_but_never_overwrites_a_newer_result
     assert column_of(warehouse.read(QUARANTINE), "record_id") == [2]
 
 
+def test_replayed_orphans_are_ordered_by_their_runs_where_pulls_share_a_time(spark, tmp_path):
+    def result(facility_id: str, end_date: str, score: str) -> dict:
+        return {"facility_id": facility_id, "measure_id": "M", "end_date": end_date, "score": score}
+
+    downloads = {
+        (1, "hospitals"): [],
+        (1, "metrics"): [result("NEW", "", "1"), result("NEVER", "", "0"), result("NEW", "2026-3-31", "2")],
+        (2, "hospitals"): [{"facility_id": "NEW", "facility_name": "New"}],
+        (2, "metrics"): [result("NEW", "", "3"), result("NEW", "2026-3-31", "4")],
+    }
+    answered = {"page_offset": 0, "attempt": 1, "fetched_at": PULLS[0], "http_status": 200}
+    pages = [
+        answered | {"response_id": n, "pull_id": pull, "dataset": dataset, "body": json.dumps({"results": records})}
+        for n, ((pull, dataset), records) in enumerate(downloads.items())
+    ]
+    warehouse = Warehouse(spark, str(tmp_path))
+    runs.load_backlog(warehouse, Backlog.of_pages(frame(spark, SOURCE_PAGES, pages)))
+    with warehouse.transaction() as tx:
+        assert replay_orphans(tx) == LoadCounts(submitted=2, quarantined=1)
+    assert sorted(column_of(warehouse.read(VISIT_METRICS), "score")) == [1, 3, 4]
+
+
+def test_replayed_orphans_are_merged_like_any_other_records(spark, odd_dir, warehouse, tables):
+    with warehouse.transaction() as tx:
+        load_metrics(tx, read_table(spark, odd_dir, RAW_METRICS), tx.read(HOSPITALS))
+        load_hospitals(tx, read_table(spark, odd_dir, RAW_HOSPITALS))
+    with warehouse.transaction() as tx:
+        assert replay_orphans(tx).submitted
+    tables.load_orphans_last(table_rows(odd_dir, RAW_HOSPITALS), table_rows(odd_dir, RAW_METRICS))
+    assert_same_tables(warehouse, tables)
+
+
+def test_a_run_is_abandoned_at_the_end_of_its_own_slot(spark, tmp_path):
+    starts = [datetime(2025, 1, 1, 13), *(datetime(2026, 7, 1, *time) for time in ((0, 5), (11, 0), (12, 0)))]
+    running = [{"log_id": n, "run_start": start, "status": "RUNNING"} for n, start in enumerate(starts)]
+    warehouse, noon = Warehouse(spark, str(tmp_path)), datetime(2026, 7, 1, 12)
+    with warehouse.transaction() as tx:
+        tx.replace(ETL_LOG, frame(spark, ETL_LOG, running))
+        close_abandoned_runs(tx, datetime(2026, 7, 1, 12, 1))
+    ends = [(run["status"], run["run_end"]) for run in rows_of(warehouse.read(ETL_LOG).orderBy("log_id"))]
+    assert ends == [("FAILED", datetime(2025, 1, 2)), ("FAILED", noon), ("FAILED", noon), ("RUNNING", None)]
+
+
 def test_setup_sets_refused_rows_aside_and_runs_only_once(spark, odd_dir, empty_dir, tmp_path):
     first = rows_of(warehouse_setup(spark, odd_dir, str(tmp_path)))
     assert_same_rows(rows_of(warehouse_setup(spark, empty_dir, str(tmp_path))), first)

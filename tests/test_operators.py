@@ -72,9 +72,8 @@ def test_shallow_and_deep_pages_add_up_to_the_whole(teams, monkeypatch):
     [(100, 2, [2, 3, 4]), (100, 50, [50, 51, 52]), (4, 2, [2, 3])],
     ids=["the shortlist is enough", "the shortlist has no match", "there is nothing beyond it"],
 )
-def test_the_top_of_a_join_is_exact_wherever_the_matches_lie(spark, monkeypatch, rows, first_match, expected):
-    monkeypatch.setattr(ranking, "is_small", lambda lookup: False)
-    best = ranking.top_joined_rows(spark.range(rows), spark.range(first_match, 1000), "id", ["id"], 3)
+def test_the_top_of_a_join_is_exact_wherever_the_matches_lie(cluster_like, rows, first_match, expected):
+    best = ranking.top_joined_rows(cluster_like.range(rows), cluster_like.range(first_match, 1000), "id", ["id"], 3)
     assert [(row["row_no"], row["id"]) for row in rows_of(best)] == list(enumerate(expected, 1))
 
 

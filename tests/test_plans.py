@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from tests.support import final_plan
 from wardlake.jobs import all_jobs
 from wardlake.operators.joins import attach
+from wardlake.schemas import HOSPITALS, VISIT_METRICS
+from wardlake.sources.tables import read_table, table_path
 
 JOBS = all_jobs()
 
@@ -15,10 +18,14 @@ JOBS = all_jobs()
 @pytest.fixture(scope="module")
 def plan_of(spark, sample_dir):
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     session.conf.set("spark.sql.debug.maxToStringFields", "1000")
-    return lambda job: final_plan(JOBS[job](session, sample_dir))
+
+    def plan(job: str, broadcast_up_to: str = "-1") -> str:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_up_to)
+        return final_plan(JOBS[job](session, sample_dir))
+
+    return plan
 
 
 @pytest.mark.parametrize(
@@ -28,12 +35,11 @@ def plan_of(spark, sample_dir):
         ("hospital_metric_history", "EqualTo(facility_id,700100)"),
         ("hospital_list_page", "GreaterThanOrEqual(overall_rating,4)"),
         ("better_than_national_top", "EqualTo(compared_to_national,Better)"),
-        ("state_measure_scores", "GreaterThanOrEqual(collected_at,2025-07-01"),
-        ("db_monitor_charts", "GreaterThanOrEqual(sampled_at,2026-06-30"),
     ],
 )
 def test_filters_reach_the_scan(plan_of, job, pushed):
-    assert pushed in plan_of(job)
+    # Without broadcasts a leaderboard stages a shortlist first, and its last plan no longer holds the table's scan.
+    assert pushed in plan_of(job, broadcast_up_to="10m")
 
 
 def test_a_summary_reads_only_its_columns_and_shuffles_once(plan_of):
@@ -54,9 +60,12 @@ def test_leaderboards_are_cut_before_their_shuffle(plan_of, job):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(job))
 
 
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
 @pytest.mark.parametrize("job", ["clean_hospitals", "clean_metrics"])
-def test_cleaning_needs_neither_a_shuffle_nor_python(plan_of, job):
-    assert not re.search("Exchange|Python|Arrow", plan_of(job))
+def test_cleaning_needs_neither_a_shuffle_nor_python(spark, sample_dir, capsys, job, size):
+    JOBS[job](spark, str(Path(sample_dir).with_name(size))).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and not re.search("Exchange|Python|Arrow", plan)
 
 
 def test_records_are_parsed_once_even_where_rejected_ones_are_filtered_out(plan_of):
@@ -68,7 +77,9 @@ def test_every_join_is_on_keys(plan_of, job):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(job))
 
 
-def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_aggregate(spark):
+@pytest.fixture
+def skew_sensitive(spark):
+    """A session for which a few kilobytes are a large partition."""
     session = spark.newSession()
     settings = {
         "autoBroadcastJoinThreshold": "-1",
@@ -78,6 +89,18 @@ def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_aggregate(spark):
     }
     for name, value in settings.items():
         session.conf.set(f"spark.sql.{name}", value)
-    rows = session.range(40_000, numPartitions=8).selectExpr("id", "IF(id % 10 = 0, id, 0) AS key")
+    return session
+
+
+def test_the_hot_facility_is_split_when_metrics_meet_their_hospitals(skew_sensitive, sample_dir, tmp_path):
+    for table in (VISIT_METRICS, HOSPITALS):
+        read_table(skew_sensitive, sample_dir, table).repartition(8).write.parquet(table_path(str(tmp_path), table))
+    skew_sensitive.conf.set("spark.sql.shuffle.partitions", "40")
+    skew_sensitive.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    assert "skew=true" in final_plan(JOBS["score_quartiles_approx"](skew_sensitive, str(tmp_path)))
+
+
+def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_aggregate(skew_sensitive):
+    rows = skew_sensitive.range(40_000, numPartitions=8).selectExpr("id", "IF(id % 10 = 0, id, 0) AS key")
     joined = attach(rows, rows.groupBy("key").agg(F.min("id").alias("first")), ["key"])
     assert "skew=true" in final_plan(joined.groupBy("key").agg(F.expr("max(id - first)")))

@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from tests.odd_tables import NOW
-from tests.support import assert_same_rows, column_of, frame, rows_of, run_sql
+from tests.support import assert_same_rows, column_of, frame, rows_of, run_sql, table_rows, write_tables
 from wardlake.definitions import definition_sql
 from wardlake.plans.insights.prediction import measure_error, predict_ratings
 from wardlake.plans.reports.dashboard import build_snapshot, list_entries, read_snapshot, write_snapshot
@@ -15,9 +15,12 @@ from wardlake.plans.reports.exports import export_hospitals_csv, export_quality_
 from wardlake.plans.reports.operations import check_schedule, measure_runs
 from wardlake.plans.reports.overview import state_drilldown
 from wardlake.plans.reports.publishing import bi_views_publish
-from wardlake.plans.reports.quality import quality_measures
+from wardlake.plans.reports.quality import comparison_by_state, quality_measures, quality_report_pages
+from wardlake.plans.reports.trends import score_trend_by_period
+from wardlake.plans.service.metrics import rank_by_measures
 from wardlake.schemas import ETL_LOG, HOSPITALS, STORED_TABLES, VISIT_METRICS
 from wardlake.sources.tables import read_tables
+from wardlake.sources.warehouse import Warehouse
 
 HEADERS = {
     export_hospitals_csv: "FacilityID,FacilityName,Address,City,State,ZipCode,Phone,HospitalType,"
@@ -74,6 +77,34 @@ def test_publishing_again_replaces_the_views(spark, odd_dir, empty_dir):
     assert session.sql("SELECT run_date, duration_sec FROM etl_operations").isEmpty()
 
 
+def test_another_session_sees_the_views_and_every_later_load(spark, odd_dir, tmp_path):
+    published = rows_of(bi_views_publish(spark.newSession(), odd_dir, str(tmp_path)))
+    reader = Warehouse(spark.newSession(), str(tmp_path))
+    for view in published:
+        assert reader.sql(f"SELECT * FROM {view['view_name']}").count() == view["row_count"] > 0
+    with Warehouse(spark, str(tmp_path)).transaction() as tx:
+        tx.replace(HOSPITALS, tx.read(HOSPITALS).where("upper(rtrim(state)) = 'CA'"))
+    assert column_of(reader.sql("SELECT state FROM state_summary"), "state") == ["CA"]
+
+
+def test_both_slicers_filter_every_visual_of_the_quality_page(spark, odd_dir, tmp_path):
+    chosen = ["return_30_lung", "RETURN_30_CARDIAC"]
+    hospitals = [row for row in table_rows(odd_dir, HOSPITALS) if (row["state"] or "").upper().rstrip() == "CA"]
+    metrics = [row for row in table_rows(odd_dir, VISIT_METRICS) if row["measure_id"].upper() in map(str.upper, chosen)]
+    sliced_dir = write_tables(tmp_path, hospitals=hospitals, visit_metrics=metrics)
+    for job in (comparison_by_state, score_trend_by_period, quality_report_pages):
+        expected = run_sql(definition_sql(job.__name__), sliced_dir)
+        assert_same_rows(rows_of(job(spark, odd_dir, "ca ", chosen)), expected)
+    top_ten = {row["entry_no"]: row["facility_id"] for row in expected if row["visual"] == "top_ten"}
+    best = rank_by_measures(*read_tables(spark, odd_dir, VISIT_METRICS, HOSPITALS), "ca ", chosen)
+    assert dict(best.select("row_no", "facility_id").collect()) == top_ten != {}
+
+
+def test_an_export_is_read_back_from_its_own_files_alone(cluster_like, odd_dir, tmp_path):
+    exported = export_quality_metrics_csv(cluster_like, odd_dir, str(tmp_path / "export"))
+    assert {file.rpartition(".")[2] for file in exported.inputFiles()} == {"csv"}
+
+
 def test_state_figures_ignore_the_page_filter(spark, odd_dir):
     def figures(page_filter: str) -> set:
         columns = ["state", "state_hospitals", "state_avg_rating", "state_emergency_pct"]

@@ -1,9 +1,12 @@
 """Parameters of the query service, and single answers against the bulk answers."""
 
 import json
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests import service_model
 from tests.support import assert_same_rows, column_of, rows_of, run_sql, table_rows
 from wardlake.definitions import definition_sql
 from wardlake.jobs import all_jobs
@@ -58,6 +61,31 @@ def test_status(service, route, parameters, status):
     assert ("error" in json.loads(str(response))) == (status != 200)
 
 
+def test_single_answers_have_the_same_bodies_as_bulk_ones(service, odd_dir):
+    requests = {request["request_id"]: request for request in table_rows(odd_dir, API_REQUESTS)}
+    by_length = sorted(service_model.responses(odd_dir), key=lambda answer: len(answer["body"]))
+    for (route, status), answer in {(answer["route"], answer["status"]): answer for answer in by_length}.items():
+        sent = {name.removeprefix("page_"): value for name, value in requests[answer["request_id"]].items()}
+        response = service.respond(route, sent, over_limit=status == 429)
+        assert (response.status, str(response)) == (status, answer["body"])
+
+
+def test_the_cause_of_a_failed_lookup_is_logged_and_kept_from_the_client(service, caplog):
+    broken = service.hospitals.withColumn("city", F.raise_error("the disk is gone").cast("string"))
+    response = QueryService(broken, service.metrics).respond("detail", {"facility_id": "700100"})
+    assert str(response) == '{"error": "INTERNAL_ERROR", "message": "An unexpected error occurred.", "status": 500}'
+    assert "the disk is gone" in caplog.text
+
+
+def test_a_request_leaves_no_staged_table_behind(spark, service):
+    def staged() -> set[Path]:
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*"))
+
+    before = staged()
+    assert service.respond("export", {}).body["data"]
+    assert staged() == before
+
+
 def test_metrics_of_a_hospital_that_is_not_stored_are_no_history(spark, odd_dir):
     assert "999999" in {row["facility_id"] for row in table_rows(odd_dir, VISIT_METRICS)}
     assert hospital_metric_history(spark, odd_dir, "999999").isEmpty()
@@ -98,7 +126,7 @@ def test_an_export_page_equals_its_bulk_answer(service, odd_dir):
 def test_a_ranking_equals_its_bulk_answer(service, odd_dir, route, items):
     for sent, answer in logged_requests(odd_dir, f"api_{route}_answers"):
         scores = [row["Score"] for row in service.respond(route, sent).body[items]]
-        assert scores == [None if row["score"] is None else float(row["score"]) for row in answer]
+        assert scores == [None if row["score"] is None else str(row["score"]) for row in answer]
 
 
 @pytest.mark.parametrize("job", ["api_list_answers", "api_export_answers", "api_top_answers"])

@@ -28,7 +28,7 @@ from wardlake.schemas import (
     VISIT_METRICS,
     Table,
 )
-from wardlake.sources.tables import stream_files
+from wardlake.sources.tables import stream_files, stream_pulls
 from wardlake.sources.warehouse import Warehouse
 from wardlake.streaming import loads, telemetry
 from wardlake.streaming.requests import RECENT_REQUESTS, REJECTED_REQUESTS, SKIPPED_REQUESTS, start_rate_limit
@@ -46,7 +46,7 @@ class Feed:
             land(self._folder / "landing", self._table, batch)
         spark = self.warehouse.spark
         stream = stream_files(spark, str(self._folder / "landing"), self._table, files_per_batch=1)
-        self._start(stream, Warehouse(spark, self.warehouse.root, few_files=1)).awaitTermination()
+        self._start(stream, Warehouse(spark, self.warehouse.root)).awaitTermination()
 
     def forget_last_batch(self) -> None:
         """Leave the checkpoint as a crash right after the warehouse's commit would."""
@@ -102,7 +102,7 @@ def test_metrics_end_as_in_a_batch_load_and_keep_their_ids(feed, odd_dir):
     by_origin = final.selectExpr(
         f"IF(metric_id <= {last_given}, 'stored', 'inserted') AS origin",
         f"IF(metric_id <= {last_given}, metric_id, source_record_id) AS row_id",
-        "* EXCEPT (metric_id, source_record_id)",
+        "* EXCEPT (metric_id, source_log_id, source_record_id)",
     )
     assert_same_rows(rows_of(by_origin), run_sql(definition_sql("metric_stream_load"), odd_dir))
     quarantined = column_of(stream.warehouse.read(QUARANTINE), "record_id")
@@ -212,3 +212,25 @@ def test_live_alerts_are_emitted_once_when_their_window_closes(spark, tmp_path):
 
     assert deliver(cpu_sample(1, 0, 99), cpu_sample(2, 12, 5)) == [-4, -3]
     assert deliver(cpu_sample(1, 0, 99), cpu_sample(3, -30, 99), cpu_sample(4, 30, 5)) == [-4, -3, -2, -1, 0]
+
+
+def test_one_clock_in_the_future_does_not_silence_live_alerts(spark, tmp_path, caplog):
+    def deliver(*samples: dict) -> list[int]:
+        land(tmp_path / "db_telemetry.parquet", DB_TELEMETRY, samples)
+        feed = telemetry.stream_db_live_alerts(spark, str(tmp_path), str(tmp_path / "feed"), state_partitions=2)
+        return alerted_minutes(feed)
+
+    assert deliver(cpu_sample(1, 0, 5) | {"resource": "other", "sampled_at": NOW + timedelta(days=365)}) == []
+    assert "set aside 1 samples" in caplog.text
+    assert deliver(cpu_sample(2, 0, 99), cpu_sample(3, 60, 5)) == [-4, -3, -2, -1, 0]
+    assert sorted(path.name for path in tmp_path.glob("feed/checkpoint/state/0/[0-9]*")) == ["0", "1"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_pulls_are_picked_up_from_their_folders_but_drafts_are_not(spark, odd_dir, tmp_path):
+    pages, seen = table_rows(odd_dir, SOURCE_PAGES), []
+    for folder, pull_id in (("pull-1", 1), ("_pull-2-draft", 2), ("pull-7", 7)):
+        land(tmp_path / folder, SOURCE_PAGES, [page for page in pages if page["pull_id"] == pull_id])
+    writer = stream_pulls(spark, str(tmp_path)).writeStream.trigger(availableNow=True)
+    writer.foreachBatch(lambda batch, _: seen.extend(column_of(batch, "pull_id"))).start().awaitTermination()
+    assert set(seen) == {1, 7}
