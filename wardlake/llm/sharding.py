@@ -55,6 +55,7 @@ def assign_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.005) -> D
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
     cells = _histogram(stage(docs.selectExpr(f"{_KEY} AS key", f"{SIZE} AS size")), n_shards, tolerance)
+    cells = cells or [Cell("", "", 0, 0)]
     first_cells = [0, *(edge for edge, _ in _splitters(cells, n_shards))]
     shards = [bisect_right(first_cells, cell) - 1 for cell in range(len(cells))]
     rows_before = [0, *accumulate(cell.n_rows for cell in cells)]
