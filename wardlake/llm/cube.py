@@ -7,19 +7,24 @@ import numpy as np
 # A flight balances two totals, so it leaves at most this many units undecided.
 LEFT_BY_FLIGHT = 2
 
+# A landing tries every rounding of at most this many units.
+LANDING_UNITS = 8
+
 _EPSILON = 1e-9
 
 
-def fly(chances: np.ndarray, tokens: np.ndarray, counts: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Move inclusion chances to 0 or 1, keeping each one's expectation and the expected `tokens` and `counts`.
+def fly(
+    chances: np.ndarray, tokens: np.ndarray, counts: np.ndarray, random: np.random.Generator, left: int = LEFT_BY_FLIGHT
+) -> np.ndarray:
+    """Move all but `left` inclusion chances to 0 or 1, keeping their expectations and both expected totals.
 
-    Every step goes along a direction in the null space of the two totals, forwards or backwards, until a chance
+    Every step goes along a direction in the null space of `tokens` and `counts`, forwards or backwards, until a chance
     reaches a bound. The direction is the one that moves the largest undecided unit most, so that small units are
     left for the landing.
     """
     chances = _snapped(chances)
     undecided = np.argsort(-tokens, kind="stable")
-    while len(undecided := undecided[chances[undecided] % 1 > 0]) > LEFT_BY_FLIGHT:
+    while len(undecided := undecided[chances[undecided] % 1 > 0]) > left:
         now, direction = chances[undecided], _null_direction(tokens[undecided], counts[undecided])
         forwards = 1 / np.maximum(direction / (1 - now), -direction / now).max()
         backwards = 1 / np.maximum(direction / now, -direction / (1 - now)).max()
@@ -29,14 +34,12 @@ def fly(chances: np.ndarray, tokens: np.ndarray, counts: np.ndarray, random: np.
 
 
 def land(chances: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Round what a flight left in the way that misses the tokens least, and then the counts."""
+    """Round what a flight left in the way that misses the tokens least, and the counts by less than two units."""
     undecided = np.flatnonzero(chances % 1)
-
-    def misses(rounded: tuple[float, ...]) -> list[float]:
-        return [abs((rounded - chances[undecided]) @ total[undecided]) for total in (tokens, counts)]
-
+    roundings = np.array(list(product((0.0, 1.0), repeat=len(undecided))))
+    token_miss, count_miss = (abs((roundings - chances[undecided]) @ total[undecided]) for total in (tokens, counts))
     landed = chances.copy()
-    landed[undecided] = min(product((0.0, 1.0), repeat=len(undecided)), key=misses)
+    landed[undecided] = roundings[np.lexsort((count_miss, token_miss, count_miss >= 2 * counts.max()))[0]]
     return landed
 
 

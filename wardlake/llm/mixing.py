@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.sql import exprs, listed
 from wardlake.llm.corpus import WORD, repeat_documents
-from wardlake.llm.cube import LEFT_BY_FLIGHT, fly, land
+from wardlake.llm.cube import LANDING_UNITS, LEFT_BY_FLIGHT, fly, land
 from wardlake.operators.joins import attach
 from wardlake.operators.ranking import number_rows
 from wardlake.operators.staging import stage
@@ -95,7 +95,9 @@ def _decide_lot(lot: pa.Table) -> pa.Table:
     chances, certain = np.modf(lot["expected"].to_numpy())
     counts = lot["n_rows"].to_numpy().astype(float)
     tokens = counts * lot["size"].to_numpy()
-    chances = fly(chances, tokens, counts, np.random.default_rng(lot["seed"][0].as_py() % 2**64))
-    if lot["last_lot"][0].as_py() == 0:
-        chances = land(chances, tokens, counts)
+    random = np.random.default_rng(lot["seed"][0].as_py() % 2**64)
+    if lot["last_lot"][0].as_py() > 0:
+        chances = fly(chances, tokens, counts, random)
+    else:
+        chances = land(fly(chances, tokens, counts, random, LANDING_UNITS), tokens, counts)
     return lot.set_column(lot.column_names.index("expected"), "expected", pa.array(certain + chances))
