@@ -5,6 +5,7 @@ its strongest response there. The mean of those over the chunks tells what the t
 maximum what it contains anywhere. A logistic layer turns both into one probability.
 """
 
+import unicodedata
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -22,6 +23,9 @@ _FILLER = b"\xff"
 # So many chunks have responses that fit the processor's cache.
 _CHUNKS_AT_ONCE = 32
 
+_TEXTS_PER_STEP = 32
+_CHUNKS_PER_TEXT = 6
+
 
 class Network(NamedTuple):
     """The learned weights. Gradients have the same shape."""
@@ -51,20 +55,28 @@ def predict(network: Network, texts: Sequence[np.ndarray]) -> np.ndarray:
 def train(
     texts: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed: int, n_filters: int = 32, depth: int = 8
 ) -> Network:
-    """Minimise the cross-entropy with Adam, on 32 texts at a time. Without texts, every score is one half."""
+    """Minimise the cross-entropy with Adam. Without texts, every score is one half.
+
+    A step sees a few random chunks of each of its texts. That keeps the filters from learning single texts by heart,
+    and shows them short texts, which are rare.
+    """
     random = np.random.default_rng(seed)
-    shapes = (256, depth), (FILTER_BYTES * depth, n_filters), n_filters, 2 * n_filters, 1
-    spreads = 1, (FILTER_BYTES * depth) ** -0.5, 0, 0, 0
-    network = Network(*(random.normal(0, spread, shape).astype(np.float32) for shape, spread in zip(shapes, spreads)))
+    network = _untrained(random, n_filters, depth)
+    if not len(texts):
+        return network
+    openings = np.stack([text[0] for text in texts[:256]])
+    network.thresholds[:] = np.quantile(_responses(network, openings).max(axis=0), 0.01, axis=0)
+    # A maximum grows with the length of a text, so its weights learn more slowly than those of the means.
+    rates = Network(0.01, 0.01, 0.01, np.repeat([0.03, 0.003], n_filters), 0.03)
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
-    for step in range(1, steps + 1 if len(texts) else 0):
-        chosen = random.integers(len(texts), size=32)
-        slopes = gradients(network, [texts[at] for at in chosen], labels[chosen])
-        rate = 0.02 * (1 - (step - 1) / steps)
-        for weights, slope, mean, square in zip(network, slopes, means, squares):
+    for step in range(1, steps + 1):
+        chosen = random.integers(len(texts), size=_TEXTS_PER_STEP)
+        seen = [random.permutation(texts[at])[: 1 + random.integers(_CHUNKS_PER_TEXT)] for at in chosen]
+        slopes, slowdown = gradients(network, seen, labels[chosen]), 1 - (step - 1) / steps
+        for weights, slope, rate, mean, square in zip(network, slopes, rates, means, squares):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
-            weights -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+            weights -= slowdown * rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return network
 
 
@@ -89,6 +101,16 @@ def gradients(network: Network, texts: Sequence[np.ndarray], labels: np.ndarray)
     return Network(to_embedding, to_filters, -flow.sum(axis=0), errors @ features, errors.sum(keepdims=True))
 
 
+def _untrained(random: np.random.Generator, n_filters: int, depth: int) -> Network:
+    """Random filters. Bytes of one kind, such as capitals, start out close, so what is learned of one carries over."""
+    categories = [unicodedata.category(chr(byte)) if byte < 128 else "Ll" for byte in range(256)]
+    kinds, kind_of_byte = np.unique(categories, return_inverse=True)
+    embedding = random.normal(0, 1, (len(kinds), depth))[kind_of_byte] + random.normal(0, 0.5, (256, depth))
+    filters = random.normal(0, (FILTER_BYTES * depth) ** -0.5, (FILTER_BYTES * depth, n_filters))
+    weights = embedding, filters, np.zeros(n_filters), np.zeros(2 * n_filters), np.zeros(1)
+    return Network(*(array.astype(np.float32) for array in weights))
+
+
 def _responses(network: Network, chunks: np.ndarray) -> np.ndarray:
     """Every filter's response, by place, chunk and filter."""
     width, depth = len(network.filters), network.embedding.shape[1]
