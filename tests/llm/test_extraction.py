@@ -83,12 +83,14 @@ def test_a_sites_wrapper_finds_the_articles_of_unseen_pages(template):
         ('<script>var end = "</p>";</script><style>p {}</style><!-- <p>old --><P title="a > b">1 < 2', "1 < 2"),
         ("<p>shown <span hidden>not</span> too<div style='display: none'>not</div><script>never closed", "shown too"),
         ('<p>See <a href="/">this page</a>.<p><a href="/">Only a link</a>', "See this page. Only a link"),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};&#xD800;", "A\ufffd\ufffd"),
         ("<nav>only a menu</nav>", ""),
         ("no markup", "no markup"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<div>cell</div>" * 5000, " ".join(["cell"] * 5000)),
     ],
-    ids=["inline", "opaque", "hidden", "links", "no article", "plain", "deep", "wide"],
+    ids=["inline", "opaque", "hidden", "links", "listing", "references", "no article", "plain", "deep", "wide"],
 )
 def test_a_single_page(page, text):
     assert text_of(page) == text_of(page, wrapper_of(page)) == text

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import cluttered, numbered, prose, with_odd_rows, words_of
@@ -39,13 +40,15 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, tmp_path):
     docs = given = cluttered(spark, with_odd_rows(numbered([prose(random.Random(23), 40), ITEM, ITEM[::-1]])))
+    # Bytes that are not UTF-8, made up for the test.
+    docs = docs.withColumn("text", F.expr("IF(doc_id = 2, concat(text, string(X'FFC3')), text)"))
     sizes = []
     for _, function in corpus_pipeline.STAGES:
         assert docs.dtypes == given.dtypes
         docs = stage(function(spark, docs, data_folder(tmp_path, [])))
         sizes.append(docs.count())
     assert sizes == [9, 7, 6, 6, 6]
-    assert max(len(words_of(row["text"])) for row in rows_of(docs)) == 60_000
+    assert max(len(words_of(row["text"])) for row in rows_of(docs.where("doc_id > 2"))) == 60_000
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]], ids=["no rows", "no words"])

@@ -31,7 +31,7 @@ def map_texts(
     return rows.mapInArrow(apply, struct)
 
 
-def text_function(function: Callable[[pa.Array], Any], result_type: str) -> Callable[[str], Column]:
+def text_function(function: Callable[[pa.Array], Any], result_type: str) -> Callable[[str | Column], Column]:
     """A column function made of one that turns a slice of texts into one value for each."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)

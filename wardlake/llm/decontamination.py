@@ -45,7 +45,8 @@ def with_benchmark_matches(
     """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
-    items = benchmark.selectExpr("CAST(item_id AS BIGINT) AS item_id", "text").where("text <> ''")
+    items = benchmark.selectExpr("CAST(item_id AS BIGINT) AS item_id", "make_valid_utf8(text) AS text")
+    items = items.where("text <> ''")
     n_blocks = math.ceil((items.selectExpr("sum(octet_length(text) + 8)").first()[0] or 0) / block_bytes)
     found = docs.withColumn("matches", F.expr(f"CAST(array() AS {_MATCHES})"))
     for number in range(n_blocks):
@@ -110,7 +111,7 @@ def _index_pieces(items: pa.Table, error_rate: float) -> dict:
 
 
 def _matches_in_text(index: Broadcast) -> Column:
-    return text_function(lambda texts: _search(index.value, texts), _MATCHES)("text")
+    return text_function(lambda texts: _search(index.value, texts), _MATCHES)(F.make_valid_utf8("text"))
 
 
 def _search(index: dict, texts: pa.Array) -> list[list[tuple]]:

@@ -52,6 +52,9 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
+# Python refuses to read thousands of digits as a number. Eight are already beyond the last code point.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 # Elements nested deeper than this hand their text to the element around them.
 _DEEPEST = 100
 
@@ -111,7 +114,7 @@ class _PageBuilder:
 
     def add_text(self, text: str) -> None:
         if text:
-            self._pieces.append(html.unescape(text))
+            self._pieces.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text))
             if self._in_link:
                 self._link_chars += len(self._pieces[-1].strip()) + 1
 
@@ -120,7 +123,8 @@ class _PageBuilder:
             self._in_link = "href" in attributes.lower() if tag == "a" else self._in_link
             self._pieces.append(" " if tag in _BREAKS else "")
             return
-        name, furniture = _describe(attributes) if attributes else ("", False)
+        # In a listing, a class such as "comment" only colours the code.
+        name, furniture = _describe(attributes) if attributes and self._open[-1].tag != "pre" else ("", False)
         if tag not in _BLOCKS and not furniture:
             return
         self._end_block()

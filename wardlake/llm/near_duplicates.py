@@ -69,7 +69,7 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     the same class. Texts of any length are taken whole, further columns are ignored, and an empty table gives an
     empty result.
     """
-    texts = texts_of(docs)
+    texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
     sketches = stage(map_texts(texts, partial(_sketch, similarity), _SKETCHES))
     known = sketches.where("doc_id IS NOT NULL")
     originals = stage(known.groupBy("digest", "signature").agg(F.expr("min(doc_id) AS original_id")))

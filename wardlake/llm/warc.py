@@ -71,7 +71,7 @@ def write_archives(
     if not 0 < segment_bytes <= min(file_bytes, _MOST_SEGMENT_BYTES):
         raise ValueError(f"segment_bytes must be positive and at most file_bytes and {_MOST_SEGMENT_BYTES}")
     payloads = pages.selectExpr(
-        "struct(CAST(page_id AS BIGINT) AS page_id, coalesce(url, 'about:blank') AS url) AS page",
+        "struct(CAST(page_id AS BIGINT) AS page_id, coalesce(make_valid_utf8(url), 'about:blank') AS url) AS page",
         "CAST(coalesce(html, '') AS BINARY) AS payload",
     ).withColumn("digest", F.expr(payload_digest("payload")))
     responses = payloads.groupBy("digest").agg(F.expr("max(struct(page, payload)) AS last"))
