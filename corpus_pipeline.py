@@ -3,8 +3,12 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
 return the columns that they were given, whatever those are named. An empty table passes through all stages, and
 texts of any length are taken whole.
+
+From a shell: ``python corpus_pipeline.py DATA_DIR SHARDS_DIR``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.llm.corpus import BENCHMARK, DOCUMENTS
@@ -13,8 +17,9 @@ from wardlake.llm.mixing import apply_mix, cyclic_weights, plan_mix
 from wardlake.llm.near_duplicates import drop_near_duplicates
 from wardlake.llm.quality_rules import drop_rejected, judge_quality
 from wardlake.llm.queries import N_SHARDS
-from wardlake.llm.sharding import assign_shards
+from wardlake.llm.sharding import assign_shards, write_shards
 from wardlake.operators.staging import dropping_shuffles, staging_path, staging_scope
+from wardlake.session import build_session
 from wardlake.sources.tables import read_table
 
 
@@ -82,3 +87,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
                 result.write.parquet(path)
         docs = spark.read.schema(result.schema).parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("shards_dir", help="a new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.data_dir), options.shards_dir)
