@@ -58,6 +58,7 @@ def test_without_examples_every_score_is_one_half(spark):
 
 def test_the_query_is_accurate_on_held_out_documents(spark, sample_dir):
     labels = {row["doc_id"]: row["quality"] for row in table_rows(sample_dir, LABELS)}
-    held_out = [row for row in rows_of(quality_scores(spark, sample_dir)) if row["held_out"] and row["doc_id"] in labels]
+    scored = rows_of(quality_scores(spark, sample_dir))
+    held_out = [row for row in scored if row["held_out"] and row["doc_id"] in labels]
     for label, least in ((0, 0.75), (1, 0.95)):
         assert np.mean([row["predicted"] == label for row in held_out if labels[row["doc_id"]] == label]) >= least

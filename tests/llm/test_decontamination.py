@@ -32,7 +32,9 @@ def test_exactly_the_passages_within_the_budget_are_found(cluster_like, block_by
     pick = random.Random(5)
     items = [pick.choices("abcde", k=length) for length in (3, 5, 9, 15, 24, 70)]
     texts = [
-        pick.choices("abcde", k=pick.randrange(3) * 9) + edited(pick, item, pick.randrange(len(item) // 2), "abz") + tail
+        pick.choices("abcde", k=pick.randrange(3) * 9)
+        + edited(pick, item, pick.randrange(len(item) // 2), "abz")
+        + tail
         for item in items * 10
         for tail in ([], pick.choices("abcde", k=20))
     ]

@@ -19,6 +19,7 @@ from wardlake.llm.queries import page_texts
 from wardlake.llm.wrappers import align, expression, from_json, skeleton, to_json
 
 MENU = '<ul><li><a href="/">Home</a><li><a href="/all">All the other stories</a></ul>'
+SCRAPS = "<p> </p> <div> </div> <li> <td> <h1> <nav> <a <!-- ' = > & x y".split()
 NOTICE = "This made-up site stores small files in your browser, and by staying you agree to that. " * 3
 
 # Pages around a {title} and a {body}. Only the first two say in their markup what the rest is.
@@ -28,8 +29,9 @@ TEMPLATES = {
     "</main><aside><p>{other}</aside><form><label>Mail</label></form><footer>{notice}</footer>",
     "framed": "<form><div class='page has-sidebar'><div class=menu>{menu}</div><div class=story><h1>{title}</h1>"
     "<div class=text>{body}</div></div><div class=sidebar>{other}</div></div></form>",
-    "opaque": "<div class=qa>{menu}</div><div class=qb><p>{notice}</p></div><div class=qc><div class=qd><h1>{title}</h1>"
-    "{body}<div class=qe>Tell a friend</div></div><div class=qf>{replies}</div></div><div class=qg>{other}</div>",
+    "opaque": "<div class=qa>{menu}</div><div class=qb><p>{notice}</p></div><div class=qc><div class=qd>"
+    "<h1>{title}</h1>{body}<div class=qe>Tell a friend</div></div><div class=qf>{replies}</div></div>"
+    "<div class=qg>{other}</div>",
     "bare": "<div><p>{notice}</p></div><div>{menu}</div><div><h1>{title}</h1>{body}</div><div><p>{notice}</p></div>",
     "table": "<table><tr><td colspan=2>{notice}<tr><td>{menu}<td><h1>{title}</h1>{body}<tr><td>{other}</table>",
 }
@@ -102,7 +104,7 @@ def test_copies_of_one_article_are_not_taken_for_a_template():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <h1> <nav> <a <!-- ' = > & x y".split())), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(SCRAPS)), min_size=1))
 def test_any_tag_soup_can_be_aligned_and_read(soups):
     pages = ["".join(soup) for soup in soups]
     text = text_of(pages[0], wrapper_of(*pages))
@@ -118,7 +120,8 @@ def test_every_page_gets_its_article_however_the_rows_are_partitioned(spark, clu
     rows.append(rows[1])
     pages = cluttered(cluster_like, rows, PAGES)
     wrappers = infer_wrappers(pages, lot_size=4)
-    assert_same_rows(rows_of(infer_wrappers(cluttered(spark, rows[::-1], PAGES, parts=1), lot_size=4)), rows_of(wrappers))
+    in_one_partition = infer_wrappers(cluttered(spark, rows[::-1], PAGES, parts=1), lot_size=4)
+    assert_same_rows(rows_of(in_one_partition), rows_of(wrappers))
     expected = [{column: row[column] for column in ("page_id", "url", "text")} for row in rows]
     assert_same_rows(rows_of(extract_main_text(pages, wrappers)), expected)
 

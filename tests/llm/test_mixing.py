@@ -52,7 +52,8 @@ def test_sources_meet_their_targets_however_the_rows_are_partitioned(spark, clus
 
 
 def test_odd_rows_are_taken_as_often_as_planned(spark):
-    docs = cluttered(spark, with_odd_rows(sources_of({"long": [9], "unweighted": [5], "wordless": [0], "short": [3, 4]})))
+    rows = sources_of({"long": [9], "unweighted": [5], "wordless": [0], "short": [3, 4]})
+    docs = cluttered(spark, with_odd_rows(rows))
     weights = small_frame(spark, [("long", 1), ("short", 1), ("wordless", 1), (None, 1)], source="string", weight="int")
     plan = plan_mix(docs, weights, share=2)
     planned, mixed = rows_of(plan), apply_mix(docs, plan)

@@ -75,7 +75,7 @@ def test_a_document_is_judged_by_what_is_usual_in_its_own_source(spark):
         ("xx", "rare", [table()], True),
     ]
     cases = [(lang, source, text, kept) for lang, source, texts, kept in groups for text in texts]
-    rows = [{"doc_id": n, "lang": lang, "source": source, "text": text} for n, (lang, source, text, _) in enumerate(cases)]
+    rows = [dict(zip(("lang", "source", "text"), case), doc_id=n) for n, case in enumerate(cases)]
     docs = cluttered(spark, with_odd_rows(rows))
     verdicts = judge_quality(docs, min_cohort=10)
     found = rows_of(verdicts)

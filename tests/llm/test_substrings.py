@@ -15,7 +15,8 @@ def brute_force(docs: list[dict], width: int) -> list[dict]:
         words = words_of(doc["text"]) if doc["doc_id"] is not None else []
         return list(zip(*(words[shift:] for shift in range(width))))
 
-    first = {window: doc["doc_id"] for doc in sorted(docs, key=lambda d: -(d["doc_id"] or 0)) for window in windows(doc)}
+    descending = sorted(docs, key=lambda doc: -(doc["doc_id"] or 0))
+    first = {window: doc["doc_id"] for doc in descending for window in windows(doc)}
     results = []
     for doc in docs:
         starts = [at for at, window in enumerate(windows(doc)) if first[window] < doc["doc_id"]]

@@ -22,4 +22,5 @@ def test_words_get_equal_hashes_exactly_if_they_are_equal(texts):
 
 def test_slices_are_bounded_and_never_cut_a_text():
     texts = pa.array(["a", "b" * 2 * SLICE_BYTES, None, *["c"] * SLICE_ROWS])
-    assert list(slices(texts)) == [slice(0, 1), slice(1, 2), slice(2, SLICE_ROWS + 2), slice(SLICE_ROWS + 2, len(texts))]
+    full = 2 + SLICE_ROWS
+    assert list(slices(texts)) == [slice(0, 1), slice(1, 2), slice(2, full), slice(full, len(texts))]

@@ -118,7 +118,7 @@ def _probes(value: str, length: str, scope: str, max_edits: int) -> list[tuple[s
     probes = []
     for shorter_by, _, number, shift in sorted(moves):
         partner = f"({length} - {shorter_by})"
-        start, stop = (f"int({edge} * bigint({partner}) div {max_edits + 1} + {shift})" for edge in (number, number + 1))
+        start, stop = (f"int({number + end} * bigint({partner}) div {max_edits + 1} + {shift})" for end in (0, 1))
         key = f"xxhash64({scope}, {partner}, {number}, substr({value}, {start} + 1, {stop} - {start}))"
         fits = f"{partner} >= 0 AND {start} >= 0 AND {stop} <= {length}"
         probes.append((f"IF({fits}, {key}, NULL)", start, f"{stop} - {start}"))

@@ -37,7 +37,7 @@ def infer_wrappers(pages: DataFrame, lot_size: int = 64) -> DataFrame:
     while most_lots > 1:
         wrappers = _align_lots(wrappers, f"lot div {lot_size}")
         most_lots /= lot_size
-    return stage(wrappers.select("host", "wrapper", text_function(_expressions, "string")("wrapper").alias("expression")))
+    return stage(wrappers.drop("lot").withColumn("expression", text_function(_expressions, "string")("wrapper")))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:

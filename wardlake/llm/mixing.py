@@ -64,7 +64,8 @@ def plan_mix(
         flown = stage(seeded.groupBy("source", "lot").applyInArrow(_decide_lot, seeded.schema.toNullable()))
         decided.append(flown.where("expected % 1 = 0"))
         undecided = flown.where("expected % 1 <> 0").withColumns(pooled)
-    return reduce(DataFrame.union, decided).selectExpr(*units.columns, "source_size", "target", "int(expected) AS copies")
+    plan = reduce(DataFrame.union, decided)
+    return plan.selectExpr(*units.columns, "source_size", "target", "int(expected) AS copies")
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
@@ -75,7 +76,8 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
     """Weights that go through `cycle` again and again, over the sources by code point with null last."""
     numbered = number_rows(docs.select("source").distinct(), [F.asc_nulls_last("source")])
-    return numbered.selectExpr("source", f"array({listed(map(str, cycle))})[int((row_no - 1) % {len(cycle)})] AS weight")
+    weight = f"array({listed(map(str, cycle))})[int((row_no - 1) % {len(cycle)})]"
+    return numbered.selectExpr("source", f"{weight} AS weight")
 
 
 def _with_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFrame:
