@@ -72,7 +72,8 @@ def responses(data_dir: str) -> Iterator[dict]:
         limit, offset = request["row_limit"], request["row_offset"]
         state = request["state"].upper() if request["state_ok"] else None
         if route == "summary":
-            return {"count": len(states), "data": sorted(states, key=lambda row: (-row["total_hospitals"], row["state"]))}
+            largest_first = sorted(states, key=lambda row: (-row["total_hospitals"], row["state"]))
+            return {"count": len(states), "data": largest_first}
         if route == "detail":
             return records(route, facility_id=facility_id)[0]
         if route == "history":

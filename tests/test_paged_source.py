@@ -63,8 +63,9 @@ def test_a_bare_decimal_keeps_its_text(spark):
     sent = {"score": "12.50", "lat": "0.12345649999999999999", "lng": "-1E+2", "phone": "[1.50,2]", "zip_code": "7"}
     fields = ", ".join(f'"{name}": {value}' for name, value in sent.items())
     body = rf'{{"results": [{{"city": "a\": 1.0, b", {fields}}}], "count": 1}}'
-    response = {"response_id": 1, "pull_id": 1, "dataset": "metrics", "page_offset": 0, "attempt": 1, "http_status": 200}
-    [record] = rows_of(read_downloads(frame(spark, SOURCE_PAGES, [response | {"body": body}])).records())
+    response = {"response_id": 1, "pull_id": 1, "dataset": "metrics", "page_offset": 0, "attempt": 1}
+    saved = frame(spark, SOURCE_PAGES, [response | {"http_status": 200, "body": body}])
+    [record] = rows_of(read_downloads(saved).records())
     assert {name: record[name] for name in sent} == sent
     assert (record["city"], record["state"]) == ('a": 1.0, b', None)
 

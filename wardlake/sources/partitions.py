@@ -21,7 +21,8 @@ _LABEL = "wardlake_part"
 def write_folders(table: Table, rows: DataFrame, parent: str) -> list[str]:
     """Write the table's columns of the rows in its layout under a new folder, and return the partitions' paths."""
     layout = table.layout
-    rows = _with_keys(table, rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items())))
+    typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items())
+    rows = _with_keys(table, rows.selectExpr(*typed))
     labels = [_LABEL] if layout.partition else []
     if labels:
         rows = rows.selectExpr("*", _label(table))
