@@ -33,6 +33,9 @@ TEMPLATES = {
     "<h1>{title}</h1>{body}<div class=qe>Tell a friend</div></div><div class=qf>{replies}</div></div>"
     "<div class=qg>{other}</div>",
     "bare": "<div><p>{notice}</p></div><div>{menu}</div><div><h1>{title}</h1>{body}</div><div><p>{notice}</p></div>",
+    "flat": "<div class=qa>{other}</div><h1>{title}</h1>{body}<div class=qf><h2>Replies</h2>{replies}</div>",
+    "untitled": "<div class=qa><h1>The Site</h1>{menu}</div><div class=qd><h2>{title}</h2>{body}</div>"
+    "<div class=qg><p>{other} {other} {other}</div><div class=qf>{replies}</div>",
     "table": "<table><tr><td colspan=2>{notice}<tr><td>{menu}<td><h1>{title}</h1>{body}<tr><td>{other}</table>",
 }
 
@@ -87,12 +90,13 @@ def test_a_sites_wrapper_finds_the_articles_of_unseen_pages(template):
         ('<p>See <a href="/">this page</a>.<p><a href="/">Only a link</a>', "See this page. Only a link"),
         ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
         (f"&#{'0' * 5000}65;&#{'9' * 5000};&#xD800;", "A\ufffd\ufffd"),
+        ("<h1>Title</h1><div>The long first paragraph.</div><div>End.", "Title The long first paragraph. End."),
         ("<nav>only a menu</nav>", ""),
         ("no markup", "no markup"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<div>cell</div>" * 5000, " ".join(["cell"] * 5000)),
     ],
-    ids=["inline", "opaque", "hidden", "links", "listing", "references", "no article", "plain", "deep", "wide"],
+    ids=["inline", "opaque", "hidden", "links", "listing", "references", "boxes", "no article", "plain", "deep", "wide"],
 )
 def test_a_single_page(page, text):
     assert text_of(page) == text_of(page, wrapper_of(page)) == text

@@ -72,8 +72,23 @@ def _article(node: Node) -> Node:
     if any(below.tag == "h1" for below in walk(box)):
         is_article = weights[box] == max(weights.values()) and len(list(_texts(box))) > 1
     else:
-        is_article = 3 * weights[box] > 2 * total and 20 * own_prose < total
-    return _article(box) if is_article else node
+        is_paragraph = len(list(_texts(box))) == 1 and any(child.tag in HEADINGS for child in node.children)
+        is_paragraph &= sum(child.label == box.label for child in node.children) > 1
+        is_article = 2 * weights[box] > total and 20 * own_prose < total and not is_paragraph
+    return _article(box) if is_article else _without_margins(node, weights)
+
+
+def _without_margins(node: Node, weights: dict[Node, float]) -> Node:
+    """Where a box's own running text is the article, the boxes before and after that text are not part of it."""
+
+    def is_running(child: Node) -> bool:
+        titled = any(tag in ("h1", "h2") and not _is_template(text) for text, tag in _texts(child))
+        return titled or child.tag in PROSE or child.tag in ("section", "table")
+
+    places = [place for place, child in enumerate(node.children) if is_running(child)]
+    if 2 * sum(weights[child] for child in node.children if child.tag in PROSE) <= sum(weights.values()):
+        return node
+    return Node(node.tag, children=node.children[places[0] : places[-1] + 1])
 
 
 def _weight(node: Node) -> float:
