@@ -54,8 +54,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _setup(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Create the stored tables that a warehouse lacks from those of a data folder, and publish the report views."""
     _print_rows(warehouse_setup(spark, options.data_dir, options.warehouse))
-    with Warehouse(spark, options.warehouse).transaction() as tx:
-        publish_views(tx)
+    _offer_views(Warehouse(spark, options.warehouse))
     return True
 
 
@@ -73,6 +72,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> bool:
     warehouse = Warehouse(spark, options.warehouse)
     earlier = warehouse.read(RUN_REPORTS)
     start_pull_load(stream_pulls(spark, options.landing), warehouse).awaitTermination()
+    _offer_views(warehouse)
     runs = warehouse.read(RUN_REPORTS).join(earlier, "log_id", "left_anti")
     _print_rows(runs.orderBy("log_id"))
     return runs.where("status = 'FAILED'").isEmpty()
@@ -137,6 +137,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _offer_views(warehouse: Warehouse) -> None:
+    """Publish the report views as soon as the warehouse has the tables for them."""
+    with warehouse.transaction() as tx:
+        if all(map(tx.has, STORED_TABLES)):
+            publish_views(tx)
+
+
 def _existing(spark: SparkSession, root: str) -> Warehouse:
     """The warehouse under `root`. A mistyped path is an error rather than a warehouse without rows."""
     warehouse = Warehouse(spark, root)
