@@ -96,7 +96,7 @@ def test_a_sites_wrapper_finds_the_articles_of_unseen_pages(template):
         ("<div>" * 5000 + "deep", "deep"),
         ("<div>cell</div>" * 5000, " ".join(["cell"] * 5000)),
     ],
-    ids=["inline", "opaque", "hidden", "links", "listing", "references", "boxes", "no article", "plain", "deep", "wide"],
+    ids="inline opaque hidden links listing references boxes menu plain deep wide".split(),
 )
 def test_a_single_page(page, text):
     assert text_of(page) == text_of(page, wrapper_of(page)) == text
