@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardlake.functions.aggregates import approx_quantiles, distinct_sketch, percent, ratio
 from wardlake.functions.sql import exprs, literal, one_of
