@@ -29,6 +29,15 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def per_document(facts: DataFrame) -> DataFrame:
+    """Prepare a narrow table of facts about documents for its join to their texts.
+
+    It grows with the corpus, so it is never broadcast, and the plan is the same at every size. As the hashed side
+    of the join, it spares the texts a sort.
+    """
+    return facts.hint("shuffle_hash")
+
+
 def repeat_documents(docs: DataFrame, plan: DataFrame, content_hash: str) -> DataFrame:
     """Every row of `docs` as often as the plan's `copies` says, and once where the plan has no row for it.
 
@@ -36,7 +45,7 @@ def repeat_documents(docs: DataFrame, plan: DataFrame, content_hash: str) -> Dat
     documents apart even where their ids are null or the same.
     """
     doc_id, content, copies = (unused_name(docs, name) for name in ("doc_id", "content_hash", "copies"))
-    plan = plan.select("doc_id", "content_hash", "copies").toDF(doc_id, content, copies)
+    plan = per_document(plan.select("doc_id", "content_hash", "copies").toDF(doc_id, content, copies))
     planned = docs.join(plan, F.expr(f"doc_id <=> {doc_id} AND {content_hash} = {content}"), "left")
     repeated = planned.withColumn(copies, F.expr(f"explode(array_repeat(0, coalesce({copies}, 1)))"))
     return repeated.drop(doc_id, content, copies)

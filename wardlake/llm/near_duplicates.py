@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.sql import exprs, listed
 from wardlake.llm.batches import map_texts, slices
-from wardlake.llm.corpus import texts_of, unused_name
+from wardlake.llm.corpus import per_document, texts_of, unused_name
 from wardlake.llm.probminhash import Shingles, probability_jaccard, signatures, weighted_shingles
 from wardlake.operators.components import connected_components
 from wardlake.operators.joins import attach
@@ -75,7 +75,7 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     originals = stage(known.groupBy("digest", "signature").agg(F.expr("min(doc_id) AS original_id")))
 
     members = _bucket_members(originals.selectExpr("original_id AS doc_id", "signature"), similarity)
-    candidates = stage(texts.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    candidates = stage(texts.join(per_document(members.select("doc_id")), "doc_id", "left_semi").distinct())
     gathered = connected_components(_links_to_leads(members, candidates, similarity))
     described = (
         candidates.join(originals.selectExpr("original_id AS doc_id", "signature"), "doc_id")
@@ -102,10 +102,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     later = duplicate_classes(docs, similarity).where("doc_id <> class_id").select("doc_id")
     place = unused_name(docs, "place")
-    numbered = docs.join(stage(later).toDF(place), F.expr(f"doc_id = {place}"), "left_anti").withColumn(
-        place, F.expr("row_number() OVER (PARTITION BY doc_id, xxhash64(text) ORDER BY doc_id)")
-    )
-    return numbered.where(f"{place} = 1").drop(place)
+    firsts = docs.join(per_document(stage(later).toDF(place)), F.expr(f"doc_id = {place}"), "left_anti")
+    repeat = F.expr("row_number() OVER (PARTITION BY doc_id, xxhash64(text) ORDER BY doc_id)")
+    return firsts.withColumn(place, repeat).where(f"{place} = 1").drop(place)
 
 
 def _by_content(sketches: DataFrame) -> DataFrame:
