@@ -8,7 +8,9 @@ import numpy as np
 LEFT_BY_FLIGHT = 2
 
 # A landing tries every rounding of at most this many units.
-LANDING_UNITS = 8
+_LANDING_UNITS = 8
+
+_MOST_FLIGHTS = 16
 
 _EPSILON = 1e-9
 
@@ -43,6 +45,20 @@ def land(chances: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> np.ndar
     return landed
 
 
+def fly_and_land(
+    chances: np.ndarray, tokens: np.ndarray, counts: np.ndarray, random: np.random.Generator, slack: float
+) -> np.ndarray:
+    """Decide every unit, flying again while the landing misses the tokens by more than `slack`.
+
+    In a small lot, a flight can use up the units that would offset a large one. The closest of a few flights counts.
+    """
+    landings, misses = [], []
+    while len(landings) < _MOST_FLIGHTS and min(misses, default=np.inf) > slack:
+        landings.append(land(fly(chances, tokens, counts, random, _LANDING_UNITS), tokens, counts))
+        misses.append(abs((landings[-1] - chances) @ tokens))
+    return landings[np.argmin(misses)]
+
+
 def _null_direction(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The first unit vector that the two totals leave room for, less its parts along them."""
     basis = [counts / np.linalg.norm(counts)]

@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.sql import exprs, listed
 from wardlake.llm.corpus import WORD, repeat_documents
-from wardlake.llm.cube import LANDING_UNITS, LEFT_BY_FLIGHT, fly, land
+from wardlake.llm.cube import LEFT_BY_FLIGHT, fly, fly_and_land
 from wardlake.operators.joins import attach
 from wardlake.operators.ranking import number_rows
 from wardlake.operators.staging import stage
 
 _CONTENT_HASH = "xxhash64(text, to_json(array(source)))"
 
+# A source's last lot is drawn again if it lands further than this share from the target.
+_TOLERATED_MISS = 0.001
+
 
 def plan_mix(
     docs: DataFrame, weights: DataFrame, share: float = 1.0, max_repeats: int = 3, seed: int = 0, lot_size: int = 512
@@ -101,5 +104,5 @@ def _decide_lot(lot: pa.Table) -> pa.Table:
     if lot["last_lot"][0].as_py() > 0:
         chances = fly(chances, tokens, counts, random)
     else:
-        chances = land(fly(chances, tokens, counts, random, LANDING_UNITS), tokens, counts)
+        chances = fly_and_land(chances, tokens, counts, random, _TOLERATED_MISS * lot["target"][0].as_py())
     return lot.set_column(lot.column_names.index("expected"), "expected", pa.array(certain + chances))
