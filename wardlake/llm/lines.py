@@ -61,7 +61,8 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int =
 
 def _first_occurrences(split: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """Where each distinct line first occurs. A line's segments cover it, so their `keys` stand for the line."""
-    lines = split.selectExpr("doc_id", "posexplode(lines) AS (line_no, line)").where(f"line RLIKE {WORD}")
+    # For an explode that is not outer, Spark adds a filter that splits every text two more times.
+    lines = split.selectExpr("doc_id", "posexplode_outer(lines) AS (line_no, line)").where(f"line RLIKE {WORD}")
     keys = f"IF(size >= {min_length}, {probe_keys('line', 'size', max_edits)}, array(xxhash64(size, line)))"
     keyed = lines.selectExpr("*", "length(line) AS size").selectExpr(
         "doc_id", "line_no", "xxhash64(line) AS digest", f"size >= {min_length} AS editable", f"{keys} AS keys"
