@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.sql import exprs
-from wardlake.llm.corpus import WORD, texts_of
+from wardlake.llm.corpus import WORD, per_document, texts_of
 from wardlake.llm.edit_join import close_pairs, probe_keys
 from wardlake.operators.joins import attach
 from wardlake.operators.staging import stage
@@ -29,7 +29,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int =
     """
     split = texts_of(docs).selectExpr("doc_id", r"split(text, '\n') AS lines")
     firsts = stage(_first_occurrences(split.where("doc_id IS NOT NULL"), max_edits, min_length))
-    suspects = split.join(_lines_with_hits(firsts.where("editable"), max_edits), "doc_id").selectExpr(
+    suspects = split.join(per_document(_lines_with_hits(firsts.where("editable"), max_edits)), "doc_id").selectExpr(
         "inline(transform(numbers, line_no -> named_struct("
         "'id', named_struct('doc_id', doc_id, 'line_no', line_no), 'value', get(lines, line_no))))"
     )
