@@ -9,7 +9,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from wardlake.functions.sql import let, listed
+from wardlake.functions.sql import let
 from wardlake.llm.corpus import WORD, repeat_documents
 from wardlake.llm.robust import chi2_quantile, fit_mcd, squared_distance
 from wardlake.operators.staging import stage
@@ -126,11 +126,18 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 def _repeated_words(words: str) -> str:
     """Sort the windows, take those that equal a neighbour, and add up what each covers before the next starts."""
-    window = f"concat_ws(' ', {listed(f'{words}[i + {shift}]' for shift in range(REPEAT_WINDOW))})"
-    windows = f"transform(sequence(0, size({words}) - {REPEAT_WINDOW}), i -> {window})"
     ranked = "sort_array(transform(windows, (phrase, start) -> named_struct('phrase', phrase, 'start', start)))"
     twins = "filter(ranked, (w, i) -> w.phrase = get(ranked, i - 1).phrase OR w.phrase = get(ranked, i + 1).phrase)"
     spans = f"transform(starts, (start, i) -> least(get(starts, i + 1) - start, {REPEAT_WINDOW}))"
     covered = let("starts", f"sort_array({twins}.start)", f"aggregate({spans}, 0, (total, span) -> total + span)")
     counted = f"IF(size(array_distinct(windows)) = size(windows), 0, {let('ranked', ranked, covered)})"
-    return f"IF(size({words}) <= {REPEAT_WINDOW}, 0, {let('windows', windows, counted)})"
+    return f"IF(size({words}) <= {REPEAT_WINDOW}, 0, {let('windows', _window_hashes(words), counted)})"
+
+
+def _window_hashes(words: str) -> str:
+    """A 64-bit hash of every window. Two hashes make one of up to twice the width, so few passes are needed."""
+    hashes, width = words, 1
+    while shift := min(width, REPEAT_WINDOW - width):
+        halves = f"slice(h, 1, size(h) - {shift}), slice(h, {shift + 1}, size(h))"
+        hashes, width = let("h", hashes, f"zip_with({halves}, (a, b) -> xxhash64(a, b))"), width + shift
+    return hashes
