@@ -10,6 +10,7 @@ import pytest
 
 from tests.llm.support import cluttered, edited, numbered, prose, with_odd_rows, words_of
 from tests.support import column_of, rows_of
+from wardlake.llm import near_duplicates
 from wardlake.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
 from wardlake.llm.probminhash import probability_jaccard, signatures, weighted_shingles
 
@@ -29,6 +30,15 @@ def by_definition(x: Counter, y: Counter) -> float:
     )
 
 
+def classes_of_all_pairs(texts: list[str]) -> list[int]:
+    weights, classes = [weights_of(text, 5) for text in texts], list(range(len(texts)))
+    for one, other in combinations(range(len(texts)), 2):
+        if classes[one] != classes[other] and by_definition(weights[one], weights[other]) >= 0.8 - 1e-9:
+            joined = classes[one], classes[other]
+            classes = [min(joined) if label in joined else label for label in classes]
+    return classes
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_signatures_agree_as_often_as_the_probability_jaccard_says(seed):
     pick = random.Random(seed)
@@ -50,17 +60,37 @@ def test_classes_are_those_of_all_similar_pairs(cluster_like, block_docs):
         family.append(edited(pick, pick.choice(family), pick.randrange(7), prose(pick, 9).split()))
     texts = [" ".join(words) for words in family] + [prose(pick, 40) for _ in range(10)] + ["a b", "A\nB", "a b c"]
     pick.shuffle(texts)
-    weights, classes = [weights_of(text, 5) for text in texts], list(range(len(texts)))
-    for one, other in combinations(range(len(texts)), 2):
-        if classes[one] != classes[other] and by_definition(weights[one], weights[other]) >= 0.8 - 1e-9:
-            joined = classes[one], classes[other]
-            classes = [min(joined) if label in joined else label for label in classes]
+    classes = classes_of_all_pairs(texts)
 
     found = duplicate_classes(cluttered(cluster_like, numbered(texts)), Similarity(block_docs=block_docs))
     assert sorted(found.collect()) == list(enumerate(classes))
     assert 20 < len(set(classes)) < 70
 
 
+def test_overlaps_bound_the_similarity():
+    pick = random.Random(5)
+    for _ in range(500):
+        x, y = (Counter({shingle: pick.uniform(1, 5) for shingle in pick.sample(range(12), 10)}) for _ in range(2))
+        overlaps = [sum(own[shingle] for shingle in x & y) / own.total() for own in (x, y)]
+        of_both, of_one = Similarity(by_definition(x, y)).least_overlaps
+        assert min(overlaps) >= of_both and max(overlaps) >= of_one
+
+
+def test_pages_of_one_template_get_no_tiles_and_lose_no_link(spark, monkeypatch):
+    pick, tiles, make_tiles = random.Random(6), [], near_duplicates._tiles
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda *given: tiles.append(make_tiles(*given)) or tiles[0])
+    distant, mixed = prose(pick, 160), prose(pick, 160)
+    texts = [f"{distant} {prose(pick, pick.choice([22, 30, 45]))}" for _ in range(60)]
+    # The longest come first and lead the buckets. Those of 25 more words are linked only through the shortest.
+    texts += [f"{mixed} {prose(pick, n_words)}" for n_words in [45] * 20 + [35] * 20 + [25] * 20 + [10]]
+    classes = classes_of_all_pairs(texts)
+
+    found = duplicate_classes(cluttered(spark, numbered(texts)), Similarity(block_docs=1))
+    assert sorted(found.collect()) == list(enumerate(classes))
+    assert len(set(classes)) == 101
+    assert tiles[0].where("doc_id < 60").groupBy("bucket").count().where("count > 3").isEmpty()
+
+
 def test_odd_rows_have_defined_classes_and_one_row_of_each_stays(spark):
     text = prose(random.Random(4), 50)
     rows, odd = with_odd_rows(numbered([text, text.upper(), "alone"])), 2**62

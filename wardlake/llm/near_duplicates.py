@@ -9,6 +9,10 @@ its pairs are never listed. Instead:
 3. What is left are pairs in different classes. A bucket that still has such pairs is cut into blocks of bounded
    size, and each *tile* of two blocks is one unit of work. Tiles within the bucket's largest class are never made.
    A tile returns only the links that join classes.
+4. Pages that fill one template with their own text share buckets without being near copies. So before a *crowded*
+   bucket is tiled, each member's *overlap* is measured: the share of its weight in shingles that another class has
+   too. Overlaps of u and v allow a similarity of at most 1 / (1 / u + 1 / v - 1), and no tile is made for members
+   that this keeps under the threshold.
 
 Nothing is capped, so the classes are those that verifying every pair of every bucket would give.
 """
@@ -23,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.sql import exprs, listed
-from wardlake.llm.batches import map_texts, slices
+from wardlake.llm.batches import expand, map_texts, slices
 from wardlake.llm.corpus import per_document, texts_of, unused_name
 from wardlake.llm.probminhash import Shingles, probability_jaccard, signatures, weighted_shingles
 from wardlake.operators.components import connected_components
@@ -31,9 +35,14 @@ from wardlake.operators.joins import attach
 from wardlake.operators.staging import stage
 
 _SKETCHES = "doc_id bigint, digest bigint, signature binary"
+_SHARES = "doc_id bigint, class_id bigint, shingle bigint, share double"
 _LINKS = "a bigint, b bigint"
 _BLOCK_BYTES = 8 * 1024 * 1024
 
+# A block's kind has a bit for each reason that its members need not meet. Blocks with a common bit make no tile.
+_MAIN_CLASS, _LOW_OVERLAP = 1, 2
+_N_KINDS = 4
+
 
 class Similarity(NamedTuple):
     """What counts as a near duplicate, and how candidates are found.
@@ -57,6 +66,11 @@ class Similarity(NamedTuple):
         """Four standard deviations below the number of places in which a pair at the threshold agrees."""
         return self.size * self.threshold - 4 * math.sqrt(self.size * self.threshold * (1 - self.threshold))
 
+    @property
+    def least_overlaps(self) -> tuple[float, float]:
+        """The overlap that both documents of a similar pair have, and that which one of them has, less rounding."""
+        return self.threshold - 1e-6, 2 * self.threshold / (1 + self.threshold) - 1e-6
+
     def holds(self, x: Shingles, y: Shingles) -> bool:
         return probability_jaccard(x, y) >= self.threshold - 1e-9
 
@@ -82,7 +96,7 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
         .join(gathered, F.expr("doc_id = node"), "left")
         .selectExpr("doc_id", "text", "signature", "coalesce(component, doc_id) AS class_id")
     )
-    tiles = _tiles(members.where("doc_id <> lead_id"), stage(described), similarity.block_docs)
+    tiles = _tiles(members.where("doc_id <> lead_id"), stage(described), similarity)
     further = tiles.groupBy("bucket", "low_block", "high_block").applyInArrow(
         lambda tile: _links_in_tile(similarity, tile), _LINKS
     )
@@ -128,8 +142,23 @@ def _links_to_leads(members: DataFrame, candidates: DataFrame, similarity: Simil
     return map_texts(pairs.join(leads, "lead_id").join(candidates, "doc_id"), partial(_verify, similarity), _LINKS)
 
 
-def _tiles(members: DataFrame, described: DataFrame, block_docs: int) -> DataFrame:
-    """Each member of a bucket with several classes, once for every tile that its block is part of."""
+def _tiles(members: DataFrame, described: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each member that may still link two classes, once for every tile that its block is part of."""
+    members = _open_members(_in_mixed_buckets(members, described, similarity.block_docs), described, similarity)
+    counts = listed(f"ceil(sum(IF(kind = {kind}, load, 0)) / {_BLOCK_BYTES})" for kind in range(_N_KINDS))
+    buckets = members.groupBy("bucket").agg(F.expr(f"array({counts}) AS n_blocks"))
+    block = f"kind + {_N_KINDS} * pmod(xxhash64(doc_id), n_blocks[kind])"
+    of_kind = f"IF(n > 0 AND kind & other = 0, sequence(other, {_N_KINDS} * n - 1, {_N_KINDS}L), array())"
+    partners = f"flatten(transform(n_blocks, (n, other) -> {of_kind}))"
+    placed = attach(members, buckets, ["bucket"]).selectExpr(
+        "bucket", "band", "doc_id", f"{block} AS block", f"explode({partners}) AS partner"
+    )
+    tiles = placed.selectExpr("*", "least(block, partner) AS low_block", "greatest(block, partner) AS high_block")
+    return tiles.drop("partner").join(described, "doc_id")
+
+
+def _in_mixed_buckets(members: DataFrame, described: DataFrame, block_docs: int) -> DataFrame:
+    """The members of buckets with several classes. A bucket is `crowded` with over a block outside its `main_class`."""
     load = f"greatest(octet_length(text), {_BLOCK_BYTES // block_docs}) AS load"
     members = stage(members.drop("lead_id").join(described.selectExpr("doc_id", "class_id", load), "doc_id"))
     mixed = (
@@ -138,20 +167,21 @@ def _tiles(members: DataFrame, described: DataFrame, block_docs: int) -> DataFra
         .groupBy("bucket")
         .agg(*exprs("max(struct(load, class_id)) AS main", "sum(load) AS total"))
         .where("total > main.load")
-        .selectExpr(
-            "bucket",
-            "main.class_id AS main_class",
-            f"ceil(main.load / {_BLOCK_BYTES}) AS n_main",
-            f"ceil((total - main.load) / {_BLOCK_BYTES}) AS n_other",
-        )
+        .selectExpr("bucket", "main.class_id AS main_class", f"total - main.load > {_BLOCK_BYTES} AS crowded")
     )
-    block = "IF(class_id = main_class, n_other + pmod(xxhash64(doc_id), n_main), pmod(xxhash64(doc_id), n_other))"
-    partners = "sequence(0, IF(class_id = main_class, n_other, n_other + n_main) - 1)"
-    placed = attach(members, mixed, ["bucket"]).selectExpr(
-        "bucket", "band", "doc_id", f"{block} AS block", f"explode({partners}) AS partner"
-    )
-    tiles = placed.selectExpr("*", "least(block, partner) AS low_block", "greatest(block, partner) AS high_block")
-    return tiles.drop("partner").join(described, "doc_id")
+    return stage(attach(members, mixed, ["bucket"]))
+
+
+def _open_members(members: DataFrame, described: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members with their `kind`, without those whose overlap rules out any link in a crowded bucket."""
+    in_crowds = described.join(stage(members.where("crowded").select("doc_id").distinct()), "doc_id")
+    shares = map_texts(in_crowds.drop("signature"), partial(_shares, similarity), _SHARES)
+    common = shares.groupBy("shingle").agg(F.expr("min(class_id) < max(class_id) AS common")).where("common")
+    overlaps = attach(shares, common, ["shingle"]).groupBy("doc_id").agg(F.expr("sum(share) AS overlap"))
+    of_both, of_one = similarity.least_overlaps
+    kind = f"IF(class_id = main_class, {_MAIN_CLASS}, 0) + IF(crowded AND overlap < {of_one}D, {_LOW_OVERLAP}, 0)"
+    left = members.join(overlaps, "doc_id", "left").where(f"NOT crowded OR overlap >= {of_both}D")
+    return stage(left.selectExpr("bucket", "band", "doc_id", "load", f"{kind} AS kind"))
 
 
 def _sketch(similarity: Similarity, batch: pa.RecordBatch) -> dict:
@@ -160,6 +190,17 @@ def _sketch(similarity: Similarity, batch: pa.RecordBatch) -> dict:
     return {"doc_id": batch["doc_id"], "digest": shingles.digests(), "signature": [row.tobytes() for row in marks]}
 
 
+def _shares(similarity: Similarity, batch: pa.RecordBatch) -> dict:
+    shingles = weighted_shingles(batch["text"], similarity.shingle_words)
+    row, _ = expand(np.diff(shingles.first))
+    return {
+        "doc_id": batch["doc_id"].take(row),
+        "class_id": batch["class_id"].take(row),
+        "shingle": shingles.ids.view(np.int64),
+        "share": shingles.weights / np.add.reduceat(shingles.weights, shingles.first[:-1])[row],
+    }
+
+
 def _verify(similarity: Similarity, batch: pa.RecordBatch) -> dict:
     similar = []
     for part in slices(batch["lead_text"]):
