@@ -1,4 +1,4 @@
-"""All pairs of strings within a small edit distance, by segment partitioning, in SQL alone.
+"""Finding strings within a small edit distance of each other, by segment partitioning, in SQL alone.
 
 The method is Pass-Join (Li et al., 2011). A string is cut into `max_edits` + 1 segments, one of which must
 survive the edits. Segments are indexed by the string's length and their number. A string probes, for every length
@@ -6,15 +6,18 @@ that a shorter partner could have, the few substrings where each segment could h
 
 A segment that very many strings share, such as the start of a templated line, would pair them all up. Such a
 *crowded* bucket is not joined. Its strings lose the shared segment, and what is left of them is partitioned again
-within the bucket. That loses no pair, since all edits lie outside the segment.
+within the bucket. That loses no pair, since all edits lie outside the segment. Where a template crowds several
+buckets with the same strings, only one of them is followed.
 """
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardlake.functions.sql import let, listed
+from wardlake.functions.sql import exprs, let, listed
 from wardlake.operators.costly import keep_where
+from wardlake.operators.joins import attach
 from wardlake.operators.staging import stage
 
 # The band of the distance table, with one carry bit, has to fit a 64-bit integer.
@@ -26,33 +29,33 @@ def close_pairs(strings: DataFrame, max_edits: int, crowd: int = 512) -> DataFra
 
     A bucket is crowded when it indexes more than `crowd` strings. That only sizes the work and changes no result.
     """
-    if not 0 <= max_edits <= MOST_EDITS:
-        raise ValueError(f"max_edits must be between 0 and {MOST_EDITS}")
-    strings = stage(strings.selectExpr("id", "value", f"{_bigram_parities('value')} AS parities"))
-    level = strings.selectExpr("id", "parities", "value AS rest", "0L AS scope", "true AS indexed")
-    candidates = []
-    while True:
-        entries = _entries(level, max_edits)
-        # A bucket of empty segments cannot be split. It indexes strings of at most `max_edits` characters.
-        sizes = entries.where("indexed AND width > 0").groupBy("key").count()
-        crowded = stage(sizes.where(f"count > {crowd}").select("key"))
-        candidates.append(_bucket_pairs(entries.join(crowded, "key", "left_anti"), max_edits))
-        if crowded.isEmpty():
-            break
-        shortened = "concat(left(rest, start), substr(rest, start + width + 1)) AS rest"
-        level = entries.join(crowded, "key").selectExpr("id", "parities", shortened, "key AS scope", "indexed")
-        level = stage(level.distinct())
+    strings, entries = _partitioned(strings, max_edits, crowd)
+    return _verified(entries.join(_as_others(entries.where("indexed")), "key"), strings, max_edits)
 
-    pairs = reduce(DataFrame.union, candidates).distinct()
-    for side in ("earlier", "later"):
-        pairs = pairs.join(strings.selectExpr(f"id AS {side}", f"value AS {side}_value"), side)
-    measured = pairs.selectExpr("*", f"{banded_distance('earlier_value', 'later_value', max_edits)} AS distance")
-    return keep_where(measured, f"distance <= {max_edits}", "earlier", "later", "distance")
+
+def near_repeats(strings: DataFrame, max_edits: int, crowd: int = 512) -> DataFrame:
+    """The distinct `later` ids of `close_pairs`, found without listing the pairs of strings that are all alike.
+
+    Each string is first verified against the earliest string of every bucket that it probes, which is linear.
+    Only a string for which that finds no earlier partner meets the rest of its buckets.
+    """
+    strings, entries = _partitioned(strings, max_edits, crowd)
+    leads = entries.where("indexed").groupBy("key").agg(F.expr("min(struct(id, parities)) AS lead"))
+    led = stage(attach(entries, _as_others(leads.select("key", "lead.*")), ["key"]).where("id <> other_id"))
+    settled = stage(_verified(led, strings, max_edits).select("later").distinct())
+
+    followers = led.select(*entries.columns)
+    unsettled = followers.join(settled, F.expr("id = later"), "left_anti")
+    probing = unsettled.join(_as_others(followers.where("indexed")), "key")
+    probed = unsettled.where("indexed").join(_as_others(followers.where("NOT indexed")), "key")
+    further = _verified(probing.union(probed).where("other_id < id"), strings, max_edits)
+    return settled.union(further.select("later").distinct())
 
 
 def probe_keys(value: str, length: str, max_edits: int) -> str:
     """The keys of the buckets that a string probes. It is itself indexed in the first `max_edits` + 1 of them."""
-    return f"array({listed(key for key, _, _ in _probes(value, length, '0L', max_edits))})"
+    keys = (_probe(value, length, "0L", max_edits, *move)["key"] for move in _moves(max_edits))
+    return f"array({listed(keys)})"
 
 
 def banded_distance(one: str, other: str, max_edits: int) -> str:
@@ -102,46 +105,90 @@ def _band_score(rows: str, columns: str, reach: int) -> str:
     return f"aggregate({columns}, {start}, (t, symbol) -> {step}).score"
 
 
-def _probes(value: str, length: str, scope: str, max_edits: int) -> list[tuple[str, str, str]]:
-    """The key, start and width of every substring to probe with, the string's own segments first.
+def _moves(max_edits: int) -> list[tuple[int, int, int]]:
+    """For every probe, how much shorter the partner is, its segment's number, and that segment's shift.
 
     Some surviving segment, number i from 0, has at most i edits before it and at most `max_edits` - i behind it.
-    That bounds how far it can have moved, counted from either end. The key is null where there is no such substring.
+    That bounds how far it can have moved, counted from either end. The string's own segments come first.
     """
-    moves = [
-        (shorter_by, abs(shift), number, shift)
+    return [
+        (shorter_by, number, shift)
         for shorter_by in range(max_edits + 1)
-        for number in range(max_edits + 1)
-        for shift in range(-number, number + 1)
+        for shift in sorted(range(-max_edits, max_edits + 1), key=abs)
+        for number in range(abs(shift), max_edits + 1)
         if abs(shorter_by - shift) <= max_edits - number
     ]
-    probes = []
-    for shorter_by, _, number, shift in sorted(moves):
-        partner = f"({length} - {shorter_by})"
-        start, stop = (f"int({number + end} * bigint({partner}) div {max_edits + 1} + {shift})" for end in (0, 1))
-        key = f"xxhash64({scope}, {partner}, {number}, substr({value}, {start} + 1, {stop} - {start}))"
-        fits = f"{partner} >= 0 AND {start} >= 0 AND {stop} <= {length}"
-        probes.append((f"IF({fits}, {key}, NULL)", start, f"{stop} - {start}"))
-    return probes
+
+
+def _probe(
+    value: str, length: str, scope: str, max_edits: int, shorter_by: int | str, number: int | str, shift: int | str
+) -> dict[str, str]:
+    """One of the `_moves` as SQL. The `key` is null where the string has no such substring."""
+    partner = f"({length} - {shorter_by})"
+    start, stop = (f"int(({number} + {end}) * bigint({partner}) div {max_edits + 1} + {shift})" for end in (0, 1))
+    key = f"xxhash64({scope}, {partner}, {number}, substr({value}, {start} + 1, {stop} - {start}))"
+    fits = f"{partner} >= 0 AND {start} >= 0 AND {stop} <= {length}"
+    return {"key": f"IF({fits}, {key}, NULL)", "start": start, "width": f"{stop} - {start}", "partner": partner}
+
+
+def _partitioned(strings: DataFrame, max_edits: int, crowd: int) -> tuple[DataFrame, DataFrame]:
+    """The strings, staged, and their entries in the buckets that are left once all crowded ones are split."""
+    if not 0 <= max_edits <= MOST_EDITS:
+        raise ValueError(f"max_edits must be between 0 and {MOST_EDITS}")
+    strings = stage(strings.selectExpr("id", "value", f"{_bigram_parities('value')} AS parities"))
+    level = strings.selectExpr("id", "parities", "value AS rest", "0L AS scope", "true AS indexed")
+    placed = []
+    while True:
+        entries = _entries(level, max_edits)
+        # A bucket of empty segments cannot be split. It indexes strings of at most `max_edits` characters.
+        sizes = entries.where("indexed AND width > 0").groupBy("key").count()
+        crowded = stage(sizes.where(f"count > {crowd}").select("key"))
+        placed.append(entries.join(crowded, "key", "left_anti").select("key", "id", "parities", "indexed"))
+        if crowded.isEmpty():
+            return strings, reduce(DataFrame.union, placed)
+        followed = entries.join(_uncovered_keys(entries.join(crowded, "key"), max_edits), "key")
+        shortened = "concat(left(rest, start), substr(rest, start + width + 1)) AS rest"
+        level = stage(followed.selectExpr("id", "parities", shortened, "key AS scope", "indexed").distinct())
 
 
 def _entries(level: DataFrame, max_edits: int) -> DataFrame:
     """One row for every bucket that a string probes, marked where the string is also `indexed` in it."""
-    probes = (
-        f"struct({key} AS key, {start} AS start, {width} AS width, indexed AND {place} <= {max_edits} AS indexed)"
-        for place, (key, start, width) in enumerate(_probes("rest", "size", "scope", max_edits))
+    moves = listed(f"struct{move}" for move in _moves(max_edits))
+    probes = level.selectExpr("*", "length(rest) AS size").selectExpr(
+        "*", f"inline(array({moves})) AS (shorter_by, number, shift)"
     )
-    sized = level.selectExpr("*", "length(rest) AS size")
-    return sized.selectExpr("id", "parities", "rest", f"inline(array({listed(probes)}))").where("key IS NOT NULL")
+    columns = _probe("rest", "size", "scope", max_edits, "shorter_by", "number", "shift")
+    columns["indexed"] = "indexed AND shorter_by = 0 AND shift = 0"
+    return probes.withColumns({name: F.expr(value) for name, value in columns.items()}).where(
+        "partner >= 0 AND start >= 0 AND start + width <= size"
+    )
+
 
+def _uncovered_keys(entries: DataFrame, max_edits: int) -> DataFrame:
+    """The buckets whose strings do not all meet in the bucket of a first or a last segment as well.
 
-def _bucket_pairs(entries: DataFrame, max_edits: int) -> DataFrame:
-    index = entries.where("indexed").selectExpr("key", "id AS other_id", "parities AS other_parities")
-    return (
-        entries.join(index, "key")
-        .where(f"id <> other_id AND bit_count(parities ^ other_parities) <= {4 * max_edits}")
-        .selectExpr("least(id, other_id) AS earlier", "greatest(id, other_id) AS later")
+    Cutting a common start or end changes no distance, so that bucket finds all their pairs.
+    """
+    head = f"xxhash64(left(rest, partner div {max_edits + 1}))"
+    tail = f"xxhash64(right(rest, partner - {max_edits}L * partner div {max_edits + 1}))"
+    buckets = entries.groupBy("key", "number").agg(
+        *exprs(f"min({head}) = max({head}) AS one_head", f"min({tail}) = max({tail}) AS one_tail")
     )
+    return stage(buckets.where(f"number = 0 OR NOT (one_head OR one_tail AND number < {max_edits})").select("key"))
+
+
+def _as_others(entries: DataFrame) -> DataFrame:
+    return entries.selectExpr("key", "id AS other_id", "parities AS other_parities")
+
+
+def _verified(meetings: DataFrame, strings: DataFrame, max_edits: int) -> DataFrame:
+    """The close pairs among strings that met in a bucket. Their parities spare most others the comparison."""
+    likely = meetings.where(f"id <> other_id AND bit_count(parities ^ other_parities) <= {4 * max_edits}")
+    pairs = likely.selectExpr("least(id, other_id) AS earlier", "greatest(id, other_id) AS later").distinct()
+    for side in ("earlier", "later"):
+        pairs = pairs.join(strings.selectExpr(f"id AS {side}", f"value AS {side}_value"), side)
+    measured = pairs.selectExpr("*", f"{banded_distance('earlier_value', 'later_value', max_edits)} AS distance")
+    return keep_where(measured, f"distance <= {max_edits}", "earlier", "later", "distance")
 
 
 def _bigram_parities(value: str) -> str:

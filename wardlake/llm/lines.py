@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.sql import exprs
 from wardlake.llm.corpus import WORD, per_document, texts_of
-from wardlake.llm.edit_join import close_pairs, probe_keys
+from wardlake.llm.edit_join import near_repeats, probe_keys
 from wardlake.operators.joins import attach
 from wardlake.operators.staging import stage
 
@@ -20,7 +20,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int =
 
     Lines end at a line feed and are ordered by `doc_id`, then by their place. They are judged on the input, so the
     earlier line may itself be cut. Lines under `min_length` characters, where two edits make another statement, must
-    be equal. Lines without a word always stay. For `crowd`, see `close_pairs`.
+    be equal. Lines without a word always stay. For `crowd`, see `edit_join.close_pairs`.
 
     Returns for each row of `docs` its `doc_id`, the `text` that is left, `n_lines`, and the numbers of lines cut as
     `n_exact` and `n_near`. A null text counts as empty, which is one blank line. A row without an id neither loses
@@ -33,7 +33,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int =
         "inline(transform(numbers, line_no -> named_struct("
         "'id', named_struct('doc_id', doc_id, 'line_no', line_no), 'value', get(lines, line_no))))"
     )
-    near = close_pairs(suspects.distinct(), max_edits, crowd).selectExpr("later.*", "true AS near")
+    near = near_repeats(suspects.distinct(), max_edits, crowd).selectExpr("later.*", "true AS near")
     verdicts = (
         firsts.selectExpr("doc_id", "line_no", "false AS near")
         .union(stage(near))
