@@ -52,10 +52,24 @@ def near_repeats(strings: DataFrame, max_edits: int, crowd: int = 512) -> DataFr
     return settled.union(further.select("later").distinct())
 
 
-def probe_keys(value: str, length: str, max_edits: int) -> str:
-    """The keys of the buckets that a string probes. It is itself indexed in the first `max_edits` + 1 of them."""
-    keys = (_probe(value, length, "0L", max_edits, *move)["key"] for move in _moves(max_edits))
-    return f"array({listed(keys)})"
+def with_probe_keys(strings: DataFrame, max_edits: int) -> DataFrame:
+    """Add the `size` of each `value`, and `keys` for the substrings that it probes with, its own segments first.
+
+    The segments' bounds are columns of their own. Spelled out in every key, they make the generated method too large
+    for the JVM to compile.
+    """
+    bounds = {
+        (shorter_by, number): f"int({number} * bigint(size - {shorter_by}) div {max_edits + 1})" if number else "0"
+        for shorter_by in range(max_edits + 1)
+        for number in range(max_edits + 2)
+    }
+    keys = []
+    for shorter_by, number, shift in _moves(max_edits):
+        start, stop, partner = (f"bound_{shorter_by}_{at}" for at in (number, number + 1, max_edits + 1))
+        keys.append(f"xxhash64({partner}, {number}, substr(value, {start} + {shift + 1}, {stop} - {start}))")
+    sized = strings.selectExpr("*", "length(value) AS size")
+    cut = sized.selectExpr("*", *(f"{bound} AS bound_{by}_{number}" for (by, number), bound in bounds.items()))
+    return cut.selectExpr(*sized.columns, f"array({listed(keys)}) AS keys")
 
 
 def banded_distance(one: str, other: str, max_edits: int) -> str:
@@ -120,17 +134,6 @@ def _moves(max_edits: int) -> list[tuple[int, int, int]]:
     ]
 
 
-def _probe(
-    value: str, length: str, scope: str, max_edits: int, shorter_by: int | str, number: int | str, shift: int | str
-) -> dict[str, str]:
-    """One of the `_moves` as SQL. The `key` is null where the string has no such substring."""
-    partner = f"({length} - {shorter_by})"
-    start, stop = (f"int(({number} + {end}) * bigint({partner}) div {max_edits + 1} + {shift})" for end in (0, 1))
-    key = f"xxhash64({scope}, {partner}, {number}, substr({value}, {start} + 1, {stop} - {start}))"
-    fits = f"{partner} >= 0 AND {start} >= 0 AND {stop} <= {length}"
-    return {"key": f"IF({fits}, {key}, NULL)", "start": start, "width": f"{stop} - {start}", "partner": partner}
-
-
 def _partitioned(strings: DataFrame, max_edits: int, crowd: int) -> tuple[DataFrame, DataFrame]:
     """The strings, staged, and their entries in the buckets that are left once all crowded ones are split."""
     if not 0 <= max_edits <= MOST_EDITS:
@@ -141,13 +144,13 @@ def _partitioned(strings: DataFrame, max_edits: int, crowd: int) -> tuple[DataFr
     while True:
         entries = _entries(level, max_edits)
         # A bucket of empty segments cannot be split. It indexes strings of at most `max_edits` characters.
-        sizes = entries.where("indexed AND width > 0").groupBy("key").count()
+        sizes = entries.where("indexed AND start < stop").groupBy("key").count()
         crowded = stage(sizes.where(f"count > {crowd}").select("key"))
         placed.append(entries.join(crowded, "key", "left_anti").select("key", "id", "parities", "indexed"))
         if crowded.isEmpty():
             return strings, reduce(DataFrame.union, placed)
         followed = entries.join(_uncovered_keys(entries.join(crowded, "key"), max_edits), "key")
-        shortened = "concat(left(rest, start), substr(rest, start + width + 1)) AS rest"
+        shortened = "concat(left(rest, start), substr(rest, stop + 1)) AS rest"
         level = stage(followed.selectExpr("id", "parities", shortened, "key AS scope", "indexed").distinct())
 
 
@@ -157,10 +160,13 @@ def _entries(level: DataFrame, max_edits: int) -> DataFrame:
     probes = level.selectExpr("*", "length(rest) AS size").selectExpr(
         "*", f"inline(array({moves})) AS (shorter_by, number, shift)"
     )
-    columns = _probe("rest", "size", "scope", max_edits, "shorter_by", "number", "shift")
-    columns["indexed"] = "indexed AND shorter_by = 0 AND shift = 0"
-    return probes.withColumns({name: F.expr(value) for name, value in columns.items()}).where(
-        "partner >= 0 AND start >= 0 AND start + width <= size"
+    start, stop = (f"int((number + {end}) * bigint(partner) div {max_edits + 1}) + shift" for end in (0, 1))
+    return (
+        probes.selectExpr("*", "size - shorter_by AS partner")
+        .selectExpr("*", f"{start} AS start", f"{stop} AS stop")
+        .where("partner >= 0 AND start >= 0 AND stop <= size")
+        .selectExpr("*", "xxhash64(scope, partner, number, substr(rest, start + 1, stop - start)) AS key")
+        .withColumn("indexed", F.expr("indexed AND shorter_by = 0 AND shift = 0"))
     )
 
 

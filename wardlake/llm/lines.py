@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.sql import exprs
 from wardlake.llm.corpus import WORD, per_document, texts_of
-from wardlake.llm.edit_join import near_repeats, probe_keys
+from wardlake.llm.edit_join import near_repeats, with_probe_keys
 from wardlake.operators.joins import attach
 from wardlake.operators.staging import stage
 
@@ -62,10 +62,10 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int =
 def _first_occurrences(split: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """Where each distinct line first occurs. A line's segments cover it, so their `keys` stand for the line."""
     # For an explode that is not outer, Spark adds a filter that splits every text two more times.
-    lines = split.selectExpr("doc_id", "posexplode_outer(lines) AS (line_no, line)").where(f"line RLIKE {WORD}")
-    keys = f"IF(size >= {min_length}, {probe_keys('line', 'size', max_edits)}, array(xxhash64(size, line)))"
-    keyed = lines.selectExpr("*", "length(line) AS size").selectExpr(
-        "doc_id", "line_no", "xxhash64(line) AS digest", f"size >= {min_length} AS editable", f"{keys} AS keys"
+    lines = split.selectExpr("doc_id", "posexplode_outer(lines) AS (line_no, value)").where(f"value RLIKE {WORD}")
+    keys = f"IF(size >= {min_length}, keys, array(xxhash64(size, value)))"
+    keyed = with_probe_keys(lines, max_edits).selectExpr(
+        "doc_id", "line_no", "xxhash64(value) AS digest", f"size >= {min_length} AS editable", f"{keys} AS keys"
     )
     firsts = keyed.groupBy("digest", "editable", "keys").agg(F.expr("min(struct(doc_id, line_no)) AS place"))
     return firsts.selectExpr("place.*", "editable", "keys")
