@@ -14,9 +14,9 @@ from tests.support import assert_same_rows, rows_of, table_rows
 from wardlake.llm.articles import main_text
 from wardlake.llm.corpus import PAGES
 from wardlake.llm.extraction import extract_main_text, infer_wrappers
-from wardlake.llm.markup import parse_page
+from wardlake.llm.markup import Node, parse_page
 from wardlake.llm.queries import page_texts
-from wardlake.llm.wrappers import align, expression, from_json, skeleton, to_json
+from wardlake.llm.wrappers import align, expression, from_json, pair_children, skeleton, to_json
 
 MENU = '<ul><li><a href="/">Home</a><li><a href="/all">All the other stories</a></ul>'
 SCRAPS = "<p> </p> <div> </div> <li> <td> <h1> <nav> <a <!-- ' = > & x y".split()
@@ -102,6 +102,33 @@ def test_a_single_page(page, text):
     assert text_of(page) == text_of(page, wrapper_of(page)) == text
 
 
+@pytest.mark.parametrize("n_sections", [7, 8, 60])
+def test_an_article_of_many_blocks_is_trimmed_and_so_are_its_sites_other_pages(n_sections):
+    pick = random.Random(21)
+    section = ["<h2>{}</h2>", "<p>{}</p>", "<ul><li>{}</ul>", "<p>{}</p>", "<figure>{}</figure>", "<p>{}</p>"]
+    blocks = [prose(pick, 20) for _ in section * n_sections]
+    body = "".join(map(str.format, section * n_sections, blocks))
+    reply = f"<div class=qz><h4>{prose(pick, 2)}</h4><p>{prose(pick, 25)}</div>"
+    long = TEMPLATES["flat"].format(title="Title", body=body, other=prose(pick, 12), replies=reply)
+    cases = [(long, " ".join(["Title", *blocks])), *(page_of("flat", pick) for _ in range(12))]
+    wrapper = wrapper_of(*(page for page, _ in cases))
+    assert [n for n, (page, article) in enumerate(cases) if text_of(page, wrapper) != article] == []
+
+
+@settings(deadline=None, database=None)
+@given(st.text("abc"), st.text("abc"))
+def test_siblings_stay_in_order_and_as_many_as_possible_are_paired(own, other):
+    longest = [0] * (len(other) + 1)
+    for tag in own:
+        above, longest = longest, [0]
+        for end, other_tag in enumerate(other):
+            longest.append(max(above[end] + (tag == other_tag), above[end + 1], longest[end]))
+    sides = [Node("page", children=[Node("p", name) for name in names]) for names in (own, other)]
+    pairs = list(pair_children(*sides))
+    assert [[pair[n] for pair in pairs if pair[n]] for n in (0, 1)] == [side.children for side in sides]
+    assert [one.label == two.label for one, two in pairs if one and two] == [True] * longest[-1]
+
+
 def test_copies_of_one_article_are_not_taken_for_a_template():
     pages = [f"<div class=ad>{n}</div><article><h1>Title</h1><p>The only story.</p></article>" for n in range(5)]
     assert text_of(pages[0], wrapper_of(*pages)) == "Title The only story."

@@ -9,15 +9,14 @@ A wrapper starts as one page. Aligning it with another page, or with another wra
 
 import json
 from collections.abc import Callable, Iterator
-from difflib import SequenceMatcher
+from itertools import takewhile
 from operator import add
 
 from wardlake.llm.markup import PROSE, TEXT, Node
 
-_WIDEST_SQUARE = 4
+_Pair = tuple[Node | None, Node | None]
 
-# More siblings than this are described as one repeated group of their kinds, which keeps alignment fast.
-_MOST_SIBLINGS = 48
+_WIDEST_SQUARE = 4
 
 # Beyond this, a wrapper forgets its rarest parts. Pages that have those are judged by their own figures there.
 _MOST_NODES = 2000
@@ -53,19 +52,13 @@ def align(wrapper: Node, sample: Node, count: Callable[[int, int], int] = add) -
     return wrapper
 
 
-def pair_children(wrapper: Node, sample: Node) -> Iterator[tuple[Node | None, Node | None]]:
+def pair_children(wrapper: Node, sample: Node) -> list[_Pair]:
     """Both nodes' children in order, side by side where they match and alone where they do not."""
     own, other = wrapper.children, sample.children
-    labels = _labels(own), _labels(other)
-    if labels[0] == labels[1]:
-        yield from zip(own, other)
-        return
-    for change, start, stop, other_start, other_stop in SequenceMatcher(None, *labels, autojunk=False).get_opcodes():
-        if change == "equal":
-            yield from zip(own[start:stop], other[other_start:other_stop])
-        else:
-            yield from ((node, None) for node in own[start:stop])
-            yield from ((None, node) for node in other[other_start:other_stop])
+    head = list(takewhile(lambda pair: pair[0].label == pair[1].label, zip(own, other)))
+    if len(head) == len(own) == len(other):
+        return head
+    return head + _most_pairs(own[len(head) :], other[len(head) :])
 
 
 def walk(node: Node) -> Iterator[Node]:
@@ -119,6 +112,29 @@ def _labels(nodes: list[Node]) -> list[tuple]:
     return [node.label for node in nodes]
 
 
+def _most_pairs(own: list[Node], other: list[Node]) -> list[_Pair]:
+    """Pair along a longest common subsequence of labels, so that a wrapper gains as few siblings as possible.
+
+    The table of lengths is bit-parallel (Hyyrö, 2004): a row has a bit set for each other node that adds no pair.
+    """
+    places: dict[tuple, int] = {}
+    for place, label in enumerate(_labels(other)):
+        places[label] = places.get(label, 0) | 1 << place
+    rows = [(1 << len(other)) - 1]
+    for label in _labels(own):
+        matches = rows[-1] & places.get(label, 0)
+        rows.append(((rows[-1] + matches) | (rows[-1] - matches)) & rows[0] if matches else rows[-1])
+    pairs, own, other = [], list(own), list(other)
+    while own or other:
+        if own and other and own[-1].label == other[-1].label:
+            pairs.append((own.pop(), other.pop()))
+        elif other and rows[len(own)] >> (len(other) - 1) & 1:
+            pairs.append((None, other.pop()))
+        else:
+            pairs.append((own.pop(), None))
+    return pairs[::-1]
+
+
 def _fold_squares(nodes: list[Node]) -> list[Node]:
     """Fold every stretch of siblings that copies the stretch before it into a repeated group."""
     folded: list[Node] = []
@@ -126,14 +142,7 @@ def _fold_squares(nodes: list[Node]) -> list[Node]:
         folded.append(node)
         while width := _square_at_end(folded):
             folded[-2 * width :] = _repeated(folded[-2 * width : -width], folded[-width:])
-    if len(folded) <= _MOST_SIBLINGS:
-        return folded
-    kinds: dict[tuple, Node] = {}
-    for node in folded:
-        kinds[node.label] = align(kinds[node.label], node, max) if node.label in kinds else node
-    for place, node in enumerate(kinds.values(), 1):
-        node.optional, node.loop = True, place
-    return list(kinds.values())
+    return folded
 
 
 def _square_at_end(nodes: list[Node]) -> int:
