@@ -4,6 +4,7 @@ import html
 import random
 import re
 from functools import reduce
+from string import ascii_lowercase
 
 import pytest
 from hypothesis import given, settings
@@ -157,6 +158,26 @@ def test_every_page_gets_its_article_however_the_rows_are_partitioned(spark, clu
     assert_same_rows(rows_of(extract_main_text(pages, wrappers)), expected)
 
 
+def many_layouts(n_layouts: int, n_pages: int) -> list[tuple[str, str]]:
+    """Pages and their articles, in layouts of about 150 nodes that each have a fixed notice within the article."""
+    pick, cases = random.Random(22), []
+    for layout in ascii_lowercase[:n_layouts] * n_pages:
+        menu = "".join(f"<div class=m{a}{b}>{a}{b}</div>" for a in "abcdefgh" for b in "abcdefghi")
+        title, body = prose(pick, 4), prose(pick, 120)
+        article = f"<article><h1>{title}</h1><p>{body}</p><div class=qe>{NOTICE}</div></article>"
+        cases.append((f"<div class=x{layout}><nav>{menu}</nav>{article}</div>", f"{title} {body}"))
+    return cases
+
+
+@pytest.mark.parametrize("lot_size", [4, 64])
+def test_a_host_of_many_layouts_keeps_the_template_of_each(spark, lot_size):
+    cases = many_layouts(n_layouts=20, n_pages=4)
+    rows = [{"page_id": n, "url": f"//a.example/{n}", "html": page} for n, (page, _) in enumerate(cases)]
+    pages = cluttered(spark, rows, PAGES)
+    texts = {row["page_id"]: row["text"] for row in rows_of(extract_main_text(pages, infer_wrappers(pages, lot_size)))}
+    assert [n for n, (_, article) in enumerate(cases) if texts[n] != article] == []
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     pages = cluttered(spark, [], PAGES)
     assert extract_main_text(pages, infer_wrappers(pages)).isEmpty()

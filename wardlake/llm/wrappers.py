@@ -8,6 +8,7 @@ A wrapper starts as one page. Aligning it with another page, or with another wra
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import takewhile
 from operator import add
@@ -18,9 +19,6 @@ _Pair = tuple[Node | None, Node | None]
 
 _WIDEST_SQUARE = 4
 
-# Beyond this, a wrapper forgets its rarest parts. Pages that have those are judged by their own figures there.
-_MOST_NODES = 2000
-
 
 def skeleton(page: Node) -> Node:
     """Make a parsed page its own wrapper, in which runs of paragraphs and of named boxes are repeated groups."""
@@ -58,7 +56,7 @@ def pair_children(wrapper: Node, sample: Node) -> list[_Pair]:
     head = list(takewhile(lambda pair: pair[0].label == pair[1].label, zip(own, other)))
     if len(head) == len(own) == len(other):
         return head
-    return head + _most_pairs(own[len(head) :], other[len(head) :])
+    return _with_moved_boxes(head + _most_pairs(own[len(head) :], other[len(head) :]))
 
 
 def walk(node: Node) -> Iterator[Node]:
@@ -70,12 +68,11 @@ def walk(node: Node) -> Iterator[Node]:
 
 
 def to_json(wrapper: Node) -> str:
-    """The wrapper without any page's text, and without its rarest nodes if it has too many."""
-    kept = set(sorted(walk(wrapper), key=lambda node: -node.pages)[:_MOST_NODES])
+    """The wrapper without any page's text."""
 
     def listed(node: Node) -> list:
         figures = node.optional, node.loop, node.pages, node.chars, node.link_chars, node.constant
-        return [*node.label, *figures, [listed(child) for child in node.children if child in kept]]
+        return [*node.label, *figures, [listed(child) for child in node.children]]
 
     return json.dumps(listed(wrapper), separators=(",", ":"))
 
@@ -135,6 +132,25 @@ def _most_pairs(own: list[Node], other: list[Node]) -> list[_Pair]:
     return pairs[::-1]
 
 
+def _with_moved_boxes(pairs: list[_Pair]) -> list[_Pair]:
+    """Also pair an optional box that each side has once, but in different places. It keeps the wrapper's place.
+
+    Boxes that never share a page, such as a site's layouts, are listed in the order in which they were met. Left
+    apart, their pages would be counted in several places, perhaps nowhere often enough to show the template.
+    """
+    alone = {other.label: other for own, other in pairs if not own and other.tag not in PROSE}
+    if not alone:
+        return pairs
+    places = Counter((own or other).label for own, other in pairs)
+    moved = {
+        own: twin
+        for own, other in pairs
+        if not other and (twin := alone.get(own.label)) and places[own.label] == 2 and (own.optional or twin.optional)
+    }
+    taken = set(moved.values())
+    return [(own, moved.get(own, other)) for own, other in pairs if other not in taken]
+
+
 def _fold_squares(nodes: list[Node]) -> list[Node]:
     """Fold every stretch of siblings that copies the stretch before it into a repeated group."""
     folded: list[Node] = []
