@@ -72,7 +72,7 @@ def test_a_document_is_judged_by_what_is_usual_in_its_own_source(spark):
         ("en", "news", [table(), prose(pick, 60).upper(), *[table()] * 40], False),
         ("en", None, [prose(pick, 60)], False),
         ("en", "rare", [table()], False),
-        ("xx", "rare", [table()], True),
+        ("xx", "rare", [table()], False),
     ]
     cases = [(lang, source, text, kept) for lang, source, texts, kept in groups for text in texts]
     rows = [dict(zip(("lang", "source", "text"), case), doc_id=n) for n, case in enumerate(cases)]
@@ -83,13 +83,24 @@ def test_a_document_is_judged_by_what_is_usual_in_its_own_source(spark):
     assert len(found) == docs.count()
     assert [by_id[n]["kept"] for n in range(len(cases))] == [kept for *_, kept in cases]
     assert [by_id[2**62 + n]["kept"] for n in range(9)] == [False] * 7 + [True] * 2
-    assert by_id[len(cases) - 1]["distance"] is None
+    assert all((row["distance"] is None) == row["base_failed"] for row in found)
 
     kept = drop_rejected(docs, verdicts)
     assert kept.dtypes == docs.dtypes
     assert Counter(row["doc_id"] for row in rows_of(kept)) == Counter(row["doc_id"] for row in found if row["kept"])
 
 
+@pytest.mark.parametrize("n_usual", [12, 60], ids=["small corpus", "large corpus"])
+def test_rare_and_null_languages_are_judged_against_the_whole_corpus(spark, n_usual):
+    pick = random.Random(10)
+    cases = [(lang, prose(pick, 60), True) for lang in ["en"] * n_usual + ["xx", None]]
+    # Symbol junk, made up for the test.
+    cases += [(lang, prose(pick, 60).replace(" ", "$$$ "), False) for lang in ("xx", None)]
+    rows = [{"doc_id": n, "lang": lang, "source": "news", "text": text} for n, (lang, text, _) in enumerate(cases)]
+    found = {row["doc_id"]: row["kept"] for row in rows_of(judge_quality(cluttered(spark, rows)))}
+    assert found == {n: kept for n, (*_, kept) in enumerate(cases)}
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert judge_quality(cluttered(spark, [])).isEmpty()
 

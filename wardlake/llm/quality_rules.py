@@ -54,7 +54,8 @@ def judge_quality(
     A document is rejected beyond the distance that a share `false_alarm_rate` of a normal cohort would exceed.
     The estimate withstands a share of 1 - `support` of junk. It rests on all documents that pass the base rules,
     with copies counted once. A source with fewer than `min_cohort` of those in a language is judged against that
-    whole language. If that is too small as well, the base rules alone decide, and `distance` is null.
+    whole language. If that is too small as well, it is judged against the whole corpus, however small that is. So
+    `distance` is null only where a base rule fails.
 
     Null and empty texts have no words and fail. A null language or source is a cohort like any other. Rows are
     judged one by one, so ids may be null and rows may repeat. Texts of any length are taken whole, further
@@ -64,8 +65,7 @@ def judge_quality(
     features = [f"IF(base_failed, NULL, {FEATURES[name]}) AS {name}" for name in floors]
     described = measured.selectExpr("*", *features)
     points = described.where("NOT base_failed").select("own_cohort", "wider_cohort", "content_hash", *floors).distinct()
-    points = stage(points).selectExpr("explode(array(own_cohort, wider_cohort)) AS cohort", *floors)
-    model = fit_mcd(points, floors, support, min_cohort)
+    model = _cohort_models(stage(points), floors, support, min_cohort)
 
     cutoff = chi2_quantile(1 - false_alarm_rate, len(floors))
     return (
@@ -124,6 +124,17 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return counted.drop("text", "words", "lines").selectExpr("*", f"{failed} AS base_failed")
 
 
+def _cohort_models(points: DataFrame, floors: Mapping[str, float], support: float, min_cohort: int) -> DataFrame:
+    """The estimate of every cohort that is large enough, and that of the whole corpus for each other language."""
+    in_cohorts = points.selectExpr("explode(array(own_cohort, wider_cohort)) AS cohort", *floors)
+    model = fit_mcd(in_cohorts, floors, support, min_cohort)
+    rare = stage(points.selectExpr("wider_cohort AS cohort").distinct().join(model, "cohort", "left_anti"))
+    if rare.isEmpty():
+        return model
+    corpus = fit_mcd(points.selectExpr("'corpus' AS cohort", *floors), floors, support, min_points=1)
+    return model.unionByName(rare.crossJoin(corpus.drop("cohort").hint("broadcast")))
+
+
 def _repeated_words(words: str) -> str:
     """Sort the windows, take those that equal a neighbour, and add up what each covers before the next starts."""
     ranked = "sort_array(transform(windows, (phrase, start) -> named_struct('phrase', phrase, 'start', start)))"
