@@ -5,8 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.odd_tables import odd_tables
+from tests.odd_tables import NOW, odd_tables
 from tests.support import write_tables
+from wardlake.operators import sizing
 from wardlake.session import build_session
 
 
@@ -37,6 +38,30 @@ def cluster_like(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def small_tasks(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Sizes under which a few kilobytes need several tasks, and a hundred rows make a key hot."""
+    monkeypatch.setattr(sizing, "TASK_BYTES", 4096)
+    monkeypatch.setattr(sizing, "SHARE_ROWS", 50)
+
+
+@pytest.fixture(scope="session")
+def hot_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """6,000 metrics of one measure, four fifths of them of one hospital, and three requests for leaderboards."""
+    hospitals = [
+        {"facility_id": f"H{n:05d}", "facility_name": f"N{n}", "state": ("CA", "TX")[n % 2], "updated_at": NOW}
+        for n in range(37)
+    ]
+    result = {"measure_id": "M", "collected_at": NOW, "period_end": NOW.date()}
+    metrics = [
+        result | {"metric_id": n, "facility_id": f"H{0 if n % 5 else n % 38:05d}", "score": n % 7} for n in range(6000)
+    ]
+    top = {"requested_at": NOW, "route": "top", "measure_id": "m"}
+    requests = [top | {"request_id": n, "state": state} for n, state in enumerate([None, "CA", "TX"])]
+    folder = tmp_path_factory.mktemp("hot")
+    return write_tables(folder, hospitals=hospitals, visit_metrics=metrics, api_requests=requests)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

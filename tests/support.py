@@ -107,3 +107,14 @@ def rows_scanned(result: DataFrame, table: Table) -> int:
         for scan in scans
         if f"/{table.name}/" in scan.relation().location().rootPaths().toString()
     )
+
+
+def rows_shuffled(result: DataFrame) -> int:
+    """Run a query without adaptive execution, and count the rows that it wrote to shuffles."""
+
+    def below(node) -> int:
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())

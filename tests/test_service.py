@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import service_model
-from tests.support import assert_same_rows, column_of, rows_of, run_sql, table_rows
+from tests.support import assert_same_rows, column_of, rows_of, rows_shuffled, run_sql, small_frame, table_rows
 from wardlake.definitions import definition_sql
 from wardlake.jobs import all_jobs
+from wardlake.plans.service.answers import export_pages
 from wardlake.plans.service.hospitals import search_hospitals
 from wardlake.plans.service.metrics import hospital_metric_history, latest_metrics
 from wardlake.plans.service.parameters import LIMITS, OFFSETS
@@ -134,6 +135,32 @@ def test_bulk_answers_hold_when_lists_span_partitions(cluster_like, odd_dir, job
     assert_same_rows(rows_of(all_jobs()[job](cluster_like, odd_dir)), run_sql(definition_sql(job), odd_dir))
 
 
+def test_overlapping_pages_share_the_rows_that_are_shuffled(spark, hot_dir, small_tasks, monkeypatch):
+    monkeypatch.setattr("wardlake.plans.service.answers._ROWS_PER_COPY", 40_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    pages = [*((None, offset, 500) for offset in range(1800, 2010)), ("CA", 5000, 2000), ("TX", 7, 3), ("TX", 9000, 5)]
+    types = {"request_id": "bigint", "state": "string", "row_offset": "int", "row_limit": "int"}
+    asked = small_frame(session, [(n, *page) for n, page in enumerate(pages)], **types)
+    found = export_pages(asked, *read_tables(session, hot_dir, VISIT_METRICS, HOSPITALS), "metric_id")
+    assert rows_shuffled(found) < sum(limit for _, _, limit in pages) / 10
+
+    hospitals = {row["facility_id"]: row for row in table_rows(hot_dir, HOSPITALS)}
+    export = sorted(
+        (hospital["facility_name"], row["metric_id"], hospital["state"])
+        for row in table_rows(hot_dir, VISIT_METRICS)
+        if (hospital := hospitals.get(row["facility_id"]))
+    )
+    ids = {state: [n for _, n, its_state in export if state in (None, its_state)] for state in (None, "CA", "TX")}
+    expected = [(n, len(ids[state]), ids[state][offset:][:limit]) for n, (state, offset, limit) in enumerate(pages)]
+    assert sorted((row["request_id"], row["total"], row["items"] or []) for row in rows_of(found)) == expected
+
+
+def test_histories_hold_when_their_metrics_are_dealt_out(cluster_like, odd_dir, small_tasks):
+    job = "api_history_answers"
+    assert_same_rows(rows_of(all_jobs()[job](cluster_like, odd_dir)), run_sql(definition_sql(job), odd_dir))
+
+
 def test_a_search_prefix_is_plain_text_in_any_case(service):
     def names(prefix: str) -> set[str]:
         return set(column_of(search_hospitals(service.hospitals, prefix), "facility_name"))
