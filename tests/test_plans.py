@@ -6,9 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan
+from tests.support import assert_same_rows, column_of, final_plan, rows_of, run_sql
+from wardlake.definitions import definition_sql
 from wardlake.jobs import all_jobs
 from wardlake.operators.joins import attach
+from wardlake.plans.service import answers
 from wardlake.schemas import HOSPITALS, VISIT_METRICS
 from wardlake.sources.tables import read_table, table_path
 
@@ -60,6 +62,20 @@ def test_leaderboards_are_cut_before_their_shuffle(plan_of, job):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(job))
 
 
+@pytest.mark.parametrize("session", ["spark", "cluster_like"])
+def test_no_task_sorts_all_scores_of_a_hot_facility(request, session, hot_dir, small_tasks, monkeypatch):
+    rank, sizes = answers.top_rows_per_key, []
+
+    def count_then_rank(rows, *arguments):
+        sizes.extend(column_of(rows.groupBy(F.spark_partition_id()).count(), "count"))
+        return rank(rows, *arguments)
+
+    monkeypatch.setattr(answers, "top_rows_per_key", count_then_rank)
+    found = answers.api_top_answers(request.getfixturevalue(session), hot_dir)
+    assert_same_rows(rows_of(found), run_sql(definition_sql("api_top_answers"), hot_dir))
+    assert max(sizes) < sum(sizes) / 3
+
+
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
 @pytest.mark.parametrize("job", ["clean_hospitals", "clean_metrics"])
 def test_cleaning_needs_neither_a_shuffle_nor_python(spark, sample_dir, capsys, job, size):
