@@ -7,7 +7,7 @@ import pytest
 
 from tests import model
 from tests.odd_tables import PULLS
-from tests.support import assert_same_rows, column_of, frame, rows_of, table_rows
+from tests.support import assert_same_rows, column_of, final_plan, frame, rows_of, table_rows
 from wardlake.plans.audits.stored import audit_columns
 from wardlake.plans.loading import runs
 from wardlake.plans.loading.backlog import Backlog
@@ -29,7 +29,7 @@ from wardlake.schemas import (
     VISIT_METRICS,
 )
 from wardlake.sources.tables import read_table, read_tables
-from wardlake.sources.warehouse import Warehouse
+from wardlake.sources.warehouse import Transaction, Warehouse
 
 
 @pytest.fixture
@@ -60,6 +60,25 @@ def test_loading_again_repeats_only_undated_metrics(cluster_like, odd_dir, table
         assert_same_tables(warehouse, tables)
 
 
+def test_a_large_merge_sorts_nothing_to_join(cluster_like, odd_dir, tables, warehouse, small_tasks, monkeypatch):
+    warehouse, replace, plans = Warehouse(cluster_like, warehouse.root), Transaction.replace, []
+
+    def explain_then_replace(tx, table, rows, part):
+        plans.append(final_plan(rows))
+        replace(tx, table, rows, part)
+
+    monkeypatch.setattr(Transaction, "replace", explain_then_replace)
+    # Every key that repeats is hot.
+    for size in ("SHARE_ROWS", "_SEEN_PER_SHARE"):
+        monkeypatch.setattr(f"wardlake.operators.sizing.{size}", 1)
+    with warehouse.transaction() as tx:
+        load_metrics(tx, read_table(cluster_like, odd_dir, RAW_METRICS), tx.read(HOSPITALS))
+    tables.load_metrics(table_rows(odd_dir, RAW_METRICS))
+    assert_same_tables(warehouse, tables)
+    [plan] = plans
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_a_small_load_leaves_other_partitions_alone(cluster_like, odd_dir, tables, warehouse):
     warehouse = Warehouse(cluster_like, warehouse.root)
     with warehouse.transaction() as tx:

@@ -57,6 +57,16 @@ def join_evenly(
     return join_in_tasks(shares, copies, [*keys, "_share"], how, tasks).drop("_share")
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Of rows with one key each, those whose key is not among `keys`, where it may be any number of times."""
+    tasks = task_count(rows, keys)
+    if not tasks:
+        return rows.join(keys.distinct(), keys.columns, "left_anti")
+    hot = _hot_keys(keys, keys.columns).drop("_shares")
+    thinned = keys.join(F.broadcast(hot), keys.columns, "left_anti").union(hot)
+    return join_in_tasks(rows, thinned, keys.columns, "left_anti", tasks)
+
+
 def join_in_tasks(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, tasks: int | None) -> DataFrame:
     """Join on keys none of which is hot. Each of the `tasks` hashes its part of the lookup, so nothing is sorted."""
     if tasks:

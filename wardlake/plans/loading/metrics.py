@@ -11,7 +11,8 @@ from wardlake.operators.costly import keep_where
 from wardlake.operators.joins import attach, in_range_of
 from wardlake.operators.latest import latest_per_key
 from wardlake.operators.ranking import number_rows
-from wardlake.operators.staging import stage
+from wardlake.operators.sizing import join_evenly, task_count, without_keys
+from wardlake.operators.staging import measured, stage
 from wardlake.plans.loading.cleaning import clean_metric_records
 from wardlake.plans.loading.screening import (
     ACCEPTED,
@@ -69,8 +70,10 @@ def merge_metrics(tx: Transaction, accepted: DataFrame, keep_newer: bool = False
     changes = stage(_last_of_each_key(_not_yet_inserted(tx, accepted) if keep_newer else accepted))
     dated = changes.where("period_end IS NOT NULL")
     part = tx.part_holding(TRACED_METRICS, dated)
-    stored_keys = part.rows.where("period_end IS NOT NULL").selectExpr(*STORED_KEY).distinct()
-    inserts = number_rows(changes.join(stored_keys, MERGE_KEY, "left_anti"), _FIRST_RECORD, "place")
+    stored_keys = part.rows.where("period_end IS NOT NULL").selectExpr(*STORED_KEY)
+    # Staged, because the sort reads its input twice and would run the join each time.
+    unmatched = measured(without_keys(dated, stored_keys).unionByName(changes.where("period_end IS NULL")))
+    inserts = number_rows(unmatched, _FIRST_RECORD, "place", bands=task_count(unmatched))
     with _new_rows(tx, inserts) as new_rows:
         tx.replace(TRACED_METRICS, _overwrite(part.rows, dated, keep_newer).unionByName(new_rows), part)
     return inserts.selectExpr("first_record.log_id")
@@ -159,9 +162,8 @@ def _overwrite(stored: DataFrame, records: DataFrame, keep_newer: bool) -> DataF
         applies += """ AND CASE WHEN source_record_id IS NULL THEN true
                                 WHEN new.source_log_id <> source_log_id THEN new.source_log_id > source_log_id
                                 ELSE (new.collected_at, new.source_record_id) > (collected_at, source_record_id) END"""
-    joined = stored.withColumn("measure", F.upper("measure_id")).join(
-        incoming, ["facility_id", "measure", "period_end"], "left"
-    )
+    keyed = stored.withColumn("measure", F.upper("measure_id"))
+    joined = join_evenly(keyed, incoming, ["facility_id", "measure", "period_end"], "metric_id", "left")
     values = (f"IF(applies, new.{column}, {column}) AS {column}" for column in _WRITTEN)
     return joined.withColumn("applies", F.expr(applies)).selectExpr("metric_id", *MERGE_KEY, *values)
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlake.functions.sql import listed
 from wardlake.schemas import Table
@@ -24,10 +25,14 @@ def write_folders(table: Table, rows: DataFrame, parent: str) -> list[str]:
     typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items())
     rows = _with_keys(table, rows.selectExpr(*typed))
     labels = [_LABEL] if layout.partition else []
+    if layout.order:
+        # Ranges are cut on the partition's value. Cutting reads the rows twice, and a label is costly to make.
+        order = [F.expr(layout.partition), *layout.order] if labels else layout.order
+        rows = rows.repartitionByRange(*order)
     if labels:
-        rows = rows.selectExpr("*", _label(table))
+        rows = rows.selectExpr("*", _label(table, rows))
     if layout.order:
-        rows = rows.repartitionByRange(*labels, *layout.order).sortWithinPartitions(*labels, *layout.order)
+        rows = rows.sortWithinPartitions(*labels, *layout.order)
     writer = rows.write.option("parquet.bloom.filter.adaptive.enabled", True)
     writer = writer.options(**{f"parquet.bloom.filter.enabled#{column}": True for column in layout.lookups})
     writer.parquet(parent if labels else f"{parent}/{_LABEL}=all", partitionBy=labels)
@@ -56,7 +61,7 @@ def folders_holding(table: Table, paths: Sequence[str], wanted: DataFrame) -> li
     if not table.layout.partition or not any(map(_label_of, paths)):
         return list(paths)
     # One label per partition, which is no more than a write of those rows would list.
-    labels = {label for (label,) in wanted.selectExpr(_label(table)).distinct().collect()}
+    labels = {label for (label,) in wanted.selectExpr(_label(table, wanted)).distinct().collect()}
     return [path for path in paths if _label_of(path) in labels or not _label_of(path)]
 
 
@@ -64,8 +69,11 @@ def _with_keys(table: Table, rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *(f"{key} AS {name}" for name, key in table.layout.keys.items()))
 
 
-def _label(table: Table) -> str:
+def _label(table: Table, rows: DataFrame) -> str:
     """A partition's value as a name that is safe on any file system. Values with one name share a folder."""
+    if rows.selectExpr(table.layout.partition).dtypes[0][1] == "date":
+        # Only the sign of a year above 9999 needs replacing, which spares every row a regular expression.
+        return f"coalesce(replace(CAST({table.layout.partition} AS STRING), '+', '-'), 'none') AS {_LABEL}"
     text = f"regexp_replace(lower(CAST({table.layout.partition} AS STRING)), '[^0-9a-z]', '-')"
     return f"coalesce(nullif({text}, ''), 'none') AS {_LABEL}"
 
