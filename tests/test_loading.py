@@ -13,7 +13,7 @@ from wardlake.plans.loading import runs
 from wardlake.plans.loading.backlog import Backlog
 from wardlake.plans.loading.hospitals import load_changed_hospitals, load_hospitals
 from wardlake.plans.loading.metrics import PURGED_ROWS, TRACED_METRICS, load_metrics, purge_duplicate_metrics
-from wardlake.plans.loading.recovery import load_with_restore_points, restore
+from wardlake.plans.loading.recovery import compare_restored, load_with_restore_points, restore
 from wardlake.plans.loading.repairs import close_abandoned_runs, replay_orphans
 from wardlake.plans.loading.run_log import apply_run_events
 from wardlake.plans.loading.screening import QUARANTINE, LoadCounts
@@ -179,6 +179,20 @@ def test_a_restore_copies_an_earlier_state_and_leaves_the_source_alone(spark, od
         restore(copy, datetime(2000, 1, 1), warehouse)
 
 
+def test_a_restore_does_not_sort_laid_out_tables_again(spark, warehouse, tmp_path, small_tasks, monkeypatch):
+    with warehouse.transaction(effective_at=PULLS[0]) as tx:
+        tx.replace(TRACED_METRICS, tx.read(TRACED_METRICS))
+        compact_tables(tx)
+    monkeypatch.setattr("wardlake.sources.warehouse.write_folders", None)
+    copy = Warehouse(spark, str(tmp_path / "copy"))
+    restore(warehouse, PULLS[0], copy)
+    for table in STORED_TABLES:
+        stored = rows_of(warehouse.read(table, keys=True))
+        assert_same_rows(rows_of(copy.read(table, keys=True)), stored)
+        [compared] = compare_restored(warehouse.latest(), copy.latest(), table).collect()
+        assert compared == (table.name, len(stored), len(stored), 0, 0, len(stored))
+
+
 def test_a_replayed_orphan_leaves_quarantine_but_never_overwrites_a_newer_result(spark, tmp_path):
     def record(record_id: int, facility_id: str, end_date: str, score: str) -> dict:
         place = {"record_id": record_id, "pulled_at": PULLS[record_id]}

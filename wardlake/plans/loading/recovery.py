@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.functions.sql import listed, literal
 from wardlake.functions.times import timestamp
+from wardlake.operators.sizing import join_in_tasks, task_count
 from wardlake.operators.staging import output_folder
 from wardlake.plans.loading.backlog import Backlog
 from wardlake.plans.loading.hospitals import TRACED_HOSPITALS, merge_hospitals
@@ -54,7 +55,7 @@ def restore(source: Warehouse, moment: datetime, target: Warehouse) -> None:
     with target.transaction() as tx:
         for table in (TRACED_HOSPITALS, TRACED_METRICS, ETL_LOG):
             if past.has(table):
-                tx.replace(table, past.read(table))
+                tx.copy(table, past)
 
 
 def compare_restored(current: Snapshot, restored: Snapshot, table: Table) -> DataFrame:
@@ -62,7 +63,7 @@ def compare_restored(current: Snapshot, restored: Snapshot, table: Table) -> Dat
     key, row = table.columns[0], f"struct({listed(table.columns)})"
     now = current.read(table).selectExpr(key, f"{row} AS now")
     then = restored.read(table).selectExpr(key, f"{row} AS earlier")
-    return now.join(then, key, "full").selectExpr(
+    return join_in_tasks(now, then, [key], "full", task_count(now, then)).selectExpr(
         f"{literal(table.name)} AS table_name",
         "count(now) AS current_rows",
         "count(earlier) AS restored_rows",

@@ -8,7 +8,7 @@ partition columns, and it may hold rows of any partition.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.sql import listed
@@ -33,13 +33,24 @@ def write_folders(table: Table, rows: DataFrame, parent: str) -> list[str]:
         rows = rows.selectExpr("*", _label(table, rows))
     if layout.order:
         rows = rows.sortWithinPartitions(*labels, *layout.order)
-    writer = rows.write.option("parquet.bloom.filter.adaptive.enabled", True)
-    writer = writer.options(**{f"parquet.bloom.filter.enabled#{column}": True for column in layout.lookups})
-    writer.parquet(parent if labels else f"{parent}/{_LABEL}=all", partitionBy=labels)
+    _writer(table, rows).parquet(parent if labels else f"{parent}/{_LABEL}=all", partitionBy=labels)
     names = FileSystem(rows.sparkSession, parent).names_in(parent)
     return [f"{parent}/{name}" for name in names if _label_of(name)]
 
 
+def copy_folder(spark: SparkSession, table: Table, path: str, parent: str) -> list[str]:
+    """Write a partition folder's rows under a new folder. They stay in their sorted runs, so nothing is shuffled."""
+    copy = f"{parent}/{_LABEL}={_label_of(path)}"
+    _writer(table, read_folders(spark, table, [path], keys=True)).parquet(copy)
+    return [copy]
+
+
+def is_compact(paths: Sequence[str]) -> bool:
+    """Whether the paths are partition folders, one for each partition."""
+    labels = set(map(_label_of, paths))
+    return None not in labels and len(labels) == len(paths) > 0
+
+
 def read_folders(spark: SparkSession, table: Table, paths: Sequence[str], keys: bool = False) -> DataFrame:
     """The rows under the paths, and with `keys` the layout's keys: stored ones, or else computed ones."""
 
@@ -65,6 +76,11 @@ def folders_holding(table: Table, paths: Sequence[str], wanted: DataFrame) -> li
     return [path for path in paths if _label_of(path) in labels or not _label_of(path)]
 
 
+def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
+    writer = rows.write.option("parquet.bloom.filter.adaptive.enabled", True)
+    return writer.options(**{f"parquet.bloom.filter.enabled#{column}": True for column in table.layout.lookups})
+
+
 def _with_keys(table: Table, rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *(f"{key} AS {name}" for name, key in table.layout.keys.items()))
 
