@@ -47,6 +47,15 @@ def test_another_csv_reader_finds_the_sorted_export_in_the_files(cluster_like, o
     assert records == [["" if value is None else str(value) for value in row.values()][1:] for row in expected]
 
 
+def test_a_larger_export_has_more_files_whatever_the_session_allows(spark, hot_dir, tmp_path, small_tasks):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    read_back = rows_of(export_quality_metrics_csv(session, hot_dir, str(tmp_path / "export")))
+    assert_same_rows(read_back, run_sql(definition_sql("export_quality_metrics_csv"), hot_dir))
+    sizes = [file.stat().st_size for file in (tmp_path / "export").glob("*.csv")]
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_an_export_never_overwrites(spark, odd_dir, tmp_path):
     with pytest.raises(Exception, match="already exists"):
         export_hospitals_csv(spark, odd_dir, str(tmp_path))

@@ -28,7 +28,8 @@ def write_hospitals(hospitals: DataFrame, path: str) -> None:
 
 def write_quality_metrics(metrics: DataFrame, hospitals: DataFrame, path: str, state: str | None = None) -> None:
     """All metrics with their hospitals, or those of one state, by name and measure, as a folder of CSV files."""
-    write_sorted_csv(export_rows(metrics, hospitals, state), path, column_titles(EXPORT_COLUMNS), EXPORT_ORDER)
+    rows = export_rows(metrics, hospitals, state, evenly=True)
+    write_sorted_csv(rows, path, column_titles(EXPORT_COLUMNS), EXPORT_ORDER)
 
 
 def write_state_summary(hospitals: DataFrame, path: str) -> None:

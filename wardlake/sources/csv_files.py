@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardlake.operators.ranking import Order, number_banded_rows
+from wardlake.operators.sizing import in_ranges, task_count
 
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
 _WRITING = {
@@ -27,11 +28,12 @@ _RECORD = r"""r'((?:[^"\n]++|"[^"]*+")*+)\n'"""
 def write_sorted_csv(rows: DataFrame, path: str, header: dict[str, str], order: Order) -> None:
     """Write a new folder of CSV files that hold the rows in order when taken by name.
 
-    `header` maps each exported column to its title. Every file starts with the header.
+    `header` maps each exported column to its title. Every file starts with the header. A reader cannot split
+    such a file, so larger tables give more files rather than longer ones.
     """
-    too_many = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_FILES
-    ranged = rows.repartitionByRange(_MAX_FILES, *order) if too_many else rows.repartitionByRange(*order)
-    _write(ranged, path, header, order)
+    files = task_count(rows)
+    too_many = (files or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))) > _MAX_FILES
+    _write(in_ranges(rows, order, _MAX_FILES if too_many else files), path, header, order)
 
 
 def write_single_csv(rows: DataFrame, path: str, header: dict[str, str], order: Order) -> None:
