@@ -9,7 +9,7 @@ from tests import model
 from tests.odd_tables import PULLS
 from tests.support import assert_same_rows, column_of, final_plan, frame, rows_of, table_rows
 from wardlake.plans.audits.stored import audit_columns
-from wardlake.plans.loading import runs
+from wardlake.plans.loading import runs, screening
 from wardlake.plans.loading.backlog import Backlog
 from wardlake.plans.loading.hospitals import load_changed_hospitals, load_hospitals
 from wardlake.plans.loading.metrics import PURGED_ROWS, TRACED_METRICS, load_metrics, purge_duplicate_metrics
@@ -242,6 +242,20 @@ def test_replayed_orphans_are_merged_like_any_other_records(spark, odd_dir, ware
     assert_same_tables(warehouse, tables)
 
 
+def test_many_records_are_screened_without_being_shuffled(cluster_like, odd_dir, small_tasks, monkeypatch):
+    raw, hospitals = read_tables(cluster_like, odd_dir, RAW_METRICS, HOSPITALS)
+    raw = raw.selectExpr("nullif(record_id % 4, 0) AS log_id", "*")
+    hospitals = hospitals.selectExpr("facility_id", "nullif(crc32(facility_id) % 4, 0) AS known_from")
+    stage, staged = screening.stage, []
+    monkeypatch.setattr(screening, "stage", lambda rows: staged.append(rows) or stage(rows))
+
+    in_place = rows_of(screening.screen_metrics(raw, hospitals))
+    assert "hashpartitioning" not in final_plan(staged[-1])
+    monkeypatch.setattr(screening, "_MOST_DOUBTFUL", 0)
+    assert_same_rows(in_place, rows_of(screening.screen_metrics(raw, hospitals)))
+    assert "hashpartitioning" in final_plan(staged[-1])
+
+
 def test_a_run_is_abandoned_at_the_end_of_its_own_slot(spark, tmp_path):
     starts = [datetime(2025, 1, 1, 13), *(datetime(2026, 7, 1, *time) for time in ((0, 5), (11, 0), (12, 0)))]
     running = [{"log_id": n, "run_start": start, "status": "RUNNING"} for n, start in enumerate(starts)]

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.sql import listed, literal
 from wardlake.operators.joins import attach, in_range_of
-from wardlake.operators.staging import stage
+from wardlake.operators.sizing import task_count
+from wardlake.operators.staging import is_small, stage
 from wardlake.plans.loading.cleaning import FACILITY_ID, clean_hospital_records, clean_metric_records
 from wardlake.schemas import HOSPITAL_FIELDS, HOSPITALS, METRIC_FIELDS, RAW_HOSPITALS, RAW_METRICS, Layout, Table
 from wardlake.sources.tables import read_tables
@@ -40,6 +41,9 @@ QUARANTINE = Table(
 )
 QUARANTINE_KEY = ["dataset", *RECORD_ORDER]
 
+# So many facility ids, of ten characters at most, are safe to broadcast.
+_MOST_DOUBTFUL = 1_000_000
+
 
 @dataclass(frozen=True)
 class LoadCounts:
@@ -62,9 +66,7 @@ def screen_metrics(raw: DataFrame, hospitals: DataFrame) -> DataFrame:
     """
     first_run = "known_from" if "known_from" in hospitals.columns else "CAST(NULL AS BIGINT) AS known_from"
     known = hospitals.selectExpr("facility_id AS known_id", first_run)
-    # Records are joined as they arrived and cleaned afterwards, so the shuffle carries each field once.
-    looked_up = _in_runs(raw).join(known, F.expr(f"{FACILITY_ID} = known_id"), "left")
-    flagged = looked_up.selectExpr(
+    flagged = _look_up_facilities(_in_runs(raw), known).selectExpr(
         "* EXCEPT (known_id, known_from)",
         "known_id IS NOT NULL AND (known_from IS NULL OR known_from <= log_id) AS facility_known",
     )
@@ -89,6 +91,24 @@ def count_screened(screened: DataFrame, dataset: str) -> LoadCounts:
     return counts
 
 
+def _look_up_facilities(records: DataFrame, known: DataFrame) -> DataFrame:
+    """Add the `known_id` and `known_from` of each record's facility, which are null if it is not known.
+
+    As a rule nearly all facilities have always been known. Among many records, the doubtful rest is therefore found
+    on the ids alone and brought to the records, which stay where they are.
+    """
+    if task_count(records) and not is_small(known):
+        named = records.selectExpr(f"{FACILITY_ID} AS doubtful_id").distinct()
+        found = named.join(known, F.expr("doubtful_id = known_id"), "left")
+        doubtful = stage(found.where("known_id IS NULL OR known_from IS NOT NULL"))
+        if doubtful.count() <= _MOST_DOUBTFUL:
+            joined = records.join(F.broadcast(doubtful), F.expr(f"{FACILITY_ID} = doubtful_id"), "left")
+            known_id = F.expr(f"IF(doubtful_id IS NULL, {FACILITY_ID}, known_id)")
+            return joined.withColumn("known_id", known_id).drop("doubtful_id")
+    # Records are joined as they arrived and cleaned afterwards, so the shuffle carries each field once.
+    return records.join(known, F.expr(f"{FACILITY_ID} = known_id"), "left")
+
+
 def _in_runs(raw: DataFrame) -> DataFrame:
     return raw if "log_id" in raw.columns else raw.selectExpr("CAST(NULL AS BIGINT) AS log_id", "*")
 
