@@ -276,6 +276,19 @@ def test_setup_sets_refused_rows_aside_and_runs_only_once(spark, odd_dir, empty_
     assert reasons == {"bad_rating", "bad_emergency", "unknown_facility", "bad_comparison", "bad_status"}
 
 
+def test_setup_sorts_a_larger_table_in_more_tasks(spark, hot_dir, tmp_path, small_tasks):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    warehouse_setup(session, hot_dir, str(tmp_path))
+    stored = Warehouse(session, str(tmp_path)).read(VISIT_METRICS)
+    known = {row["facility_id"] for row in table_rows(hot_dir, HOSPITALS)}
+    expected = [row for row in table_rows(hot_dir, VISIT_METRICS) if row["facility_id"] in known]
+    assert_same_rows(rows_of(stored), expected)
+    sizes = column_of(stored.groupBy("_metadata.file_name").count(), "count")
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_the_schema_audit_finds_what_parquet_does_not_enforce(spark):
     run = {"log_id": 1, "run_start": PULLS[0], "status": "FAILED"}
     rows = [run, run | {"status": None}, run | {"log_id": None}, run | {"log_id": None, "error_message": "x" * 4001}]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.sql import listed, literal, one_of
+from wardlake.operators.sizing import join_evenly
 from wardlake.schemas import (
     COMPARISON_LABELS,
     EMERGENCY_FLAGS,
@@ -36,10 +37,12 @@ CONSTRAINTS = {
 REFUSED_ROWS = Table("refused_rows", {"table_name": "string", "reasons": "array<string>", "row": "string"})
 
 
-def flag_known_facilities(metrics: DataFrame, hospitals: DataFrame) -> DataFrame:
-    """Add `facility_known`, whether a row's facility is among the hospitals."""
+def flag_known_facilities(metrics: DataFrame, hospitals: DataFrame, row_id: str | None = None) -> DataFrame:
+    """Add `facility_known`, whether a row's facility is among the hospitals. A `row_id` spreads a hot one out."""
     known = hospitals.selectExpr("facility_id", "true AS facility_known")
-    return metrics.join(known, "facility_id", "left").fillna({"facility_known": False})
+    key = ["facility_id"]
+    flagged = join_evenly(metrics, known, key, row_id, "left") if row_id else metrics.join(known, key, "left")
+    return flagged.fillna({"facility_known": False})
 
 
 def create_tables(tx: Transaction, hospitals: DataFrame, metrics: DataFrame, runs: DataFrame) -> None:
@@ -51,7 +54,7 @@ def create_tables(tx: Transaction, hospitals: DataFrame, metrics: DataFrame, run
     if not tx.has(HOSPITALS):
         refused.append(_create(tx, HOSPITALS, hospitals))
     if not tx.has(VISIT_METRICS):
-        refused.append(_create(tx, VISIT_METRICS, flag_known_facilities(metrics, tx.read(HOSPITALS))))
+        refused.append(_create(tx, VISIT_METRICS, flag_known_facilities(metrics, tx.read(HOSPITALS), "metric_id")))
     if not tx.has(ETL_LOG):
         refused.append(_create(tx, ETL_LOG, runs))
     if refused:

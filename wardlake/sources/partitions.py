@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.sql import listed
+from wardlake.operators.sizing import in_ranges, task_count
 from wardlake.schemas import Table
 from wardlake.sources.files import FileSystem
 from wardlake.sources.tables import read_parquet
@@ -28,7 +29,7 @@ def write_folders(table: Table, rows: DataFrame, parent: str) -> list[str]:
     if layout.order:
         # Ranges are cut on the partition's value. Cutting reads the rows twice, and a label is costly to make.
         order = [F.expr(layout.partition), *layout.order] if labels else layout.order
-        rows = rows.repartitionByRange(*order)
+        rows = in_ranges(rows, order, task_count(rows))
     if labels:
         rows = rows.selectExpr("*", _label(table, rows))
     if layout.order:
